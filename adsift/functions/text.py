@@ -45,9 +45,9 @@ def text_lines(text: ColumnOrName) -> Column:
 
 
 def query_terms(query: ColumnOrName) -> Column:
-    """Distinct pieces longer than one character; an empty array for NULL text."""
+    """Distinct pieces longer than one character, sorted; an empty array for NULL text."""
     pieces = F.coalesce(space_pieces(query), F.array().cast("array<string>"))
-    return F.array_distinct(F.filter(pieces, lambda p: F.length(p) > 1))
+    return F.array_sort(F.array_distinct(F.filter(pieces, lambda p: F.length(p) > 1)))
 
 
 def param_keys(params: ColumnOrName) -> Column:
@@ -57,7 +57,7 @@ def param_keys(params: ColumnOrName) -> Column:
     ``10``, and leading zeros are kept.  NULL, empty and ``{}`` give an empty array.
     """
     found = F.regexp_extract_all(_col(params), F.lit("([0-9]+):"), 1)
-    return F.array_distinct(F.coalesce(found, F.array().cast("array<string>")))
+    return F.array_sort(F.array_distinct(F.coalesce(found, F.array().cast("array<string>"))))
 
 
 def _char_count(text: Column, ch: Column) -> Column:

@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 
 _IN_PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+# Scores are compared on their first 9 significant digits: sums of the same
+# terms in another order can differ in the last bits, and such near-equal
+# scores must tie (and fall back to the term) rather than order by noise.
+SIGNIFICANT_DIGITS = 9
+
+
+def score_order(score: str = "score", descending: bool = False, term: str = "term") -> list[Column]:
+    """Order columns for scores (to 9 significant digits), then terms ascending."""
+    s = F.col(score)
+    magnitude = F.when(s > 0, F.floor(F.log10(s))).otherwise(F.lit(-1000))
+    mantissa = F.when(s > 0, F.round(s / F.pow(F.lit(10.0), magnitude), SIGNIFICANT_DIGITS - 1)).otherwise(s)
+    keys = [magnitude, mantissa]
+    keys = [k.desc() for k in keys] if descending else [k.asc() for k in keys]
+    return [*keys, F.col(term).asc()]
+
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in ``order`` without funnelling them through one task.
@@ -43,7 +58,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", num_
 
 def ranked_terms(scores: DataFrame) -> DataFrame:
     """``term, score, rank``: rank 1 is the lowest score, ties by term."""
-    return global_rank(scores, [F.col("score").asc(), F.col("term").asc()]).select("term", "score", "rank")
+    return global_rank(scores, score_order()).select("term", "score", "rank")
 
 
 def top_terms(scores: DataFrame, k: int = 1000) -> DataFrame:
@@ -53,7 +68,7 @@ def top_terms(scores: DataFrame, k: int = 1000) -> DataFrame:
     a positive ``k`` the result is at most ``k`` rows, produced by Spark's
     bounded top-k operator, so numbering it in one task is cheap.
     """
-    order = [F.col("score").desc(), F.col("term").asc()]
+    order = score_order(descending=True)
     if k < 0:
         return global_rank(scores, order).select("term", "score", F.col("rank").cast("int").alias("rank"))
     best = scores.orderBy(*order).limit(k)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adsift.functions import space_pieces
 from adsift.operators import chi_square as chi
+from adsift.plans import sql_text
 from adsift.operators.ranking import ranked_terms as rank_ascending
 from adsift.operators.ranking import top_terms as best_terms
 from adsift.operators.words import word_count as count_words
@@ -71,3 +72,58 @@ def quality_term_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word frequencies over all document texts, ascending."""
     return count_words(read_table(spark, base_dir, "documents"), "text")
+
+
+# ----------------------------------------------------------- reference SQL
+
+_LANGUAGE_DOCS = (
+    "SELECT lang AS label, string_split(text, ' ') AS tokens FROM documents "
+    "WHERE lang IS NOT NULL AND text IS NOT NULL"
+)
+
+CHI_SQUARE_TERMS_SQL = sql_text.chi_square(_LANGUAGE_DOCS, MIN_SUPPORT)
+
+CHI_SQUARE_DOC_FREQ_SQL = sql_text.chi_square_doc_freq(_LANGUAGE_DOCS, MIN_SUPPORT)
+
+CORPUS_TOTALS_SQL = f"""
+SELECT label, count(*) AS documents, sum(len(tokens) + 1) AS elements
+FROM ({_LANGUAGE_DOCS}) GROUP BY label
+"""
+
+TERM_SUPPORT_SQL = f"""
+WITH docs AS ({_LANGUAGE_DOCS}),
+elems AS (SELECT unnest(tokens) AS term FROM docs UNION ALL SELECT label FROM docs)
+SELECT term, count(*) AS support FROM elems GROUP BY term HAVING count(*) > {MIN_SUPPORT}
+"""
+
+TERM_CLASS_COUNTS_SQL = f"""
+WITH pieces AS (SELECT label, unnest(tokens) AS term FROM ({_LANGUAGE_DOCS}))
+SELECT term, label, count(*) AS count FROM pieces WHERE term <> '' GROUP BY term, label
+"""
+
+RANKED_TERMS_SQL = f"""
+SELECT term, score, row_number() OVER (ORDER BY {sql_text.score_order()}) AS rank
+FROM ({CHI_SQUARE_TERMS_SQL})
+"""
+
+TOP_TERMS_SQL = f"""
+SELECT term, score, rank FROM (
+  SELECT term, score, CAST(row_number() OVER (ORDER BY {sql_text.score_order(descending=True)}) AS INTEGER) AS rank
+  FROM ({CHI_SQUARE_TERMS_SQL})) WHERE rank <= 1000
+"""
+
+QUALITY_TERM_SELECTION_SQL = sql_text.chi_square(
+    "SELECT CAST(l.quality AS VARCHAR) AS label, string_split(d.text, ' ') AS tokens "
+    "FROM documents d JOIN labels l ON l.doc_id = d.doc_id "
+    "WHERE d.text IS NOT NULL AND l.quality IS NOT NULL",
+    MIN_SUPPORT,
+)
+
+WORD_COUNT_SQL = r"""
+WITH lines AS (
+  SELECT unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM documents WHERE text IS NOT NULL),
+words AS (
+  SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM lines)
+SELECT word, count(*) AS count FROM words GROUP BY word
+"""
