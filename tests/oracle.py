@@ -22,10 +22,12 @@ def duckdb_frame(sql: str, base_dir: str) -> pd.DataFrame:
 
 
 def _norm(value, sort_arrays: bool):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v, sort_arrays)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple, np.ndarray)):
         items = [_norm(v, sort_arrays) for v in list(value)]
         if sort_arrays:
@@ -43,8 +45,6 @@ def _norm(value, sort_arrays: bool):
         return int(value)
     if isinstance(value, (np.floating,)):
         return float(value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v, sort_arrays) for v in value)
     return value
 
 
