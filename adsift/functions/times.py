@@ -20,19 +20,16 @@ def parse_click_time(text: Column | str) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     ok = t.rlike(CLICK_TIME_PATTERN)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, CLICK_TIME_PATTERN, i)
+    # Once the pattern matched, every field sits at a fixed position.
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).cast("int")
 
-    frac = F.when(part(7) == "", F.lit("0")).otherwise(F.concat(F.lit("0"), part(7)))
-    seconds = (part(6).cast("decimal(8,6)") + frac.cast("decimal(8,6)")).cast("decimal(8,6)")
+    fraction = F.concat(F.lit("0."), F.substring(t, 21, 6))
+    seconds = part(18, 2).cast("decimal(8,6)") + F.when(F.length(t) > 19, fraction).otherwise(F.lit("0")).cast(
+        "decimal(8,6)"
+    )
     stamp = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        F.lit("UTC"),
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds.cast("decimal(8,6)"), F.lit("UTC")
     )
     # make_timestamp would roll second 60 into the next minute; a formatter rejects it.
-    return F.when(ok & (part(6).cast("int") < 60), stamp)
+    return F.when(ok & (part(18, 2) < 60), stamp)

@@ -55,20 +55,24 @@ def corpus(df: DataFrame, label: Column | str, tokens: Column | str, weight: Col
 
 
 def _element_counts(docs: DataFrame) -> DataFrame:
-    """``term, label, a, as_label``: token occurrences and label occurrences per cell."""
+    """``term, label, a, as_label``: token occurrences and label occurrences.
+
+    Each document's label element is appended to its tokens as a NULL marker
+    (tokens never contain NULL), so one explode and one partial aggregate
+    count both; the marker rows are then renamed to the label.  A string that
+    is both a token and a label of the same class keeps two rows, which every
+    consumer sums.
+    """
     elements = docs.select(
-        "label",
-        "weight",
-        F.explode(
-            F.concat(
-                F.transform("tokens", lambda t: F.struct(t.alias("term"), F.lit(True).alias("is_token"))),
-                F.array(F.struct(F.col("label").alias("term"), F.lit(False).alias("is_token"))),
-            )
-        ).alias("e"),
+        "label", "weight", F.explode(F.concat("tokens", F.array(F.lit(None).cast("string")))).alias("term")
     )
-    return elements.groupBy(F.col("e.term").alias("term"), "label").agg(
-        F.sum(F.when(F.col("e.is_token"), F.col("weight")).otherwise(F.lit(0))).alias("a"),
-        F.sum(F.when(~F.col("e.is_token"), F.col("weight")).otherwise(F.lit(0))).alias("as_label"),
+    counted = elements.groupBy("term", "label").agg(F.sum("weight").alias("n"))
+    is_label = F.col("term").isNull()
+    return counted.select(
+        F.coalesce(F.col("term"), F.col("label")).alias("term"),
+        "label",
+        F.when(is_label, F.lit(0)).otherwise(F.col("n")).alias("a"),
+        F.when(is_label, F.col("n")).otherwise(F.lit(0)).alias("as_label"),
     )
 
 

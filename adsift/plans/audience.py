@@ -14,6 +14,7 @@ from adsift.operators import vectors as vc
 from adsift.operators.ranking import vocabulary_index as number_best
 from adsift.sources import tables as tb
 from adsift.sources import text_io as tio
+from adsift.workspace import materialize
 
 AD_MIN_SUPPORT = 1
 VOCABULARY_SIZE = 3000
@@ -50,17 +51,32 @@ def user_ad_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.user_ad_counts(user_histories(spark, base_dir))
 
 
+def _histories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histories computed once and checkpointed: ad selection and vectorising
+    both read them, and the profile folds are the costly part."""
+    return materialize(user_histories(spark, base_dir))
+
+
+def _ad_scores(histories: DataFrame) -> DataFrame:
+    return chi.chi_square_scores(pf.history_corpus_tokens(histories), AD_MIN_SUPPORT)
+
+
 def ad_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chi-square of each ad against gender over the histories (support above 1)."""
-    return chi.chi_square_scores(pf.history_corpus_tokens(user_histories(spark, base_dir)), AD_MIN_SUPPORT)
+    return _ad_scores(user_histories(spark, base_dir))
 
 
 def vocabulary_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return number_best(ad_selection(spark, base_dir), VOCABULARY_SIZE)
 
 
+def _bags(histories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    vocabulary = materialize(number_best(_ad_scores(histories), VOCABULARY_SIZE))
+    return vc.bag_of_ads(histories, vocabulary), vocabulary
+
+
 def bag_of_ads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vc.bag_of_ads(user_histories(spark, base_dir), vocabulary_index(spark, base_dir))
+    return _bags(_histories(spark, base_dir))[0]
 
 
 def min_active_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,6 +95,14 @@ def _split(spark: SparkSession, base_dir: str) -> DataFrame:
     return md.stratified_split(min_active_features(spark, base_dir), test_fraction=TEST_FRACTION)
 
 
+def _fitted_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The split examples (checkpointed: the model and its test both read them)
+    and the vocabulary they were built on."""
+    bags, vocabulary = _bags(_histories(spark, base_dir))
+    split = md.stratified_split(vc.min_active_features(bags), test_fraction=TEST_FRACTION)
+    return materialize(split), vocabulary
+
+
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return _split(spark, base_dir).select("user_key", "label", "split")
 
@@ -95,20 +119,39 @@ def _model(split: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(_split(spark, base_dir), vocabulary_index(spark, base_dir))
+    split, vocabulary = _fitted_split(spark, base_dir)
+    return _model(split, vocabulary)
 
 
 def audience_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions; per-label quality comes from :func:`per_label_metrics`."""
-    split = _split(spark, base_dir)
-    model = _model(split, vocabulary_index(spark, base_dir))
+    split, vocabulary = _fitted_split(spark, base_dir)
+    model = materialize(_model(split, vocabulary))
     test = split.filter(F.col("split") == "test")
     return md.naive_bayes_predict(test, model).select("user_key", "label", "prediction")
 
 
 def per_label_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mt.per_label_metrics(audience_model_report(spark, base_dir))
+    return mt.per_label_metrics(materialize(audience_model_report(spark, base_dir)))
 
 
 def false_positive_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mt.false_positive_rate(audience_model_report(spark, base_dir))
+    return mt.false_positive_rate(materialize(audience_model_report(spark, base_dir)))
+
+
+def run_audience_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The whole audience job with its hand-offs written under ``out_dir``:
+    history lines, ad scores in ascending score, LIBSVM train and test sets,
+    and the per-label report (returned)."""
+    histories = _histories(spark, base_dir)
+    tio.write_lines(tio.user_history_lines(histories).select("line"), f"{out_dir}/user_histories")
+    tio.write_term_scores(_ad_scores(histories), f"{out_dir}/ad_scores")
+    split, vocabulary = _fitted_split(spark, base_dir)
+    for side in ("train", "test"):
+        part = split.filter(F.col("split") == side)
+        tio.write_lines(tio.libsvm_lines(part).select("line"), f"{out_dir}/libsvm_{side}")
+    model = materialize(_model(split, vocabulary))
+    predicted = materialize(md.naive_bayes_predict(split.filter(F.col("split") == "test"), model))
+    report = mt.per_label_metrics(predicted)
+    report.write.mode("errorifexists").parquet(f"{out_dir}/per_label_metrics")
+    return report
