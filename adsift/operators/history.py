@@ -6,11 +6,11 @@ A direct inequality join is quadratic inside a busy key, and a single running
 window per key sends a hot key (one user or ad can hold a large share of all
 events) to one task.  Instead time is cut into fixed buckets:
 
-1. events are summed per (key, bucket), and a running sum over a key's
-   *buckets* gives everything before each bucket (a key has at most
-   span / bucket rows here, whatever its event count);
-2. inside each (key, bucket), a running window over the events and points of
-   that bucket alone adds the earlier events of the same bucket.
+1. inside each (key, bucket), a running window over the events and points of
+   that bucket alone gives the earlier events of the same bucket;
+2. the same stage's per-(key, bucket) totals, summed over a key's earlier
+   *buckets* (a key has at most span / bucket rows here, whatever its event
+   count), give everything before the point's bucket.
 
 Both windows are partitioned by the bucket as well as the key, so a hot key is
 spread over as many tasks as it has busy buckets.
@@ -62,22 +62,7 @@ def count_earlier(
     pt = pt.withColumn("_b", F.floor(F.col("_t") / bucket_us))
     idle = points.filter(~live).select(*point_cols, *[F.lit(0).cast("long").alias(n) for n in names])
 
-    # Level 1: everything in earlier buckets of the same key.
-    bucket_sums = ev.groupBy(*keys, "_b").agg(*[F.sum(n).alias(n) for n in names])
-    point_buckets = pt.select(*keys, "_b").distinct().select(
-        *keys, "_b", *[F.lit(0).cast("long").alias(n) for n in names]
-    )
-    all_buckets = bucket_sums.unionByName(point_buckets).groupBy(*keys, "_b").agg(
-        *[F.sum(n).alias(n) for n in names]
-    )
-    by_bucket = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before_bucket = all_buckets.select(
-        *keys,
-        "_b",
-        *[F.coalesce(F.sum(n).over(by_bucket), F.lit(0)).alias(f"_pre_{n}") for n in names],
-    )
-
-    # Level 2: earlier events inside the point's own bucket.
+    # Points and events of one (key, bucket) meet in the same window partition.
     tagged_points = pt.select(
         F.struct(*point_cols).alias("_point"),
         *keys,
@@ -92,19 +77,27 @@ def count_earlier(
         "_t",
         *names,
     )
-    in_bucket = (
-        Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    staged = tagged_points.unionByName(tagged_events).select(
+        "_point",
+        *keys,
+        "_b",
+        *names,
+        *[F.coalesce(F.sum(n).over(in_bucket), F.lit(0)).alias(f"_in_{n}") for n in names],
     )
-    within = (
-        tagged_points.unionByName(tagged_events)
-        .select(
-            "_point",
-            *keys,
-            "_b",
-            *[F.coalesce(F.sum(n).over(in_bucket), F.lit(0)).alias(f"_in_{n}") for n in names],
-        )
-        .filter(F.col("_point").isNotNull())
+
+    # Level 1: bucket totals come from the same (key, bucket)-partitioned stage,
+    # so the events are read and shuffled once; a running sum over a key's
+    # buckets then gives everything before each bucket.
+    bucket_sums = staged.groupBy(*keys, "_b").agg(*[F.sum(n).alias(n) for n in names])
+    by_bucket = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before_bucket = bucket_sums.select(
+        *keys,
+        "_b",
+        *[F.coalesce(F.sum(n).over(by_bucket), F.lit(0)).alias(f"_pre_{n}") for n in names],
     )
+
+    within = staged.filter(F.col("_point").isNotNull())
     counted = within.join(before_bucket, [*keys, "_b"], "left").select(
         *[F.col(f"_point.{c}").alias(c) for c in point_cols],
         *[
