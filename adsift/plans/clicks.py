@@ -542,3 +542,35 @@ FROM train_sample
 WHERE objectType = 3 AND isClick IS NOT NULL AND searchID IS NOT NULL AND adID IS NOT NULL
   AND position IS NOT NULL AND histctr IS NOT NULL
 """
+
+
+# ------------------------------------------------------------- batch runs
+
+
+def land_typed_tables(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Load every click table through its guard and land rows and quarantine.
+
+    Each table goes to ``<out_dir>/<table>/rows`` and ``.../quarantine``.
+    """
+    t = cf.ClickTables.read(spark, base_dir)
+    loaded = {
+        "impressions": tb.load_impressions(t.impressions),
+        "searches": tb.load_searches(t.searches),
+        "ads": tb.load_ads(t.ads),
+        "users": tb.load_users(t.users),
+        "categories": tb.load_categories(t.categories),
+        "locations": tb.load_locations(t.locations),
+        "contacts": tb.load_contacts(t.visits, t.phone_requests),
+    }
+    for name, table in loaded.items():
+        table.write(f"{out_dir.rstrip('/')}/{name}")
+
+
+def run_term_selection(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Score query terms, title tokens and parameter keys against clicks and
+    write each as ``(term,score)`` lines in ascending score; the feature job
+    reads these score sets."""
+    root = out_dir.rstrip("/")
+    tio.write_term_scores(query_term_selection(spark, base_dir), f"{root}/query_terms")
+    tio.write_term_scores(title_term_selection(spark, base_dir), f"{root}/title_terms")
+    tio.write_term_scores(param_key_selection(spark, base_dir), f"{root}/param_keys")

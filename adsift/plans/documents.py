@@ -127,3 +127,17 @@ words AS (
                      ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM lines)
 SELECT word, count(*) AS count FROM words GROUP BY word
 """
+
+
+def run_word_count(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the word counts of all document texts as lines in ascending count."""
+    from adsift.operators.words import write_word_counts
+
+    write_word_counts(word_count(spark, base_dir), out_dir)
+
+
+def run_language_term_selection(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write language-relevance scores as ``(term,score)`` lines in ascending score."""
+    from adsift.sources.text_io import write_term_scores
+
+    write_term_scores(chi_square_terms(spark, base_dir), out_dir)

@@ -72,3 +72,18 @@ def test_labeled_points_round_trip(spark, scratch):
     assert back == sorted((l, tuple(f)) for l, f in rows)
     spaced = spark.createDataFrame([("(1.0, [2.0, 3.5])",)], "value string")
     assert tio.parse_labeled_points(spaced).first().features == [2.0, 3.5]
+
+
+def test_batch_runs_write_their_outputs(spark, sf001, scratch):
+    from adsift.plans import clicks, documents
+
+    clicks.land_typed_tables(spark, sf001, f"{scratch}/typed")
+    rows = spark.read.parquet(f"{scratch}/typed/impressions/rows").count()
+    quarantined = spark.read.parquet(f"{scratch}/typed/impressions/quarantine").count()
+    assert rows + quarantined == spark.read.parquet(f"{sf001}/impressions.parquet").count()
+    clicks.run_term_selection(spark, sf001, f"{scratch}/scores")
+    lines = [r.value for r in spark.read.text(f"{scratch}/scores/query_terms").collect()]
+    assert lines and all(x.startswith("(") and x.endswith(")") for x in lines)
+    documents.run_word_count(spark, sf001, f"{scratch}/words")
+    counts = [int(r.value.rsplit(",", 1)[1][:-1]) for r in spark.read.text(f"{scratch}/words").collect()]
+    assert counts == sorted(counts)
