@@ -9,7 +9,7 @@ from adsift.functions.text import (
     text_lines,
     trailing_trimmed_pieces,
 )
-from adsift.functions.times import parse_click_time
+from adsift.functions.times import parse_click_time, utc_date
 
 __all__ = [
     "dice",
@@ -20,4 +20,5 @@ __all__ = [
     "split_unit",
     "text_lines",
     "trailing_trimmed_pieces",
+    "utc_date",
 ]

@@ -33,3 +33,9 @@ def parse_click_time(text: Column | str) -> Column:
     )
     # make_timestamp would roll second 60 into the next minute; a formatter rejects it.
     return F.when(ok & (part(18, 2) < 60), stamp)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsift.functions import dice, param_keys, parse_click_time, query_terms, space_pieces
+from adsift.functions import dice, param_keys, parse_click_time, query_terms, space_pieces, utc_date
 from adsift.operators import chi_square as chi
 
 CONTEXTUAL = 3
@@ -144,8 +144,8 @@ def search_calendar(searches: DataFrame) -> DataFrame:
     return searches.select("search_id", ts.alias("search_ts")).select(
         "search_id",
         "search_ts",
-        F.dayofmonth("search_ts").alias("day_of_month"),
-        F.dayofweek("search_ts").alias("day_of_week"),
+        F.dayofmonth(utc_date("search_ts")).alias("day_of_month"),
+        F.dayofweek(utc_date("search_ts")).alias("day_of_week"),
     )
 
 

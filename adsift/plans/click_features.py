@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.functions import parse_click_time
+from adsift.functions import parse_click_time, utc_date
 from adsift.operators import clicks as ck
 from adsift.operators import history as hist
 from adsift.operators.ranking import score_map
@@ -136,8 +136,8 @@ def search_side(t: ClickTables, min_fields: int = 9, query_top: Column | None =
     s = loaded.select(
         "search_id",
         "search_ts",
-        F.dayofmonth("search_ts").alias("search_day_of_month"),
-        F.dayofweek("search_ts").alias("search_day_of_week"),
+        F.dayofmonth(utc_date("search_ts")).alias("search_day_of_month"),
+        F.dayofweek(utc_date("search_ts")).alias("search_day_of_week"),
         "ip_id",
         "user_id",
         "is_user_logged_on",

@@ -87,3 +87,16 @@ def test_batch_runs_write_their_outputs(spark, sf001, scratch):
     documents.run_word_count(spark, sf001, f"{scratch}/words")
     counts = [int(r.value.rsplit(",", 1)[1][:-1]) for r in spark.read.text(f"{scratch}/words").collect()]
     assert counts == sorted(counts)
+
+
+def test_calendar_does_not_follow_session_zone(spark):
+    from adsift.operators.clicks import search_calendar
+
+    df = spark.createDataFrame([(1, "2015-05-17 23:30:00.0")], "search_id bigint, search_date string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = search_calendar(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (row.day_of_month, row.day_of_week) == (17, 1)
