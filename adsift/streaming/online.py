@@ -118,17 +118,42 @@ def _stored_weights(spark: SparkSession, paths: StreamPaths, page: int, width: i
     return np.array(row["weights"], dtype=float) if row else np.zeros(width)
 
 
-def process_batch(batch: DataFrame, paths: StreamPaths, settings: RegressionSettings, regress: bool = True) -> None:
-    """Land one micro-batch's examples and quarantine; update weights and predict."""
-    spark = batch.sparkSession
-    pages = [r["page"] for r in batch.select("page").distinct().orderBy("page").collect()]
-    for page in pages:
-        rows = batch.filter(F.col("page") == page)
+class OnlineRegression:
+    """Per-batch handler of the stream.
+
+    The weights written for the last page are also kept in memory for the
+    next batch of the same run; after a restart (empty memory) they are read
+    back from storage, so both paths start from the same weights.
+    """
+
+    def __init__(self, paths: StreamPaths, settings: RegressionSettings, regress: bool = True):
+        self.paths = paths
+        self.settings = settings
+        self.regress = regress
+        self.last: tuple[int, np.ndarray] | None = None
+
+    def previous_weights(self, spark: SparkSession, page: int, width: int) -> np.ndarray:
+        if self.last is not None and self.last[0] == page - 1:
+            return self.last[1]
+        return _stored_weights(spark, self.paths, page, width)
+
+    def __call__(self, batch: DataFrame, _epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            pages = [r["page"] for r in batch.select("page").distinct().orderBy("page").collect()]
+            for page in pages:
+                self.process_page(batch.filter(F.col("page") == page), page)
+        finally:
+            batch.unpersist()
+
+    def process_page(self, rows: DataFrame, page: int) -> None:
+        spark = rows.sparkSession
+        paths, settings = self.paths, self.settings
         quarantined(rows).write.mode("overwrite").parquet(f"{paths.quarantine}/page={page}")
-        examples = examples_of(rows, settings.scale if regress else None)
-        if not regress:
+        examples = examples_of(rows, settings.scale if self.regress else None)
+        if not self.regress:
             examples.write.mode("overwrite").parquet(f"{paths.examples}/page={page}")
-            continue
+            return
         width = len(FEATURES)
         x = F.col("features")
         sums = examples.agg(
@@ -137,15 +162,15 @@ def process_batch(batch: DataFrame, paths: StreamPaths, settings: RegressionSett
             F.array(*[F.sum(x[i] * F.col("label")) for i in range(width)]).alias("xty"),
         ).first()
         if not sums["n"]:
-            continue  # an empty batch leaves the weights unchanged
-        w = _stored_weights(spark, paths, page, width)
-        if sums["n"]:
-            xtx = np.array(sums["xtx"], dtype=float).reshape(width, width)
-            xty = np.array(sums["xty"], dtype=float)
-            w = sgd_steps(xtx, xty, float(sums["n"]), w, settings)
+            return  # an empty batch leaves the weights unchanged
+        w = self.previous_weights(spark, page, width)
+        xtx = np.array(sums["xtx"], dtype=float).reshape(width, width)
+        xty = np.array(sums["xty"], dtype=float)
+        w = sgd_steps(xtx, xty, float(sums["n"]), w, settings)
         spark.createDataFrame(
-            [(int(page), [float(v) for v in w], int(sums["n"] or 0))], "batch int, weights array<double>, rows bigint"
+            [(int(page), [float(v) for v in w], int(sums["n"]))], "batch int, weights array<double>, rows bigint"
         ).coalesce(1).write.mode("overwrite").parquet(f"{paths.weights}/page={page}")
+        self.last = (page, w)
         weights = F.array(*[F.lit(float(v)) for v in w])
         predicted = examples.select(
             "batch",
@@ -172,7 +197,7 @@ def run_stream(
         .parquet(landing_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, _epoch: process_batch(df, paths, settings, regress))
+        stream.writeStream.foreachBatch(OnlineRegression(paths, settings, regress))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()

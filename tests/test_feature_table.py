@@ -74,3 +74,20 @@ def test_all_54_slots(spark):
     for pair, want in EXPECTED.items():
         assert len(got[pair]) == 55
         assert got[pair] == pytest.approx([float(v) for v in want]), pair
+
+
+def test_model_examples_keep_held_out_labels_out(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from adsift.plans import click_model as cm
+    from adsift.plans import clicks as c
+
+    examples = cm.model_examples(spark, sf001)
+    assert examples.count() == c.load_impressions(spark, sf001).filter(F.col("object_type") == 3).count()
+    sides = examples.groupBy("search_id").agg(F.countDistinct("split").alias("n"))
+    assert sides.filter(F.col("n") > 1).count() == 0
+    assert examples.filter(F.size("features") != 54).count() == 0
+    # Slot 22 counts only earlier clicks, so it never exceeds the ad's total.
+    totals = c.ad_click_totals(spark, sf001)
+    joined = examples.join(totals, "ad_id").filter(F.col("features")[21] > F.col("clicks"))
+    assert joined.count() == 0
