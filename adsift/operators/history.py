@@ -137,11 +137,11 @@ def user_contacts(users: DataFrame, history: DataFrame) -> DataFrame:
     """One row per user with the distinct (ad_id, ts) visit and phone histories.
 
     This is the nested view of the contact table: a user's whole history is
-    one array value.  Jobs that only need counts use the flat table instead.
+    one array value, sorted by ad and time (a NULL time first).  Jobs that only need counts use the flat table instead.
     """
     per_user = history.groupBy("user_id").agg(
-        F.collect_list(F.when(F.col("kind") == "visit", F.struct("ad_id", "ts"))).alias("visits"),
-        F.collect_list(F.when(F.col("kind") == "phone", F.struct("ad_id", "ts"))).alias("phones"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "visit", F.struct("ad_id", "ts")))).alias("visits"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "phone", F.struct("ad_id", "ts")))).alias("phones"),
     )
     empty = F.array().cast("array<struct<ad_id:bigint,ts:timestamp>>")
     return users.select("user_id").join(per_user, "user_id", "left").select(

@@ -401,8 +401,10 @@ SELECT DISTINCT kind, user_id, ad_id, ts FROM (
 
 USER_CONTACTS_SQL = f"""
 WITH h AS ({CONTACT_HISTORY_SQL}),
-v AS (SELECT user_id, list({{'ad_id': ad_id, 'ts': ts}}) AS visits FROM h WHERE kind = 'visit' GROUP BY user_id),
-p AS (SELECT user_id, list({{'ad_id': ad_id, 'ts': ts}}) AS phones FROM h WHERE kind = 'phone' GROUP BY user_id)
+v AS (SELECT user_id, list({{'ad_id': ad_id, 'ts': ts}} ORDER BY ad_id, ts NULLS FIRST) AS visits
+      FROM h WHERE kind = 'visit' GROUP BY user_id),
+p AS (SELECT user_id, list({{'ad_id': ad_id, 'ts': ts}} ORDER BY ad_id, ts NULLS FIRST) AS phones
+      FROM h WHERE kind = 'phone' GROUP BY user_id)
 SELECT u.user_id, coalesce(v.visits, []) AS visits, coalesce(p.phones, []) AS phones
 FROM users u LEFT JOIN v ON v.user_id = u.user_id LEFT JOIN p ON p.user_id = u.user_id
 """
