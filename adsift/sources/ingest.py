@@ -2,11 +2,13 @@
 
 A page is the ``page_size`` rows with object type 3 and an id above the
 cursor, in ascending id.  Each page is landed as its own folder
-``page=<n>`` (overwritten if it already exists) and only then is the cursor
-recorded, as an append-only entry ``state/page=<n>``.  A stop at any point is
+``page=<n>`` and only then is the cursor recorded, as an append-only entry
+``state/page=<n>``.  Both are written once: a folder with a committed write
+is never written again and nothing is deleted.  A stop at any point is
 therefore harmless: a restart reads the last recorded page and cursor and
-re-lands at most the page that was in flight, into the same folder, so no row
-is lost or landed twice.  Ingestion ends at the first empty page, which is
+lands at most the page that was in flight, whose folder either already holds
+that page's rows (kept) or holds no committed file, so no row is lost or
+landed twice.  Ingestion ends at the first empty page, which is
 not landed.
 
 The source is any DataFrame over the table — ``spark.read.jdbc(...)`` for a
@@ -21,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adsift.workspace import write_once
+
 CONTEXTUAL = 3
 LANDED_COLUMNS = ["id", "isClick", "searchID", "adID", "position", "histctr"]
 
@@ -66,11 +70,12 @@ def ingest_pages(
         size = page.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
         if size["n"] == 0:
             break
-        page.coalesce(1).write.mode("overwrite").parquet(f"{landing_dir.rstrip('/')}/page={page_no}")
+        write_once(page.coalesce(1), f"{landing_dir.rstrip('/')}/page={page_no}")
         cursor = Cursor(page_no, int(size["m"]))
-        spark.createDataFrame(
+        state = spark.createDataFrame(
             [(cursor.page, cursor.last_id, int(size["n"]))], "page int, last_id bigint, rows bigint"
-        ).coalesce(1).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/page={page_no}")
+        )
+        write_once(state.coalesce(1), f"{state_dir.rstrip('/')}/page={page_no}")
         landed += 1
     return cursor
 

@@ -150,7 +150,7 @@ class Loaded:
     rows: DataFrame
     quarantine: DataFrame
 
-    def write(self, out_dir: str, mode: str = "overwrite") -> None:
+    def write(self, out_dir: str, mode: str = "errorifexists") -> None:
         """Land the typed table and its quarantine side by side."""
         self.rows.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/rows")
         self.quarantine.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/quarantine")

@@ -13,9 +13,9 @@ Each batch:
 
 The gradient is ``(X'X w - X'y) / n``, so one distributed aggregate per batch
 (the 4 x 4 ``X'X``, ``X'y`` and ``n``) serves all 50 steps; only those
-model-sized sums reach the driver.  Every output is written under its page
-number with overwrite, and the stream keeps a checkpoint, so a restart or a
-replayed batch produces the same files and the same weights.
+model-sized sums reach the driver.  Every output is written once under its
+page number (a replayed page finds its committed output and keeps it), and the
+stream keeps a checkpoint, so a restart or a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adsift.workspace import write_once
+
 FEATURES = ["searchID", "adID", "position", "histctr"]
 # Fixed per-feature factors bring ids of order 1e7 and click rates of order
 # 1e-2 to comparable magnitudes; without them a step of 0.1 diverges.
@@ -149,10 +151,10 @@ class OnlineRegression:
     def process_page(self, rows: DataFrame, page: int) -> None:
         spark = rows.sparkSession
         paths, settings = self.paths, self.settings
-        quarantined(rows).write.mode("overwrite").parquet(f"{paths.quarantine}/page={page}")
+        write_once(quarantined(rows), f"{paths.quarantine}/page={page}")
         examples = examples_of(rows, settings.scale if self.regress else None)
         if not self.regress:
-            examples.write.mode("overwrite").parquet(f"{paths.examples}/page={page}")
+            write_once(examples, f"{paths.examples}/page={page}")
             return
         width = len(FEATURES)
         x = F.col("features")
@@ -167,9 +169,13 @@ class OnlineRegression:
         xtx = np.array(sums["xtx"], dtype=float).reshape(width, width)
         xty = np.array(sums["xty"], dtype=float)
         w = sgd_steps(xtx, xty, float(sums["n"]), w, settings)
-        spark.createDataFrame(
+        target = f"{paths.weights}/page={page}"
+        stored = spark.createDataFrame(
             [(int(page), [float(v) for v in w], int(sums["n"]))], "batch int, weights array<double>, rows bigint"
-        ).coalesce(1).write.mode("overwrite").parquet(f"{paths.weights}/page={page}")
+        )
+        if not write_once(stored.coalesce(1), target):
+            # A replayed page keeps the weights written the first time.
+            w = np.array(spark.read.parquet(target).first()["weights"], dtype=float)
         self.last = (page, w)
         weights = F.array(*[F.lit(float(v)) for v in w])
         predicted = examples.select(
@@ -179,7 +185,7 @@ class OnlineRegression:
                 "prediction"
             ),
         )
-        predicted.write.mode("overwrite").parquet(f"{paths.predictions}/page={page}")
+        write_once(predicted, f"{paths.predictions}/page={page}")
 
 
 def run_stream(

@@ -41,3 +41,33 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return False
+        raise
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a committed Spark write (its ``_SUCCESS`` marker)."""
+    return _exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` as Parquet into ``folder`` unless a committed write is there.
+
+    Nothing is ever deleted: a folder left by an interrupted attempt holds no
+    committed files (Spark moves them in only at commit), so appending to it
+    is safe, and a committed folder is left untouched.  Returns whether this
+    call wrote.  Used for outputs keyed by page, which a restart may produce
+    again with the same content.
+    """
+    if is_complete(df.sparkSession, folder):
+        return False
+    df.write.mode("append").parquet(folder)
+    return True

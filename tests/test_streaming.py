@@ -27,8 +27,10 @@ def test_restart_lands_each_row_once(spark, scratch):
     src = _source(spark)
     first = ingest.ingest_pages(spark, src, f"{scratch}/landing", f"{scratch}/state", 100, max_pages=1)
     assert first == ingest.Cursor(1, 100)
-    # A crash after landing page 2 but before recording it: page 2 is landed again on restart.
-    src.filter((F.col("id") > 100) & (F.col("id") <= 200)).coalesce(1).write.parquet(f"{scratch}/landing/page=2")
+    # A crash after landing page 2 but before recording it: the restart keeps that page as landed.
+    src.filter((F.col("id") > 100) & (F.col("id") <= 200)).select(*ingest.LANDED_COLUMNS).coalesce(1).write.parquet(
+        f"{scratch}/landing/page=2"
+    )
     final = ingest.ingest_pages(spark, src, f"{scratch}/landing", f"{scratch}/state", 100)
     assert final == ingest.Cursor(3, 250)
     landed = ingest.landed_rows(spark, f"{scratch}/landing")
@@ -66,3 +68,12 @@ def test_stream_replays_nothing_and_quarantines(spark, scratch):
     assert spark.read.parquet(paths.quarantine).count() == 1
     assert spark.read.parquet(paths.predictions).count() == 229
     assert all(np.isfinite(v).all() for v in weights.values())
+
+
+def test_replayed_page_keeps_its_first_output(spark, scratch):
+    from adsift.workspace import write_once
+
+    first = spark.createDataFrame([(1,)], "x int")
+    assert write_once(first, f"{scratch}/out/page=1")
+    assert not write_once(spark.createDataFrame([(2,)], "x int"), f"{scratch}/out/page=1")
+    assert [r.x for r in spark.read.parquet(f"{scratch}/out/page=1").collect()] == [1]
