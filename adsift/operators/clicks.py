@@ -152,47 +152,41 @@ def search_calendar(searches: DataFrame) -> DataFrame:
 # ------------------------------------------------------- text features
 
 
-def distinct_score_stats(values: Column, prefix: str) -> list[Column]:
-    """Mean, min, max of the distinct non-NULL values of an array; zeros if none."""
-    vals = F.array_distinct(F.filter(values, lambda v: v.isNotNull()))
-    return _stats(vals, prefix)
-
-
-def _stats(vals: Column, prefix: str) -> list[Column]:
-    n = F.size(vals)
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v)
-    has = n > 0
-    return [
-        F.when(has, total / n).otherwise(F.lit(0.0)).alias(f"{prefix}_mean"),
-        F.when(has, F.array_min(vals)).otherwise(F.lit(0.0)).alias(f"{prefix}_min"),
-        F.when(has, F.array_max(vals)).otherwise(F.lit(0.0)).alias(f"{prefix}_max"),
-    ]
-
-
-def lookup_scores(tokens: Column, scores_map_col: str) -> Column:
-    """Scores of the tokens found in a ``map<term, score>`` column (NULL elsewhere)."""
-    return F.transform(tokens, lambda t: F.try_element_at(F.col(scores_map_col), t))
-
-
-def query_score_stats(searches: DataFrame, top_scores: Column) -> DataFrame:
-    """``search_id, query_score_mean/min/max`` over the distinct scores of its terms.
-
-    ``top_scores`` is a bounded ``map<term, score>`` scalar (the top-k terms),
-    so the lookup is row-local: no join, no shuffle.
+def scored_tokens_stats(
+    rows: DataFrame, key: str, tokens: Column, top: DataFrame, prefix: str, distinct: bool
+) -> DataFrame:
+    """``key, <prefix>_mean/min/max`` over the scores of a row's tokens found in ``top``.
+
+    ``top`` holds at most k scored terms (k = 1,000), a proven bound, so it is
+    broadcast and joined as a hash table: each token costs one lookup.  With
+    ``distinct`` equal scores count once (the mean of the distinct values);
+    otherwise every scored occurrence counts.  Rows without a scored token get
+    zeros.  ``key`` must identify the rows.
     """
-    with_map = searches.select("search_id", query_terms("search_query").alias("terms")).withColumn(
-        "_scores", top_scores
+    exploded = rows.select(key, F.explode(tokens).alias("term"))
+    scored = exploded.join(F.broadcast(top.select("term", "score")), "term")
+    if distinct:
+        mean = F.sum_distinct("score") / F.count_distinct("score")
+    else:
+        mean = F.avg("score")
+    stats = scored.groupBy(key).agg(
+        mean.alias(f"{prefix}_mean"), F.min("score").alias(f"{prefix}_min"), F.max("score").alias(f"{prefix}_max")
+    )
+    names = [f"{prefix}_mean", f"{prefix}_min", f"{prefix}_max"]
+    return rows.select(key).join(stats, key, "left").select(
+        key, *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names]
     )
-    return with_map.select("search_id", *distinct_score_stats(lookup_scores(F.col("terms"), "_scores"), "query_score"))
 
 
-def title_score_stats(ads: DataFrame, top_scores: Column) -> DataFrame:
+def query_score_stats(searches: DataFrame, top: DataFrame) -> DataFrame:
+    """``search_id, query_score_mean/min/max`` over the distinct scores of its
+    query terms among the top-k terms ``top``."""
+    return scored_tokens_stats(searches, "search_id", query_terms("search_query"), top, "query_score", True)
+
+
+def title_score_stats(ads: DataFrame, top: DataFrame) -> DataFrame:
     """``ad_id, title_score_mean/min/max`` over every scored title token occurrence."""
-    with_map = ads.select(
-        "ad_id", F.coalesce(space_pieces("title"), F.array().cast("array<string>")).alias("tokens")
-    ).withColumn("_scores", top_scores)
-    found = F.filter(lookup_scores(F.col("tokens"), "_scores"), lambda v: v.isNotNull())
-    return with_map.select("ad_id", *_stats(found, "title_score"))
+    return scored_tokens_stats(ads, "ad_id", space_pieces("title"), top, "title_score", False)
 
 
 def param_score_stats(searches: DataFrame, key_scores: DataFrame) -> DataFrame:

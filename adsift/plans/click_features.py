@@ -3,7 +3,7 @@
 Plan shape: the impressions (the largest table) are joined only three times —
 to a per-search table, a per-ad table and a per-(search, ad) table — and every
 side table is computed once at its own grain.  Per-search and per-ad score
-statistics against the bounded top-k term lists are row-local map lookups;
+statistics against the bounded top-k term lists are broadcast hash joins;
 dimensions are small joins Spark broadcasts by measured size; the earlier-event
 counts come from the bucketed counter in :mod:`adsift.operators.history`.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adsift.functions import parse_click_time, utc_date
 from adsift.operators import clicks as ck
 from adsift.operators import history as hist
-from adsift.operators.ranking import score_map
+from adsift.operators.ranking import top_terms
 from adsift.sources import tables as tb
 
 TOP_K = 1000
@@ -128,7 +128,7 @@ def _with_dim_ids(categories: DataFrame, locations: DataFrame) -> tuple[DataFram
     return cats, locs
 
 
-def search_side(t: ClickTables, min_fields: int = 9, query_top: Column | None = None, key_scores: DataFrame | None = None) -> DataFrame:
+def search_side(t: ClickTables, min_fields: int = 9, query_top: DataFrame | None = None, key_scores: DataFrame | None = None) -> DataFrame:
     """One row per kept search with slots 5-16, 23-26, 31-34, 40-45 and 51."""
     loaded = tb.load_searches(t.searches, min_fields).rows
     users = tb.load_users(t.users).rows
@@ -164,9 +164,7 @@ def search_side(t: ClickTables, min_fields: int = 9, query_top: Column | None =
     prices = ck.category_avg_price(t.ads).filter(F.col("category_id").isNotNull())
     s = ck.left_lookup(s, prices, "category_id", {"avg_price": "search_cat_price"})
     if query_top is not None:
-        s = s.withColumn("_qscores", query_top).select(
-            "*", *ck.distinct_score_stats(ck.lookup_scores(F.col("query_terms"), "_qscores"), "query_score")
-        ).drop("_qscores")
+        s = s.join(ck.scored_tokens_stats(s, "search_id", F.col("query_terms"), query_top, "query_score", True), "search_id")
     if key_scores is not None:
         keys = s.select("search_id", F.explode("search_keys").alias("term")).join(
             key_scores.select("term", "score"), "term"
@@ -180,7 +178,7 @@ def search_side(t: ClickTables, min_fields: int = 9, query_top: Column | None =
     return s.drop("location_id", "category_id")
 
 
-def ad_side(t: ClickTables, title_top: Column | None = None, click_totals: DataFrame | None = None) -> DataFrame:
+def ad_side(t: ClickTables, title_top: DataFrame | None = None, click_totals: DataFrame | None = None) -> DataFrame:
     """One row per ad with slots 17-21, 22 (totals), 27-30, 35-38, 46-48 and 50."""
     ads = tb.load_ads(t.ads).rows
     cats, locs = _with_dim_ids(t.categories, t.locations)
@@ -202,10 +200,8 @@ def ad_side(t: ClickTables, title_top: Column | None = None, click_totals: DataF
     if click_totals is not None:
         a = ck.left_lookup(a, click_totals, "ad_id", {"clicks": "ad_clicks"})
     if title_top is not None:
-        tokens = F.coalesce(F.split("title", " ", -1), F.array().cast("array<string>"))
-        a = a.withColumn("_tscores", title_top)
-        found = F.filter(ck.lookup_scores(tokens, "_tscores"), lambda v: v.isNotNull())
-        a = a.select("*", *ck._stats(found, "title_score")).drop("_tscores")
+        tokens = F.split("title", " ", -1)
+        a = a.join(ck.scored_tokens_stats(a, "ad_id", tokens, title_top, "title_score", False), "ad_id")
     return a.drop("location_id", "category_id")
 
 
@@ -240,9 +236,9 @@ def click_feature_table(
         scores = TermScores.select(t.impressions, t.searches, t.ads)
     imps = ck.labeled_contextual(t.impressions).select("search_id", "ad_id", "position", "hist_ctr", "is_click")
 
-    s = search_side(t, min_fields, score_map(scores.queries, top_k), scores.keys)
+    s = search_side(t, min_fields, top_terms(scores.queries, top_k), scores.keys)
     totals = ck.ad_click_totals(t.impressions) if click_history == "total" else None
-    a = ad_side(t, score_map(scores.titles, top_k), totals)
+    a = ad_side(t, top_terms(scores.titles, top_k), totals)
 
     pairs = imps.select("search_id", "ad_id").distinct()
     history = hist.contact_history(hist.contact_events(t.visits, t.phone_requests))

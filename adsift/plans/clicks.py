@@ -10,7 +10,7 @@ from adsift.functions import param_keys as keys_of
 from adsift.functions import query_terms as terms_of
 from adsift.operators import clicks as ck
 from adsift.operators import history as hist
-from adsift.operators.ranking import score_map
+from adsift.operators.ranking import top_terms as best_terms
 from adsift.plans import click_features as cf
 from adsift.plans import sql_text
 from adsift.sources import tables as tb
@@ -231,12 +231,12 @@ def param_score_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def query_score_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    top = score_map(query_term_selection(spark, base_dir), cf.TOP_K)
+    top = best_terms(query_term_selection(spark, base_dir), cf.TOP_K)
     return ck.query_score_stats(_t(spark, base_dir, "searches"), top)
 
 
 def title_score_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    top = score_map(title_term_selection(spark, base_dir), cf.TOP_K)
+    top = best_terms(title_term_selection(spark, base_dir), cf.TOP_K)
     return ck.title_score_stats(_t(spark, base_dir, "ads"), top)
 
 
