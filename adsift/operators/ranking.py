@@ -82,18 +82,3 @@ def top_terms(scores: DataFrame, k: int = 1000) -> DataFrame:
 def vocabulary_index(scores: DataFrame, size: int = 3000) -> DataFrame:
     """``term, idx``: the ``size`` best terms numbered 1..size in descending score."""
     return top_terms(scores, size).select("term", F.col("rank").alias("idx"))
-
-
-def score_map(scores: DataFrame, k: int) -> Column:
-    """The best ``k`` terms as one ``map<term, score>`` value (a scalar subquery).
-
-    The map holds at most ``k`` entries, so per-row lookups into it need no
-    join or shuffle on the looked-up side.
-    """
-    best = top_terms(scores, k)
-    return best.agg(
-        F.coalesce(
-            F.map_from_entries(F.collect_list(F.struct("term", "score"))),
-            F.create_map().cast("map<string,double>"),
-        )
-    ).scalar()

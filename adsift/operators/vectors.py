@@ -1,9 +1,5 @@
-"""Sparse count vectors over a bounded vocabulary.
-
-The vocabulary (at most a few thousand entries) travels as one map value, so
-vectorising is a row-local transformation with no join against the rows and
-no need for a row key.
-"""
+"""Sparse count vectors over a bounded vocabulary (at most a few thousand
+entries, broadcast as a hash table)."""
 
 from __future__ import annotations
 
@@ -11,33 +7,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def vocabulary_map(vocabulary: DataFrame) -> Column:
-    """``map<term, idx>`` of a bounded vocabulary, as a scalar subquery."""
-    return vocabulary.agg(
-        F.coalesce(
-            F.map_from_entries(F.collect_list(F.struct("term", "idx"))),
-            F.create_map().cast("map<string,int>"),
-        )
-    ).scalar()
-
-
 def bag_of_ads(histories: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``user_key, label, indices, values`` per history row.
 
     ``label`` is the gender code minus one; for each distinct ad with an index,
     ``indices`` holds the index (ascending) and ``values`` how often the ad
     occurs in the history.  Ads outside the vocabulary are skipped.
+
+    The vocabulary is bounded (the top-k ads), so it is broadcast as a hash
+    table; each row's ads are looked up once and regrouped by a row id, since
+    history rows have no key of their own.
     """
-    with_vocab = histories.withColumn("_vocab", vocabulary_map(vocabulary))
-    found = F.array_sort(
-        F.filter(
-            F.transform("ads", lambda a: F.try_element_at(F.col("_vocab"), a.cast("string"))),
-            lambda i: i.isNotNull(),
-        )
+    keyed = histories.withColumn("_row", F.monotonically_increasing_id())
+    ads = keyed.select("_row", "user_key", "gender", F.explode_outer("ads").alias("_ad"))
+    vocab = F.broadcast(vocabulary.select(F.col("term").alias("_term"), F.col("idx").alias("_idx")))
+    matched = ads.join(vocab, F.col("_ad").cast("string") == F.col("_term"), "left")
+    found = matched.groupBy("_row").agg(
+        F.first("user_key").alias("user_key"),
+        F.first("gender").alias("gender"),
+        F.array_sort(F.collect_list("_idx")).alias("_found"),
     )
-    staged = with_vocab.select("user_key", "gender", found.alias("_found"))
     indices = F.array_distinct("_found")
-    return staged.select(
+    return found.select(
         "user_key",
         (F.col("gender").cast("int") - F.lit(1)).cast("double").alias("label"),
         indices.alias("indices"),
