@@ -32,6 +32,7 @@ def _demo(*items):
 
 @pytest.fixture(scope="module")
 def toy_profiles(spark):
+    # Made-up profiles covering late, gender-less and external-gender events.
     rows = [
         (1, _acts((100, 1, None, 11), (90, 2, None, 12), (50, None, 2, 13), (60, 1, None, 14), (200, None, None, 15)), None, None, None),
         (2, _acts((10, 1, None, 11)), None, None, _demo((5, 2), (5, 1), (9, None))),
