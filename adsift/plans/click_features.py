@@ -163,10 +163,14 @@ def search_side(t: ClickTables, min_fields: int = 9, query_top: DataFrame | None
     s = _dims(s, "search", cats, locs)
     prices = ck.category_avg_price(t.ads).filter(F.col("category_id").isNotNull())
     s = ck.left_lookup(s, prices, "category_id", {"avg_price": "search_cat_price"})
+    # Score statistics read only the loaded searches, not the enriched rows.
     if query_top is not None:
-        s = s.join(ck.scored_tokens_stats(s, "search_id", F.col("query_terms"), query_top, "query_score", True), "search_id")
+        s = s.join(
+            ck.scored_tokens_stats(loaded, "search_id", F.col("query_terms"), query_top, "query_score", True),
+            "search_id",
+        )
     if key_scores is not None:
-        keys = s.select("search_id", F.explode("search_keys").alias("term")).join(
+        keys = loaded.select("search_id", F.explode("param_keys").alias("term")).join(
             key_scores.select("term", "score"), "term"
         )
         stats = keys.groupBy("search_id").agg(
@@ -201,7 +205,7 @@ def ad_side(t: ClickTables, title_top: DataFrame | None = None, click_totals: Da
         a = ck.left_lookup(a, click_totals, "ad_id", {"clicks": "ad_clicks"})
     if title_top is not None:
         tokens = F.split("title", " ", -1)
-        a = a.join(ck.scored_tokens_stats(a, "ad_id", tokens, title_top, "title_score", False), "ad_id")
+        a = a.join(ck.scored_tokens_stats(ads, "ad_id", tokens, title_top, "title_score", False), "ad_id")
     return a.drop("location_id", "category_id")
 
 
