@@ -66,11 +66,15 @@ def ingest_pages(
     landed = 0
     while max_pages is None or landed < max_pages:
         page_no = cursor.page + 1
-        page = contextual.filter(F.col("id") > F.lit(cursor.last_id)).orderBy("id").limit(page_size)
+        # The page (at most page_size rows) is cached so sizing and landing it
+        # read the source once.
+        page = contextual.filter(F.col("id") > F.lit(cursor.last_id)).orderBy("id").limit(page_size).persist()
         size = page.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
         if size["n"] == 0:
+            page.unpersist()
             break
         write_once(page.coalesce(1), f"{landing_dir.rstrip('/')}/page={page_no}")
+        page.unpersist()
         cursor = Cursor(page_no, int(size["m"]))
         state = spark.createDataFrame(
             [(cursor.page, cursor.last_id, int(size["n"]))], "page int, last_id bigint, rows bigint"
