@@ -86,7 +86,7 @@ CHI_SQUARE_TERMS_SQL = sql_text.chi_square(_LANGUAGE_DOCS, MIN_SUPPORT)
 CHI_SQUARE_DOC_FREQ_SQL = sql_text.chi_square_doc_freq(_LANGUAGE_DOCS, MIN_SUPPORT)
 
 CORPUS_TOTALS_SQL = f"""
-SELECT label, count(*) AS documents, sum(len(tokens) + 1) AS elements
+SELECT label, count(*) AS documents, CAST(sum(len(tokens) + 1) AS BIGINT) AS elements
 FROM ({_LANGUAGE_DOCS}) GROUP BY label
 """
 
