@@ -12,6 +12,7 @@ from adsift.operators import models as md
 from adsift.operators import profiles as pf
 from adsift.operators import vectors as vc
 from adsift.operators.ranking import vocabulary_index as number_best
+from adsift.plans import sql_text
 from adsift.sources import tables as tb
 from adsift.sources import text_io as tio
 from adsift.workspace import materialize
@@ -155,3 +156,89 @@ def run_audience_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     report = mt.per_label_metrics(predicted)
     report.write.mode("errorifexists").parquet(f"{out_dir}/per_label_metrics")
     return report
+
+
+# ----------------------------------------------------------- reference SQL
+
+SCAN_PROFILES_SQL = "SELECT userId, clicks, actions, tapActions, demographics FROM profiles"
+
+_SUMMARY = f"""
+SELECT {sql_text.user_key()} AS user_key, {sql_text.latest_demographic()} AS demo,
+       {sql_text.activity_fold('clicks')} AS c, {sql_text.activity_fold('actions')} AS a,
+       {sql_text.activity_fold('tapActions')} AS t
+FROM profiles
+"""
+
+ACTIVITY_GENDER_ADS_SQL = f"""
+WITH s AS ({_SUMMARY})
+SELECT user_key, 'clicks' AS kind, c.gender AS gender, c.ads AS ads FROM s
+UNION ALL SELECT user_key, 'actions', a.gender, a.ads FROM s
+UNION ALL SELECT user_key, 'tapActions', t.gender, t.ads FROM s
+"""
+
+LATEST_DEMOGRAPHIC_SQL = f"SELECT {sql_text.user_key()} AS user_key, {sql_text.latest_demographic()} AS gender FROM profiles"
+
+RESOLVE_GENDER_SQL = f"""
+SELECT user_key, coalesce(CAST(coalesce(demo, c.gender, a.gender, t.gender) AS VARCHAR), 'unknown') AS gender
+FROM ({_SUMMARY})
+"""
+
+MERGED_AD_HISTORY_SQL = f"SELECT user_key, list_concat(list_concat(c.ads, a.ads), t.ads) AS ads FROM ({_SUMMARY})"
+
+USER_HISTORIES_SQL = f"""
+SELECT user_key, gender, ads FROM (
+  SELECT user_key, coalesce(CAST(coalesce(demo, c.gender, a.gender, t.gender) AS VARCHAR), 'unknown') AS gender,
+         list_concat(list_concat(c.ads, a.ads), t.ads) AS ads
+  FROM ({_SUMMARY}))
+WHERE gender <> 'unknown' AND len(ads) > 0
+"""
+
+USER_AD_COUNTS_SQL = f"""
+SELECT user_key, ad_id, count(*) AS count
+FROM (SELECT user_key, unnest(ads) AS ad_id FROM ({USER_HISTORIES_SQL})) GROUP BY user_key, ad_id
+"""
+
+USER_HISTORIES_EXPORT_SQL = f"""
+SELECT user_key, user_key || '|' || gender || '|' || array_to_string(ads, ' ') AS line FROM ({USER_HISTORIES_SQL})
+"""
+
+AD_SELECTION_SQL = sql_text.chi_square(
+    f"SELECT gender AS label, list_transform(ads, lambda a: CAST(a AS VARCHAR)) AS tokens FROM ({USER_HISTORIES_SQL})",
+    AD_MIN_SUPPORT,
+)
+
+VOCABULARY_INDEX_SQL = f"""
+SELECT term, idx FROM (
+  SELECT term, CAST(row_number() OVER (ORDER BY {sql_text.score_order(descending=True)}) AS INTEGER) AS idx
+  FROM ({AD_SELECTION_SQL})) WHERE idx <= {VOCABULARY_SIZE}
+"""
+
+BAG_OF_ADS_SQL = f"""
+WITH h AS (SELECT row_number() OVER () AS rid, user_key, gender FROM ({USER_HISTORIES_SQL})),
+hx AS (SELECT row_number() OVER () AS rid, ads FROM ({USER_HISTORIES_SQL})),
+cells AS (
+  SELECT x.rid, v.idx, count(*) AS n
+  FROM (SELECT rid, unnest(ads) AS ad FROM hx) x JOIN ({VOCABULARY_INDEX_SQL}) v ON v.term = CAST(x.ad AS VARCHAR)
+  GROUP BY x.rid, v.idx),
+per AS (SELECT rid, list(idx ORDER BY idx) AS indices, list(CAST(n AS DOUBLE) ORDER BY idx) AS vals FROM cells GROUP BY rid)
+SELECT h.user_key, CAST(CAST(h.gender AS INTEGER) - 1 AS DOUBLE) AS label,
+       coalesce(per.indices, CAST([] AS INTEGER[])) AS indices, coalesce(per.vals, CAST([] AS DOUBLE[])) AS "values"
+FROM h LEFT JOIN per ON per.rid = h.rid
+"""
+
+MIN_ACTIVE_FEATURES_SQL = f"SELECT * FROM ({BAG_OF_ADS_SQL}) WHERE len(indices) > 1"
+
+STRATIFIED_SPLIT_SQL = f"""
+SELECT user_key, label,
+       CASE WHEN ('0x' || substr(md5('11:' || user_key), 1, 8))::BIGINT / 4294967296.0 >= 0.8 THEN 'test' ELSE 'train' END
+         AS split
+FROM ({MIN_ACTIVE_FEATURES_SQL}) WHERE label IN (0.0, 1.0)
+"""
+
+AUDIENCE_LIBSVM_EXPORT_SQL = f"""
+SELECT user_key, CAST(CAST(label AS BIGINT) AS VARCHAR) ||
+       coalesce(list_aggregate(list_transform(list_zip(indices, "values"),
+                lambda p: ' ' || CAST(p[1] AS VARCHAR) || ':' || CAST(CAST(p[2] AS BIGINT) AS VARCHAR)), 'string_agg', ''), '')
+       AS line
+FROM ({BAG_OF_ADS_SQL})
+"""

@@ -90,3 +90,30 @@ SELECT term, sum(CASE WHEN c * (n - c) * t * (n - t) = 0 THEN 0.0
                       ELSE n * (a * n - c * t) ** 2 / (c * (n - c) * t * (n - t)) END) AS score
 FROM grid CROSS JOIN tot GROUP BY term
 """
+
+
+def user_key(col: str = "userId") -> str:
+    return f"coalesce(CAST({col} AS VARCHAR), 'unknown')"
+
+
+def activity_fold(col: str) -> str:
+    """Struct (last, gender, ads) folded over an activity array in stored order."""
+    ts = "CAST(coalesce(e.impression.timeStampInSeconds, 0) AS BIGINT)"
+    return f"""list_reduce(
+  list_filter(coalesce({col}, []), lambda e: e IS NOT NULL AND e.impression IS NOT NULL),
+  lambda acc, e: CASE WHEN ({ts} > acc.last AND e.impression.gender IS NOT NULL) OR e.impression.extGender IS NOT NULL
+                      THEN {{'last': {ts}, 'gender': coalesce(e.impression.gender, e.impression.extGender),
+                            'ads': CASE WHEN e.impression.adId IS NOT NULL THEN list_prepend(e.impression.adId, acc.ads)
+                                        ELSE acc.ads END}}
+                      ELSE acc END,
+  {{'last': CAST(0 AS BIGINT), 'gender': CAST(NULL AS INTEGER), 'ads': CAST([] AS BIGINT[])}})"""
+
+
+def latest_demographic(col: str = "demographics") -> str:
+    """genderId of the first usable record with the greatest positive time."""
+    usable = (
+        f"list_filter(coalesce({col}, []), lambda d: d IS NOT NULL AND d.genderId IS NOT NULL "
+        f"AND coalesce(d.lastModifiedTimeInSeconds, 0) > 0)"
+    )
+    latest = f"list_max(list_transform({usable}, lambda d: d.lastModifiedTimeInSeconds))"
+    return f"(list_filter({usable}, lambda d: d.lastModifiedTimeInSeconds = {latest}))[1].genderId"

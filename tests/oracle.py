@@ -12,16 +12,21 @@ import numpy as np
 import pandas as pd
 
 
-def duckdb_frame(sql: str, base_dir: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[dict]]:
+    """Column names and rows (plain Python values) of ``sql`` over the tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(base_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, [dict(zip(names, row)) for row in cur.fetchall()]
 
 
 def _norm(value, sort_arrays: bool):
+    if isinstance(value, np.ndarray) and value.ndim == 0:
+        value = value.item()
     if value is None or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
@@ -73,10 +78,10 @@ def assert_matches(spark_df, sql: str, base_dir: str, sort_arrays: set[str] | No
     """Assert the Spark DataFrame and the SQL give the same bag of rows."""
     sort_arrays = sort_arrays or set()
     columns = spark_df.columns
-    expected_pdf = duckdb_frame(sql, base_dir)
-    assert list(expected_pdf.columns) == columns, (list(expected_pdf.columns), columns)
+    names, expected = duckdb_rows(sql, base_dir)
+    assert names == columns, (names, columns)
     got = rows_of([r.asDict() for r in spark_df.collect()], columns, sort_arrays)
-    want = rows_of(expected_pdf.to_dict("records"), columns, sort_arrays)
+    want = rows_of(expected, columns, sort_arrays)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     got.sort(key=sort_key)
     want.sort(key=sort_key)
