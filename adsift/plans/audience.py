@@ -214,11 +214,10 @@ SELECT term, idx FROM (
 """
 
 BAG_OF_ADS_SQL = f"""
-WITH h AS (SELECT row_number() OVER () AS rid, user_key, gender FROM ({USER_HISTORIES_SQL})),
-hx AS (SELECT row_number() OVER () AS rid, ads FROM ({USER_HISTORIES_SQL})),
+WITH h AS MATERIALIZED (SELECT row_number() OVER () AS rid, user_key, gender, ads FROM ({USER_HISTORIES_SQL})),
 cells AS (
   SELECT x.rid, v.idx, count(*) AS n
-  FROM (SELECT rid, unnest(ads) AS ad FROM hx) x JOIN ({VOCABULARY_INDEX_SQL}) v ON v.term = CAST(x.ad AS VARCHAR)
+  FROM (SELECT rid, unnest(ads) AS ad FROM h) x JOIN ({VOCABULARY_INDEX_SQL}) v ON v.term = CAST(x.ad AS VARCHAR)
   GROUP BY x.rid, v.idx),
 per AS (SELECT rid, list(idx ORDER BY idx) AS indices, list(CAST(n AS DOUBLE) ORDER BY idx) AS vals FROM cells GROUP BY rid)
 SELECT h.user_key, CAST(CAST(h.gender AS INTEGER) - 1 AS DOUBLE) AS label,
@@ -242,3 +241,72 @@ SELECT user_key, CAST(CAST(label AS BIGINT) AS VARCHAR) ||
        AS line
 FROM ({BAG_OF_ADS_SQL})
 """
+
+_SPLIT_EXAMPLES = f"""
+SELECT *, CASE WHEN ('0x' || substr(md5('11:' || user_key), 1, 8))::BIGINT / 4294967296.0 >= 0.8
+               THEN 'test' ELSE 'train' END AS split
+FROM ({MIN_ACTIVE_FEATURES_SQL}) WHERE label IN (0.0, 1.0)
+"""
+
+AUDIENCE_SPLIT_EXPORT_SQL = f"""
+SELECT split, CAST(CAST(label AS BIGINT) AS VARCHAR) ||
+       coalesce(list_aggregate(list_transform(list_zip(indices, "values"),
+                lambda p: ' ' || CAST(p[1] AS VARCHAR) || ':' || CAST(CAST(p[2] AS BIGINT) AS VARCHAR)), 'string_agg', ''), '')
+       AS line
+FROM ({_SPLIT_EXAMPLES})
+"""
+
+NAIVE_BAYES_SQL = f"""
+WITH tr AS MATERIALIZED (SELECT * FROM ({_SPLIT_EXAMPLES}) WHERE split = 'train'),
+vs AS (SELECT count(*) AS v FROM ({VOCABULARY_INDEX_SQL})),
+tot AS (SELECT count(*) AS n FROM tr),
+cls AS (SELECT CAST(unnest([0, 1]) AS DOUBLE) AS label),
+nc AS (SELECT label, count(*) AS n_c FROM tr GROUP BY label),
+cells AS (SELECT label, unnest(indices) AS feature, unnest("values") AS value FROM tr),
+scj AS (SELECT label, feature, sum(value) AS s FROM cells GROUP BY label, feature),
+sc AS (SELECT label, sum(s) AS s_c FROM scj GROUP BY label),
+grid AS (SELECT cls.label, CAST(f.feature AS INTEGER) AS feature
+         FROM cls CROSS JOIN (SELECT unnest(range(1, (SELECT v FROM vs) + 1)) AS feature) f)
+SELECT g.label, g.feature,
+       (coalesce(nc.n_c, 0) + 1.0) / ((SELECT n FROM tot) + 2.0) AS prior,
+       (coalesce(scj.s, 0.0) + 1.0) / (coalesce(sc.s_c, 0.0) + (SELECT v FROM vs)) AS likelihood
+FROM grid g LEFT JOIN nc ON nc.label = g.label LEFT JOIN sc ON sc.label = g.label
+LEFT JOIN scj ON scj.label = g.label AND scj.feature = g.feature
+"""
+
+AUDIENCE_MODEL_REPORT_SQL = f"""
+WITH model AS MATERIALIZED ({NAIVE_BAYES_SQL}),
+te AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM ({_SPLIT_EXAMPLES}) WHERE split = 'test'),
+cells AS (SELECT rid, unnest(indices) AS feature, unnest("values") AS value FROM te),
+lp AS (SELECT label, max(ln(prior)) AS lp FROM model GROUP BY label),
+sums AS (SELECT c.rid, m.label, sum(c.value * ln(m.likelihood)) AS s FROM cells c JOIN model m ON m.feature = c.feature
+         GROUP BY c.rid, m.label),
+scores AS (SELECT te.rid, lp.label, lp.lp + coalesce(sums.s, 0.0) AS score
+           FROM te CROSS JOIN lp LEFT JOIN sums ON sums.rid = te.rid AND sums.label = lp.label),
+best AS (SELECT rid, max(score) FILTER (WHERE label = 0) AS s0, max(score) FILTER (WHERE label = 1) AS s1
+         FROM scores GROUP BY rid)
+SELECT te.user_key, te.label, CASE WHEN b.s1 > b.s0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM te JOIN best b ON b.rid = te.rid
+"""
+
+_CONFUSION = f"""
+WITH r AS MATERIALIZED ({AUDIENCE_MODEL_REPORT_SQL}),
+labels AS (SELECT DISTINCT label FROM r),
+c AS (SELECT l.label,
+             (SELECT count(*) FROM r WHERE r.label = l.label AND r.prediction = l.label) AS tp,
+             (SELECT count(*) FROM r WHERE r.prediction = l.label) AS n_pred,
+             (SELECT count(*) FROM r WHERE r.label = l.label) AS n_label,
+             (SELECT count(*) FROM r) AS total
+      FROM labels l)
+"""
+
+PER_LABEL_METRICS_SQL = _CONFUSION + """,
+m AS (SELECT label, CASE WHEN n_pred = 0 THEN 0.0 ELSE tp / n_pred END AS precision,
+             CASE WHEN n_label = 0 THEN 0.0 ELSE tp / n_label END AS recall FROM c)
+SELECT label, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m
+"""
+
+FALSE_POSITIVE_RATE_SQL = _CONFUSION + """
+SELECT label, CASE WHEN total - n_label = 0 THEN 0.0 ELSE (n_pred - tp) / (total - n_label) END AS fpr FROM c
+"""

@@ -22,6 +22,11 @@ CASES = [
     ("min_active_features", au.min_active_features, au.MIN_ACTIVE_FEATURES_SQL),
     ("stratified_split", au.stratified_split, au.STRATIFIED_SPLIT_SQL),
     ("audience_libsvm_export", au.audience_libsvm_export, au.AUDIENCE_LIBSVM_EXPORT_SQL),
+    ("audience_split_export", au.audience_split_export, au.AUDIENCE_SPLIT_EXPORT_SQL),
+    ("naive_bayes", au.naive_bayes, au.NAIVE_BAYES_SQL),
+    ("audience_model_report", au.audience_model_report, au.AUDIENCE_MODEL_REPORT_SQL),
+    ("per_label_metrics", au.per_label_metrics, au.PER_LABEL_METRICS_SQL),
+    ("false_positive_rate", au.false_positive_rate, au.FALSE_POSITIVE_RATE_SQL),
 ]
 
 
