@@ -47,3 +47,19 @@ def online_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 def online_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = _streamed(spark, base_dir, regress=True)
     return spark.read.parquet(paths.predictions).select("batch", "label", "prediction")
+
+
+# ----------------------------------------------------------- reference SQL
+
+TRAIN_SAMPLE_INGEST_SQL = """
+SELECT id, isClick, searchID, adID, position, histctr,
+       CAST((row_number() OVER (ORDER BY id) - 1) // 100 + 1 AS INTEGER) AS page
+FROM train_sample WHERE objectType = 3
+"""
+
+EXAMPLE_STREAM_SQL = f"""
+SELECT page AS batch, CAST(isClick AS DOUBLE) AS label,
+       [CAST(searchID AS DOUBLE), CAST(adID AS DOUBLE), CAST(position AS DOUBLE), histctr] AS features
+FROM ({TRAIN_SAMPLE_INGEST_SQL})
+WHERE isClick IS NOT NULL AND searchID IS NOT NULL AND adID IS NOT NULL AND position IS NOT NULL AND histctr IS NOT NULL
+"""

@@ -77,3 +77,11 @@ def test_replayed_page_keeps_its_first_output(spark, scratch):
     assert write_once(first, f"{scratch}/out/page=1")
     assert not write_once(spark.createDataFrame([(2,)], "x int"), f"{scratch}/out/page=1")
     assert [r.x for r in spark.read.parquet(f"{scratch}/out/page=1").collect()] == [1]
+
+
+def test_jobs_match_reference_sql(spark, sf001):
+    from adsift.plans import stream_jobs
+    from tests.oracle import assert_matches
+
+    assert assert_matches(stream_jobs.train_sample_ingest(spark, sf001), stream_jobs.TRAIN_SAMPLE_INGEST_SQL, sf001) > 0
+    assert assert_matches(stream_jobs.example_stream(spark, sf001), stream_jobs.EXAMPLE_STREAM_SQL, sf001) > 0
