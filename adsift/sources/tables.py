@@ -12,6 +12,7 @@ header line per file is read by :func:`read_tsv`.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -265,8 +266,11 @@ def load_contacts(visits: DataFrame, phone_requests: DataFrame) -> Loaded:
 
 
 def scan_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The five profile columns the audience jobs use, selected by name through SQL."""
-    read_table(spark, base_dir, "profiles").createOrReplaceTempView("profiles_scan")
-    return spark.sql(
-        "SELECT userId, clicks, actions, tapActions, demographics FROM profiles_scan"
-    )
+    """The five profile columns the audience jobs use, selected by name through SQL.
+
+    Each call registers its own uniquely named view, so concurrent scans of
+    different folders cannot see each other's table.
+    """
+    view = f"profiles_{uuid.uuid4().hex}"
+    read_table(spark, base_dir, "profiles").createOrReplaceTempView(view)
+    return spark.sql(f"SELECT userId, clicks, actions, tapActions, demographics FROM {view}")
