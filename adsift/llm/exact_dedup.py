@@ -1,7 +1,7 @@
 """Exact deduplication by sorting whole texts.
 
-Spark samples the texts for splitters, range-partitions the rows on the text
-itself and sorts each partition, which puts equal texts next to each other.
+Spark samples the texts for splitters, range-partitions the rows by them
+and sorts each partition, which puts equal texts next to each other.
 Neighbours are then compared in full, and the row with the largest id of each
 run of equal texts stays.
 
@@ -20,6 +20,7 @@ from adsift.llm.common import packed, read_table, stored, text_of
 # At most this many groups are settled ahead of the sort, so their table
 # (about 50 bytes a row) can always be broadcast.
 MAX_HOT_GROUPS = 100_000
+SPLITTER_CHARS = 32
 
 
 def _hot_groups(docs: DataFrame, id_col: str, text_col: str, hot_rows: int) -> DataFrame:
@@ -47,14 +48,16 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = packed(docs).withColumn("sha", F.unhex(F.sha2(text, 256)))
     rows = rows.join(F.broadcast(hot), F.col("sha") == F.col("hot_sha"), "left").drop("hot_sha")
     is_hot = F.col("hot_size").isNotNull()
-    # Rows of settled groups leave the text order and spread out by their hash.
+    # The splitters are sampled on the driver, so they take the text's beginning and a hash, not
+    # all of it.  Rows of settled groups leave the text order and spread out by their id.
     rows = rows.select(
         "*",
         F.when(~is_hot, text).alias("sort_text"),
-        F.when(is_hot, F.xxhash64("sha", F.col("row")[id_col])).alias("spread"),
+        F.when(~is_hot, F.substring(text, 1, SPLITTER_CHARS)).alias("beginning"),
+        F.xxhash64("sha", F.when(is_hot, F.col("row")[id_col])).alias("spread"),
     )
-    ranged = rows.repartitionByRange("sort_text", "spread")
-    run = Window.partitionBy("sort_text", "spread")
+    ranged = rows.repartitionByRange("beginning", "spread")
+    run = Window.partitionBy("beginning", "spread", "sort_text")
     newest = run.orderBy(F.col("row")[id_col].desc_nulls_last())
     place = F.row_number().over(newest)
     return ranged.select(
