@@ -92,7 +92,7 @@ def _repeat_filter(texts: DataFrame, least_chars: int) -> tuple[np.ndarray, int]
 
     filters = np.zeros((SLOTS, bits // 8), dtype=np.uint8)
     built = hashed.repartition("slot").sortWithinPartitions("slot").mapInArrow(build_slots, "slot int, twice binary")
-    for slot, twice in built.toLocalIterator():
+    for slot, twice in built.collect():  # at most MAX_FILTER_BYTES
         filters[slot] = np.frombuffer(twice, dtype=np.uint8)
     return filters, bits
 
