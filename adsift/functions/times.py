@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-MM-dd HH:mm:ss with an optional fraction of one to six digits.
-CLICK_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$"
+# yyyy-MM-dd HH:mm:ss with an optional fraction of one to six digits, and nothing after it.
+CLICK_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?\z"
 
 
 def parse_click_time(text: Column | str) -> Column:

@@ -270,5 +270,6 @@ def category_price_features(pairs_text: DataFrame, cat_prices: DataFrame) -> Dat
         "ad_id",
         ad_p.alias("ad_cat_price"),
         search_p.alias("search_cat_price"),
-        F.when(ad_p > search_p, 1).otherwise(0).alias("ad_cat_higher"),
+        # A category never costs more than itself, whatever order its prices were summed in.
+        F.when((ad_p > search_p) & ~F.col("category_id").eqNullSafe(F.col("ad_category_id")), 1).otherwise(0).alias("ad_cat_higher"),
     )

@@ -122,17 +122,17 @@ def _dims(rows: DataFrame, prefix: str, categories: DataFrame, locations: DataFr
     )
 
 
-def _with_dim_ids(categories: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cats = tb.load_categories(categories).rows.withColumn("category_id_dim", F.col("category_id"))
-    locs = tb.load_locations(locations).rows.withColumn("location_id_dim", F.col("location_id"))
+def _with_dim_ids(categories: DataFrame, locations: DataFrame, guarded: bool) -> tuple[DataFrame, DataFrame]:
+    cats = tb.load_categories(categories, guarded).rows.withColumn("category_id_dim", F.col("category_id"))
+    locs = tb.load_locations(locations, guarded).rows.withColumn("location_id_dim", F.col("location_id"))
     return cats, locs
 
 
-def search_side(t: ClickTables, min_fields: int = 9, query_top: DataFrame | None = None, key_scores: DataFrame | None = None) -> DataFrame:
+def search_side(t: ClickTables, guarded: bool = False, query_top: DataFrame | None = None, key_scores: DataFrame | None = None) -> DataFrame:
     """One row per kept search with slots 5-16, 23-26, 31-34, 40-45 and 51."""
-    loaded = tb.load_searches(t.searches, min_fields).rows
-    users = tb.load_users(t.users).rows
-    cats, locs = _with_dim_ids(t.categories, t.locations)
+    loaded = tb.load_searches(t.searches, tb.SEARCH_FIELDS if guarded else 0).rows
+    users = tb.load_users(t.users, guarded).rows
+    cats, locs = _with_dim_ids(t.categories, t.locations, guarded)
     s = loaded.select(
         "search_id",
         "search_ts",
@@ -182,10 +182,12 @@ def search_side(t: ClickTables, min_fields: int = 9, query_top: DataFrame | None
     return s.drop("location_id", "category_id")
 
 
-def ad_side(t: ClickTables, title_top: DataFrame | None = None, click_totals: DataFrame | None = None) -> DataFrame:
+def ad_side(
+    t: ClickTables, guarded: bool = False, title_top: DataFrame | None = None, click_totals: DataFrame | None = None
+) -> DataFrame:
     """One row per ad with slots 17-21, 22 (totals), 27-30, 35-38, 46-48 and 50."""
-    ads = tb.load_ads(t.ads).rows
-    cats, locs = _with_dim_ids(t.categories, t.locations)
+    ads = tb.load_ads(t.ads, guarded).rows
+    cats, locs = _with_dim_ids(t.categories, t.locations, guarded)
     a = ads.select(
         "ad_id",
         "location_id",
@@ -209,11 +211,15 @@ def ad_side(t: ClickTables, title_top: DataFrame | None = None, click_totals: Da
     return a.drop("location_id", "category_id")
 
 
-def base_features(t: ClickTables, min_fields: int = 9) -> DataFrame:
-    """Slots 1-38 per labeled contextual impression; unmatched tables give zeros."""
+def base_features(t: ClickTables, guarded: bool = False) -> DataFrame:
+    """Slots 1-38 per labeled contextual impression; unmatched tables give zeros.
+
+    ``guarded`` is for rows that come straight from text files: it leaves out those
+    that fail their loader's field-count guard.  Stored tables need no guard.
+    """
     imps = ck.labeled_contextual(t.impressions).select("search_id", "ad_id", "position", "hist_ctr", "is_click")
-    s = search_side(t, min_fields)
-    a = ad_side(t, click_totals=ck.ad_click_totals(t.impressions))
+    s = search_side(t, guarded)
+    a = ad_side(t, guarded, click_totals=ck.ad_click_totals(t.impressions))
     rows = imps.join(s, "search_id", "left").join(a, "ad_id", "left")
     names = FEATURE_NAMES[:BASE_FEATURE_COUNT]
     return rows.select(
@@ -225,7 +231,7 @@ def click_feature_table(
     t: ClickTables,
     scores: TermScores | None = None,
     click_history: str = "total",
-    min_fields: int = 9,
+    guarded: bool = False,
     top_k: int = TOP_K,
 ) -> DataFrame:
     """``search_id, ad_id, position, is_click, label, features`` (54 doubles).
@@ -234,19 +240,20 @@ def click_feature_table(
     ``click_history`` chooses slot 22: ``"total"`` is the ad's click total over
     all labeled contextual rows (the row's own label included); ``"prior"``
     counts only clicks in strictly earlier searches, which keeps a model's
-    training and test labels out of its features.
+    training and test labels out of its features.  ``guarded`` is as in
+    :func:`base_features`.
     """
     if scores is None:
         scores = TermScores.select(t.impressions, t.searches, t.ads)
     imps = ck.labeled_contextual(t.impressions).select("search_id", "ad_id", "position", "hist_ctr", "is_click")
 
-    s = search_side(t, min_fields, top_terms(scores.queries, top_k), scores.keys)
+    s = search_side(t, guarded, top_terms(scores.queries, top_k), scores.keys)
     totals = ck.ad_click_totals(t.impressions) if click_history == "total" else None
-    a = ad_side(t, top_terms(scores.titles, top_k), totals)
+    a = ad_side(t, guarded, top_terms(scores.titles, top_k), totals)
 
     pairs = imps.select("search_id", "ad_id").distinct()
     history = hist.contact_history(hist.contact_events(t.visits, t.phone_requests))
-    users = tb.load_users(t.users).rows
+    users = tb.load_users(t.users, guarded).rows
     per_pair = hist.prior_contacts(pairs, s.select("search_id", "user_id", "search_ts"), users, history)
     if click_history == "prior":
         searches_timed = t.searches.select("search_id", parse_click_time("search_date").alias("search_ts"))
@@ -272,7 +279,7 @@ def click_feature_table(
     )
     ad_p = F.coalesce(F.col("ad_cat_price"), F.lit(0.0))
     search_p = F.coalesce(F.col("search_cat_price"), F.lit(0.0))
-    rows = rows.withColumn("ad_cat_higher", F.when(ad_p > search_p, 1).otherwise(0))
+    rows = rows.withColumn("ad_cat_higher", F.when((ad_p > search_p) & ~F.col("ad_category_id").eqNullSafe(F.col("search_category_id")), 1).otherwise(0))
     features = F.array(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in FEATURE_NAMES])
     return rows.select(
         "search_id",

@@ -25,32 +25,39 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 # ------------------------------------------------------------------ loaders
 
 
+def _landed(spark: SparkSession, loaded: tb.Loaded, name: str) -> DataFrame:
+    """Write a typed table and its quarantine to a new shared folder; return the table as written."""
+    folder = fresh_dir(spark, name)
+    loaded.write(folder)
+    return spark.read.schema(loaded.rows.schema).parquet(f"{folder}/rows")
+
+
 def load_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tb.load_impressions(_t(spark, base_dir, "impressions")).rows
+    return _landed(spark, tb.load_impressions(_t(spark, base_dir, "impressions")), "impressions")
 
 
 def load_searches(spark: SparkSession, base_dir: str, min_fields: int = 9) -> DataFrame:
-    return tb.load_searches(_t(spark, base_dir, "searches"), min_fields).rows
+    return _landed(spark, tb.load_searches(_t(spark, base_dir, "searches"), min_fields), "searches")
 
 
 def load_ads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tb.load_ads(_t(spark, base_dir, "ads")).rows
+    return _landed(spark, tb.load_ads(_t(spark, base_dir, "ads")), "ads")
 
 
 def load_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tb.load_users(_t(spark, base_dir, "users")).rows
+    return _landed(spark, tb.load_users(_t(spark, base_dir, "users")), "users")
 
 
 def load_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tb.load_categories(_t(spark, base_dir, "categories")).rows
+    return _landed(spark, tb.load_categories(_t(spark, base_dir, "categories")), "categories")
 
 
 def load_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tb.load_locations(_t(spark, base_dir, "locations")).rows
+    return _landed(spark, tb.load_locations(_t(spark, base_dir, "locations")), "locations")
 
 
 def load_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tb.load_contacts(_t(spark, base_dir, "visits"), _t(spark, base_dir, "phone_requests")).rows
+    return _landed(spark, tb.load_contacts(_t(spark, base_dir, "visits"), _t(spark, base_dir, "phone_requests")), "contacts")
 
 
 # ------------------------------------------------------------ filters, sets

@@ -20,7 +20,7 @@ def param_keys(col: str) -> str:
 
 def click_time(col: str) -> str:
     """yyyy-MM-dd HH:mm:ss[.f] as a timestamp, NULL for anything else."""
-    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
     return (
         f"CASE WHEN NOT regexp_full_match(coalesce({col}, ''), '{pattern}') THEN NULL "
         f"WHEN contains({col}, '.') THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S.%f') "

@@ -189,7 +189,10 @@ def load_impressions(df: DataFrame) -> Loaded:
     return guard(df.select(*SCHEMAS["impressions"].names), F.col("is_click").isNotNull())
 
 
-def load_searches(df: DataFrame, min_fields: int = 9) -> Loaded:
+SEARCH_FIELDS = 9  # fields that a text line of a search must have
+
+
+def load_searches(df: DataFrame, min_fields: int = SEARCH_FIELDS) -> Loaded:
     """Searches with parsed time, query-term set and parameter-key set."""
     checked = guard(df, min_fields_guard(df.select(*SCHEMAS["searches"].names), min_fields))
 
@@ -209,9 +212,9 @@ def load_searches(df: DataFrame, min_fields: int = 9) -> Loaded:
     return Loaded(typed(checked.rows), checked.quarantine)
 
 
-def load_ads(df: DataFrame) -> Loaded:
+def load_ads(df: DataFrame, guarded: bool = True) -> Loaded:
     """The ad catalogue with parameter keys; a missing price becomes 0."""
-    checked = guard(df, F.col("is_context").isNotNull())
+    checked = guard(df, F.col("is_context").isNotNull() | F.lit(not guarded))
     rows = checked.rows.select(
         "ad_id",
         "location_id",
@@ -224,19 +227,19 @@ def load_ads(df: DataFrame) -> Loaded:
     return Loaded(rows, checked.quarantine)
 
 
-def load_users(df: DataFrame) -> Loaded:
+def load_users(df: DataFrame, guarded: bool = True) -> Loaded:
     """User device attributes; the family is its own (fifth) column."""
-    return guard(df.select(*SCHEMAS["users"].names), F.col("user_agent_family_id").isNotNull())
+    return guard(df.select(*SCHEMAS["users"].names), F.col("user_agent_family_id").isNotNull() | F.lit(not guarded))
 
 
-def load_categories(df: DataFrame) -> Loaded:
+def load_categories(df: DataFrame, guarded: bool = True) -> Loaded:
     """Category dimension; one table serves the search and the ad role."""
-    return guard(df.select(*SCHEMAS["categories"].names), F.col("subcategory_id").isNotNull())
+    return guard(df.select(*SCHEMAS["categories"].names), F.col("subcategory_id").isNotNull() | F.lit(not guarded))
 
 
-def load_locations(df: DataFrame) -> Loaded:
+def load_locations(df: DataFrame, guarded: bool = True) -> Loaded:
     """Location dimension; rows without a city fail the guard."""
-    return guard(df.select(*SCHEMAS["locations"].names), F.col("city_id").isNotNull())
+    return guard(df.select(*SCHEMAS["locations"].names), F.col("city_id").isNotNull() | F.lit(not guarded))
 
 
 def load_contacts(visits: DataFrame, phone_requests: DataFrame) -> Loaded:

@@ -67,7 +67,7 @@ def test_all_54_slots(spark):
         queries=spark.createDataFrame([("red", 4.0), ("bike", 1.0)], "term string, score double"),
         titles=spark.createDataFrame([("red", 6.0), ("bike", 3.0)], "term string, score double"),
     )
-    rows = cf.click_feature_table(tables, scores, click_history="total").collect()
+    rows = cf.click_feature_table(tables, scores, click_history="total", guarded=True).collect()
     assert len(rows) == 4
     got = {(r.search_id, r.ad_id): [r.label, *r.features] for r in rows}
     assert set(got) == set(EXPECTED)
@@ -91,3 +91,35 @@ def test_model_examples_keep_held_out_labels_out(spark, sf001):
     totals = c.ad_click_totals(spark, sf001)
     joined = examples.join(totals, "ad_id").filter(F.col("features")[21] > F.col("clicks"))
     assert joined.count() == 0
+
+
+def test_slots_equal_their_side_tables(spark, sf001):
+    """Stored tables need no guard: a slot is zero only where its table has no match."""
+    from pyspark.sql import functions as F
+
+    from adsift.plans import clicks as c
+
+    table = c.click_feature_table(spark, sf001).select("search_id", "ad_id", "features").distinct().cache()
+    sides = {
+        39: (c.param_overlap, "search_id, ad_id"),
+        53: (c.prior_visits, "search_id, ad_id"),
+        54: (c.prior_phone_requests, "search_id, ad_id"),
+    }
+    for slot, (job, keys) in sides.items():
+        keys = keys.split(", ")
+        side = job(spark, sf001)
+        value = next(n for n in side.columns if n not in keys)
+        joined = table.join(side.distinct(), keys)
+        assert joined.count() > 0
+        assert joined.where(F.col("features")[slot - 1] != F.col(value)).count() == 0, slot
+    users = c.search_users(spark, sf001).where("user_agent_family_id IS NOT NULL").select("search_id", "user_agent_family_id")
+    joined = table.join(users, "search_id")
+    assert joined.count() > 0
+    assert joined.where(~F.array_contains("features", F.col("user_agent_family_id").cast("double"))).count() == 0
+
+
+def test_times_with_a_trailing_line_end_are_null(spark):
+    from adsift.functions.times import parse_click_time
+
+    rows = spark.createDataFrame([("2015-05-17 10:00:00\n",), ("2015-05-17 10:00:00.5\n",), ("2015-05-17 10:00:00.5",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_click_time("t")).collect()] == [True, True, False]
