@@ -141,6 +141,8 @@ def _score_with_n(cells: DataFrame, classes: DataFrame, n: Column, min_support:
     k_const = classes.agg(F.sum(F.when(eligible, F.col("size") / (n - F.col("size"))))).scalar()
     m_const = classes.agg(F.count(F.when(eligible, F.lit(1)))).scalar()
 
+    # Each term's cells are summed by class size and count: terms with the same counts then
+    # get the same score to the last bit, and tie.
     occurring = cells.join(classes, "label", "left")
     per_term = occurring.groupBy("term").agg(
         F.sum("t_part").cast("double").alias("t"),
@@ -148,7 +150,7 @@ def _score_with_n(cells: DataFrame, classes: DataFrame, n: Column, min_support:
             F.collect_list(
                 F.when(
                     F.col("a") > 0,
-                    F.struct(F.col("label"), F.col("a").cast("double").alias("a"), F.col("size")),
+                    F.struct(F.col("size"), F.col("a").cast("double").alias("a")),
                 )
             )
         ).alias("hits"),

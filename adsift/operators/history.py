@@ -4,10 +4,11 @@ The central operator, :func:`count_earlier`, answers "how many events with the
 same key happened strictly before this point in time" for many points at once.
 A direct inequality join is quadratic inside a busy key, and a single running
 window per key sends a hot key (one user or ad can hold a large share of all
-events) to one task.  Instead time is cut into fixed buckets:
+events) to one task.  Instead events and points are first summed up to one row for
+each key and distinct time, and time is cut into fixed buckets:
 
-1. inside each (key, bucket), a running window over the events and points of
-   that bucket alone gives the earlier events of the same bucket;
+1. inside each (key, bucket), a running window over the distinct times of that
+   bucket alone gives the earlier events of the same bucket;
 2. the same stage's per-(key, bucket) totals, summed over a key's earlier
    *buckets* (a key has at most span / bucket rows here, whatever its event
    count), give everything before the point's bucket.
@@ -44,68 +45,28 @@ def count_earlier(
     """
     values = values or {"earlier": F.lit(1)}
     names = list(values)
-    bucket_us = bucket_seconds * 1_000_000
-    point_cols = points.columns
-
-    live = F.col(time_col).isNotNull()
+    at = [*keys, "_t"]
+    time = F.unix_micros(F.col(time_col).cast("timestamp"))
+    placed = F.col(time_col).isNotNull()
     for k in keys:
-        live = live & F.col(k).isNotNull()
+        placed = placed & F.col(k).isNotNull()
 
-    ev = events.filter(live).select(
-        *keys,
-        F.unix_micros(F.col(time_col).cast("timestamp")).alias("_t"),
-        *[values[n].cast("long").alias(n) for n in names],
-    )
-    ev = ev.withColumn("_b", F.floor(F.col("_t") / bucket_us))
-
-    pt = points.filter(live).withColumn("_t", F.unix_micros(F.col(time_col).cast("timestamp")))
-    pt = pt.withColumn("_b", F.floor(F.col("_t") / bucket_us))
-    idle = points.filter(~live).select(*point_cols, *[F.lit(0).cast("long").alias(n) for n in names])
-
-    # Points and events of one (key, bucket) meet in the same window partition.
-    tagged_points = pt.select(
-        F.struct(*point_cols).alias("_point"),
-        *keys,
-        "_b",
-        "_t",
-        *[F.lit(0).cast("long").alias(n) for n in names],
-    )
-    tagged_events = ev.select(
-        F.lit(None).cast(tagged_points.schema["_point"].dataType).alias("_point"),
-        *keys,
-        "_b",
-        "_t",
-        *names,
-    )
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    staged = tagged_points.unionByName(tagged_events).select(
-        "_point",
-        *keys,
-        "_b",
-        *names,
-        *[F.coalesce(F.sum(n).over(in_bucket), F.lit(0)).alias(f"_in_{n}") for n in names],
-    )
+    # Points and events shrink to one row per key and time before any ordering.
+    asked = points.filter(placed).select(*keys, time.alias("_t"), F.lit(True).alias("_asked"), *[F.lit(0).cast("long").alias(n) for n in names])
+    told = events.filter(placed).select(*keys, time.alias("_t"), F.lit(False).alias("_asked"), *[values[n].cast("long").alias(n) for n in names])
+    moments = asked.unionByName(told).groupBy(*at).agg(F.max("_asked").alias("_asked"), *[F.sum(n).alias(n) for n in names])
+    moments = moments.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
 
-    # Level 1: bucket totals come from the same (key, bucket)-partitioned stage,
-    # so the events are read and shuffled once; a running sum over a key's
-    # buckets then gives everything before each bucket.
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    staged = moments.select("*", *[F.coalesce(F.sum(n).over(in_bucket), F.lit(0)).alias(f"_in_{n}") for n in names])
     bucket_sums = staged.groupBy(*keys, "_b").agg(*[F.sum(n).alias(n) for n in names])
     by_bucket = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before_bucket = bucket_sums.select(
-        *keys,
-        "_b",
-        *[F.coalesce(F.sum(n).over(by_bucket), F.lit(0)).alias(f"_pre_{n}") for n in names],
-    )
+    before_bucket = bucket_sums.select(*keys, "_b", *[F.coalesce(F.sum(n).over(by_bucket), F.lit(0)).alias(f"_pre_{n}") for n in names])
+    counted = staged.filter("_asked").join(before_bucket, [*keys, "_b"]).select(*at, *[(F.col(f"_in_{n}") + F.col(f"_pre_{n}")).alias(n) for n in names])
 
-    within = staged.filter(F.col("_point").isNotNull())
-    counted = within.join(before_bucket, [*keys, "_b"], "left").select(
-        *[F.col(f"_point.{c}").alias(c) for c in point_cols],
-        *[
-            (F.col(f"_in_{n}") + F.coalesce(F.col(f"_pre_{n}"), F.lit(0))).cast("long").alias(n)
-            for n in names
-        ],
+    return points.withColumn("_t", time).join(counted, at, "left").select(
+        *points.columns, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names]
     )
-    return counted.unionByName(idle)
 
 
 def contact_events(visits: DataFrame, phone_requests: DataFrame) -> DataFrame:

@@ -10,22 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_IN_PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+from adsift.workspace import materialize
 
-# Scores are compared on their first 9 significant digits: sums of the same
-# terms in another order can differ in the last bits, and such near-equal
-# scores must tie (and fall back to the term) rather than order by noise.
-SIGNIFICANT_DIGITS = 9
+_IN_PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def score_order(score: str = "score", descending: bool = False, term: str = "term") -> list[Column]:
-    """Order columns for scores (to 9 significant digits), then terms ascending."""
+    """Order columns for scores, then terms ascending."""
     s = F.col(score)
-    magnitude = F.when(s > 0, F.floor(F.log10(s))).otherwise(F.lit(-1000))
-    mantissa = F.when(s > 0, F.round(s / F.pow(F.lit(10.0), magnitude), SIGNIFICANT_DIGITS - 1)).otherwise(s)
-    keys = [magnitude, mantissa]
-    keys = [k.desc() for k in keys] if descending else [k.asc() for k in keys]
-    return [*keys, F.col(term).asc()]
+    return [s.desc() if descending else s.asc(), F.col(term).asc()]
+
+
+def earlier_totals(sizes: DataFrame, cols: list[str]) -> DataFrame:
+    """``_part, _before_<c>``: the sums of ``cols`` over all earlier partitions.
+
+    ``sizes`` has one row for each partition, so one task can order it.
+    """
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("_part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in cols])
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
@@ -33,26 +35,18 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", num_
 
     Rows are range-partitioned on the order and sorted inside each partition;
     the partition index and in-partition position come from
-    ``monotonically_increasing_id``.  Per-partition row counts (one row per
-    partition, a size bounded by the partition count) give each partition its
-    starting offset.  ``order`` must be a total order (end with a unique key).
+    ``monotonically_increasing_id``.  The positioned rows are checkpointed, so that
+    the row counts of the partitions and the ranks rest on the same ranges.  ``order`` must
+    be a total order (end with a unique key).
     """
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    positioned = ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
-    positioned = positioned.withColumn("_part", F.shiftright("_mid", _IN_PARTITION_BITS)).withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _IN_PARTITION_BITS)
-    )
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = positioned.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long")).drop(
-        "_mid", "_part", "_pos", "_offset"
+    positioned = materialize(ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    part = F.shiftright("_mid", _IN_PARTITION_BITS)
+    positioned = positioned.withColumn("_part", part).withColumn("_pos", F.col("_mid") - F.shiftleft(part, _IN_PARTITION_BITS))
+    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("rows"))
+    numbered = positioned.join(F.broadcast(earlier_totals(sizes, ["rows"])), "_part")
+    return numbered.withColumn(rank_col, (F.col("_before_rows") + F.col("_pos") + F.lit(1)).cast("long")).drop(
+        "_mid", "_part", "_pos", "_before_rows"
     )
 
 

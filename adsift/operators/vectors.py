@@ -22,17 +22,14 @@ def bag_of_ads(histories: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ads = keyed.select("_row", "user_key", "gender", F.explode_outer("ads").alias("_ad"))
     vocab = F.broadcast(vocabulary.select(F.col("term").alias("_term"), F.col("idx").alias("_idx")))
     matched = ads.join(vocab, F.col("_ad").cast("string") == F.col("_term"), "left")
-    found = matched.groupBy("_row").agg(
-        F.first("user_key").alias("user_key"),
-        F.first("gender").alias("gender"),
-        F.array_sort(F.collect_list("_idx")).alias("_found"),
-    )
-    indices = F.array_distinct("_found")
+    row = ["_row", "user_key", "gender"]
+    counts = matched.groupBy(*row, "_idx").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    found = counts.groupBy(*row).agg(F.array_sort(F.collect_list(F.when(F.col("_idx").isNotNull(), F.struct("_idx", "n")))).alias("_found"))
     return found.select(
         "user_key",
         (F.col("gender").cast("int") - F.lit(1)).cast("double").alias("label"),
-        indices.alias("indices"),
-        F.transform(indices, lambda i: F.size(F.filter("_found", lambda x: x == i)).cast("double")).alias("values"),
+        F.col("_found._idx").alias("indices"),
+        F.col("_found.n").alias("values"),
     )
 
 

@@ -177,17 +177,19 @@ def _timed_searches(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _prior_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+def _prior_contacts(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """Earlier contacts of one kind.  The filter on it also spares the scan of the other log."""
     pairs = ck.contextual_pairs(_t(spark, base_dir, "impressions"))
-    return hist.prior_contacts(pairs, _timed_searches(spark, base_dir), _t(spark, base_dir, "users"), contact_history(spark, base_dir))
+    history = contact_history(spark, base_dir).filter(F.col("kind") == kind)
+    return hist.prior_contacts(pairs, _timed_searches(spark, base_dir), _t(spark, base_dir, "users"), history)
 
 
 def prior_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _prior_contacts(spark, base_dir).select("search_id", "ad_id", "prior_visits")
+    return _prior_contacts(spark, base_dir, "visit").select("search_id", "ad_id", "prior_visits")
 
 
 def prior_phone_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _prior_contacts(spark, base_dir).select("search_id", "ad_id", "prior_phone_requests")
+    return _prior_contacts(spark, base_dir, "phone").select("search_id", "ad_id", "prior_phone_requests")
 
 
 def prior_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:

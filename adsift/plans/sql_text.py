@@ -29,11 +29,8 @@ def click_time(col: str) -> str:
 
 
 def score_order(col: str = "score", descending: bool = False) -> str:
-    """ORDER BY keys: the score to 9 significant digits, then the term."""
-    d = " DESC" if descending else ""
-    magnitude = f"CASE WHEN {col} > 0 THEN floor(log10({col})) ELSE -1000 END"
-    mantissa = f"CASE WHEN {col} > 0 THEN round({col} / 10 ** floor(log10({col})), 8) ELSE {col} END"
-    return f"{magnitude}{d}, {mantissa}{d}, term"
+    """ORDER BY keys: the score, then the term."""
+    return f"{col}{' DESC' if descending else ''}, term"
 
 
 def dice(a: str, b: str) -> str:
@@ -66,7 +63,7 @@ grid AS (
   LEFT JOIN cell ON cell.term = terms.term AND cell.label = cls.label
   WHERE tt.t > {min_support})
 SELECT term, sum(CASE WHEN c * (n - c) * t * (n - t) = 0 THEN 0.0
-                      ELSE n * (a * n - c * t) ** 2 / (c * (n - c) * t * (n - t)) END) AS score
+                      ELSE n * (a * n - c * t) ** 2 / (c * (n - c) * t * (n - t)) END ORDER BY c, a) AS score
 FROM grid CROSS JOIN tot GROUP BY term
 """
 
@@ -87,7 +84,7 @@ grid AS (
   FROM tt CROSS JOIN cls LEFT JOIN cell ON cell.term = tt.term AND cell.label = cls.label
   WHERE tt.t > {min_support})
 SELECT term, sum(CASE WHEN c * (n - c) * t * (n - t) = 0 THEN 0.0
-                      ELSE n * (a * n - c * t) ** 2 / (c * (n - c) * t * (n - t)) END) AS score
+                      ELSE n * (a * n - c * t) ** 2 / (c * (n - c) * t * (n - t)) END ORDER BY c, a) AS score
 FROM grid CROSS JOIN tot GROUP BY term
 """
 

@@ -1,6 +1,10 @@
-"""Jobs that ingest ``train_sample`` page by page and stream the pages through
-the online regression.  Each run works in a fresh folder under the shared
-checkpoint folder."""
+"""Jobs that ingest ``train_sample`` in pages and stream the pages through the
+online regression.
+
+``run_dir`` holds a run's landed pages, cursors, stream checkpoint and outputs.
+Given the folder of an earlier run, a job goes on where that run stopped.
+Without one it starts afresh under the shared checkpoint folder.
+"""
 
 from __future__ import annotations
 
@@ -9,44 +13,42 @@ from pyspark.sql import DataFrame, SparkSession
 from adsift.sources import ingest
 from adsift.sources import tables as tb
 from adsift.streaming import online
-from adsift.workspace import fresh_dir
+from adsift.workspace import Landing, fresh_dir
 
 PAGE_SIZE = 100
 
 
-def _ingest(spark: SparkSession, base_dir: str, root: str) -> tuple[str, ingest.Cursor]:
-    landing = f"{root}/landing"
-    cursor = ingest.ingest_pages(spark, tb.read_table(spark, base_dir, "train_sample"), landing, f"{root}/state", PAGE_SIZE)
-    return landing, cursor
+def _ingested(spark: SparkSession, base_dir: str, run_dir: str) -> Landing:
+    landing = Landing(spark, f"{run_dir}/pages")
+    ingest.ingest_pages(tb.read_table(spark, base_dir, "train_sample"), landing, PAGE_SIZE)
+    return landing
 
 
-def train_sample_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "train-sample-ingest")
-    landing, cursor = _ingest(spark, base_dir, root)
-    return ingest.landed_rows(spark, landing)
+def train_sample_ingest(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Contextual training rows with the page of 100 in which each landed."""
+    return ingest.landed_rows(_ingested(spark, base_dir, run_dir or fresh_dir(spark, "train-sample-ingest")))
 
 
-def _streamed(spark: SparkSession, base_dir: str, regress: bool) -> online.StreamPaths:
-    root = fresh_dir(spark, "online-regression")
-    landing, _cursor = _ingest(spark, base_dir, root)
-    paths = online.StreamPaths.under(root)
-    online.run_stream(spark, landing, paths, regress=regress)
-    return paths
+def example_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Landed rows as labeled four-feature examples; incomplete rows are set aside."""
+    run_dir = run_dir or fresh_dir(spark, "example-stream")
+    results = online.stream_examples(_ingested(spark, base_dir, run_dir), f"{run_dir}/examples")
+    return results.read("examples", online.EXAMPLE_SCHEMA)
 
 
-def example_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = _streamed(spark, base_dir, regress=False)
-    return spark.read.parquet(paths.examples).select("batch", "label", "features")
+def _regression(spark: SparkSession, base_dir: str, run_dir: str | None) -> Landing:
+    run_dir = run_dir or fresh_dir(spark, "online-regression")
+    return online.stream_regression(_ingested(spark, base_dir, run_dir), f"{run_dir}/regression")
 
 
-def online_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = _streamed(spark, base_dir, regress=True)
-    return spark.read.parquet(paths.weights).select("batch", "weights", "rows")
+def online_regression(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Least-squares weights after each page, and the scale of the features they apply to."""
+    return _regression(spark, base_dir, run_dir).read("weights", online.WEIGHT_SCHEMA)
 
 
-def online_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    paths = _streamed(spark, base_dir, regress=True)
-    return spark.read.parquet(paths.predictions).select("batch", "label", "prediction")
+def online_predictions(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Label and prediction of each example, by the weights just updated on its page."""
+    return _regression(spark, base_dir, run_dir).read("predictions", online.PREDICTION_SCHEMA)
 
 
 # ----------------------------------------------------------- reference SQL

@@ -1,15 +1,11 @@
 """Paged, restartable ingestion of contextual training rows.
 
-A page is the ``page_size`` rows with object type 3 and an id above the
-cursor, in ascending id.  Each page is landed as its own folder
-``page=<n>`` and only then is the cursor recorded, as an append-only entry
-``state/page=<n>``.  Both are written once: a folder with a committed write
-is never written again and nothing is deleted.  A stop at any point is
-therefore harmless: a restart reads the last recorded page and cursor and
-lands at most the page that was in flight, whose folder either already holds
-that page's rows (kept) or holds no committed file, so no row is lost or
-landed twice.  Ingestion ends at the first empty page, which is
-not landed.
+A page is the next ``page_size`` rows with object type 3 in ascending id, above
+the cursor.  One distributed pass numbers all waiting rows, so many pages land
+together: the number of Spark jobs doesn't depend on the number of pages.  The
+rows and the cursor after each page land in one step (:class:`Landing`).  A stop at any
+point is harmless: a restart goes on from the last cursor that landed, and no
+row is lost or landed twice.
 
 The source is any DataFrame over the table — ``spark.read.jdbc(...)`` for a
 database (the id predicate is pushed into the database query) or a Parquet
@@ -23,10 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.workspace import write_once
+from adsift.operators.ranking import global_rank
+from adsift.workspace import Landing
 
 CONTEXTUAL = 3
 LANDED_COLUMNS = ["id", "isClick", "searchID", "adID", "position", "histctr"]
+LANDED_SCHEMA = "id bigint, isClick int, searchID bigint, adID bigint, position int, histctr double, page int"
+CURSOR_SCHEMA = "page int, last_id bigint, rows bigint"
 
 
 @dataclass(frozen=True)
@@ -35,16 +34,10 @@ class Cursor:
     last_id: int
 
 
-def read_cursor(spark: SparkSession, state_dir: str) -> Cursor:
-    """The last recorded page and id; page 0 and id 0 before the first page."""
-    try:
-        state = spark.read.parquet(state_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return Cursor(0, 0)
-        raise
-    row = state.orderBy(F.col("page").desc()).select("page", "last_id").first()
-    return Cursor(int(row["page"]), int(row["last_id"])) if row else Cursor(0, 0)
+def read_cursor(landing: Landing) -> Cursor:
+    """The last landed page and id; page 0 and id 0 before the first page."""
+    row = landing.read("cursors", CURSOR_SCHEMA).orderBy(F.col("page").desc()).first()
+    return Cursor(row["page"], row["last_id"]) if row else Cursor(0, 0)
 
 
 def jdbc_source(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
@@ -52,38 +45,29 @@ def jdbc_source(spark: SparkSession, url: str, table: str, properties: dict[str,
     return spark.read.jdbc(url, table, properties=properties or {})
 
 
-def ingest_pages(
-    spark: SparkSession,
-    source: DataFrame,
-    landing_dir: str,
-    state_dir: str,
-    page_size: int = 100,
-    max_pages: int | None = None,
-) -> Cursor:
-    """Land pages after the stored cursor until an empty page (or ``max_pages``)."""
-    cursor = read_cursor(spark, state_dir)
-    contextual = source.filter(F.col("objectType") == CONTEXTUAL).select(*LANDED_COLUMNS)
-    landed = 0
-    while max_pages is None or landed < max_pages:
-        page_no = cursor.page + 1
-        # The page (at most page_size rows) is cached so sizing and landing it
-        # read the source once.
-        page = contextual.filter(F.col("id") > F.lit(cursor.last_id)).orderBy("id").limit(page_size).persist()
-        size = page.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
-        if size["n"] == 0:
-            page.unpersist()
-            break
-        write_once(page.coalesce(1), f"{landing_dir.rstrip('/')}/page={page_no}")
-        page.unpersist()
-        cursor = Cursor(page_no, int(size["m"]))
-        state = spark.createDataFrame(
-            [(cursor.page, cursor.last_id, int(size["n"]))], "page int, last_id bigint, rows bigint"
-        )
-        write_once(state.coalesce(1), f"{state_dir.rstrip('/')}/page={page_no}")
-        landed += 1
-    return cursor
-
-
-def landed_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_pages(source: DataFrame, landing: Landing, page_size: int = 100, max_pages: int | None = None) -> Cursor:
+    """Land all pages after the stored cursor (or the next ``max_pages``); return the new cursor.
+
+    Without new rows nothing lands and the cursor stays.
+    """
+    cursor = read_cursor(landing)
+    waiting = source.filter((F.col("objectType") == CONTEXTUAL) & (F.col("id") > cursor.last_id)).select(*LANDED_COLUMNS)
+    if max_pages is not None:
+        waiting = waiting.orderBy("id").limit(max_pages * page_size)
+    page = F.lit(cursor.page) + F.ceil(F.col("place") / page_size)
+    pages = global_rank(waiting, [F.col("id").asc()], "place").select(*LANDED_COLUMNS, page.cast("int").alias("page"))
+
+    folder = landing.new_folder()
+    pages.write.parquet(f"{folder}/rows")
+    landed = landing.spark.read.schema(LANDED_SCHEMA).parquet(f"{folder}/rows")
+    landed.groupBy("page").agg(F.max("id").alias("last_id"), F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/cursors")
+    last = landing.spark.read.schema(CURSOR_SCHEMA).parquet(f"{folder}/cursors").orderBy(F.col("page").desc()).first()
+    if last is None:
+        return cursor
+    landing.record(last["page"], folder)
+    return Cursor(last["page"], last["last_id"])
+
+
+def landed_rows(landing: Landing) -> DataFrame:
     """Every landed row with its ``page``."""
-    return spark.read.parquet(landing_dir).select(*LANDED_COLUMNS, F.col("page").cast("int").alias("page"))
+    return landing.read("rows", LANDED_SCHEMA)

@@ -119,6 +119,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def version_of(spark: SparkSession, base_dir: str, names: list[str]) -> int:
+    """A number that changes when a file of these tables does.  Only the files' names, sizes and times are read."""
+    paths = [f"{base_dir.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
 def read_tsv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read tab-separated text in a table's column order, one header line per file.
 

@@ -1,69 +1,65 @@
-"""Micro-batch examples and online least-squares regression.
+"""Examples and online least-squares regression over a stream of landed pages.
 
-Landed pages are read as a file stream, one page (one file) per micro-batch.
-Each batch:
+The stream follows the log of landed steps, one step per micro-batch.  A step holds
+one or more pages, and each page is one update of the model:
 
-* quarantines rows with a NULL label or feature and turns the others into
-  ``(batch, label, features)`` examples;
-* updates the regression weights, starting from the weights stored for the
-  previous page (zeros before the first), with up to 50 gradient steps
+* rows with a NULL label or feature are set aside; the others become
+  ``(batch, label, features)`` examples, where ``batch`` is the page;
+* the regression weights start from those after the previous page (zeros before
+  the first) and take up to 50 gradient steps
   ``w <- w - (step / sqrt(i)) * mean((w.x - y) x)``, stopping early once the
   update is small relative to the weights;
-* predicts its own rows with the weights just learned.
+* the page's own rows are predicted with the weights just learned.
 
-The gradient is ``(X'X w - X'y) / n``, so one distributed aggregate per batch
-(the 4 x 4 ``X'X``, ``X'y`` and ``n``) serves all 50 steps; only those
-model-sized sums reach the driver.  Every output is written once under its
-page number (a replayed page finds its committed output and keeps it), and the
-stream keeps a checkpoint, so a restart or a replayed batch changes nothing.
+The gradient is ``(X'X w - X'y) / n``.  So each page is first summed up in a
+distributed aggregate (4 x 4 ``X'X``, ``X'y`` and ``n``).  Only these sums, one row per
+page, pass in page order through the task that updates the weights.
+
+Features are divided by their root mean square on the first page; these factors are
+stored with the weights.  Where later pages hold far larger values, the
+step shrinks, so the weights stay finite for ids of any size.
+
+A micro-batch's results land in one step, and the stream keeps a checkpoint, so a restart
+or a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from adsift.workspace import write_once
+from adsift.sources.ingest import LANDED_SCHEMA
+from adsift.workspace import Landing
 
 FEATURES = ["searchID", "adID", "position", "histctr"]
-# Fixed per-feature factors bring ids of order 1e7 and click rates of order
-# 1e-2 to comparable magnitudes; without them a step of 0.1 diverges.
-DEFAULT_SCALE = [1e-8, 1e-7, 0.1, 10.0]
-
-LANDED_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("isClick", T.IntegerType()),
-        T.StructField("searchID", T.LongType()),
-        T.StructField("adID", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("histctr", T.DoubleType()),
-        T.StructField("page", T.IntegerType()),
-    ]
-)
-
-
-@dataclass
+EXAMPLE_SCHEMA = "batch int, label double, features array<double>"
+WEIGHT_SCHEMA = "batch int, weights array<double>, scale array<double>, rows bigint"
+PREDICTION_SCHEMA = "batch int, label double, prediction double"
+
+
+@dataclass(frozen=True)
 class RegressionSettings:
     step: float = 0.1
     iterations: int = 50
     tolerance: float = 0.001
-    scale: list[float] = field(default_factory=lambda: list(DEFAULT_SCALE))
 
 
 def sgd_steps(xtx: np.ndarray, xty: np.ndarray, n: float, w: np.ndarray, s: RegressionSettings) -> np.ndarray:
-    """Full-batch gradient steps on one batch's sufficient statistics."""
-    w = w.astype(float).copy()
+    """Full-batch gradient steps on one page's sums.
+
+    The mean squared length of the examples bounds the curvature; a step above
+    its inverse could diverge and is cut to it.
+    """
+    w = w.astype(float)
+    step = s.step / max(1.0, s.step * float(np.trace(xtx)) / n)
     for i in range(1, s.iterations + 1):
-        grad = (xtx @ w - xty) / n
-        new = w - (s.step / math.sqrt(i)) * grad
-        if not np.all(np.isfinite(new)):
-            raise FloatingPointError("online regression weights diverged; rescale the features")
+        new = w - (step / math.sqrt(i)) * (xtx @ w - xty) / n
         delta = np.linalg.norm(new - w)
         w = new
         if i > 1 and delta < s.tolerance * max(np.linalg.norm(w), 1.0):
@@ -71,143 +67,100 @@ def sgd_steps(xtx: np.ndarray, xty: np.ndarray, n: float, w: np.ndarray, s: Regr
     return w
 
 
-def examples_of(rows: DataFrame, scale: list[float] | None = None) -> DataFrame:
-    """``batch, label, features`` for rows with no NULL label or feature."""
+def _complete() -> Column:
     complete = F.col("isClick").isNotNull()
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
-    factors = scale or [1.0] * len(FEATURES)
-    feats = F.array(*[(F.col(c).cast("double") * F.lit(f)) for c, f in zip(FEATURES, factors)])
-    return rows.filter(complete).select(
-        F.col("page").cast("int").alias("batch"), F.col("isClick").cast("double").alias("label"), feats.alias("features")
+    return complete
+
+
+def examples_of(rows: DataFrame) -> DataFrame:
+    """``batch, label, features`` of the rows with no NULL label or feature."""
+    return rows.filter(_complete()).select(
+        F.col("page").alias("batch"), F.col("isClick").cast("double").alias("label"), F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features")
     )
 
 
 def quarantined(rows: DataFrame) -> DataFrame:
-    bad = F.col("isClick").isNull()
-    for c in FEATURES:
-        bad = bad | F.col(c).isNull()
-    return rows.filter(bad)
+    return rows.filter(~_complete())
 
 
-@dataclass(frozen=True)
-class StreamPaths:
-    checkpoint: str
-    examples: str
-    quarantine: str
-    weights: str
-    predictions: str
+def _first_page_scale(examples: DataFrame) -> list[float] | None:
+    """Root mean square of each feature on the first page; 1 for a feature that is always 0."""
+    first = examples.filter(F.col("batch") == examples.agg(F.min("batch")).scalar())
+    means = first.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.pow(F.col("features")[i], 2)).alias(c) for i, c in enumerate(FEATURES)]).first()
+    return [math.sqrt(means[c]) or 1.0 for c in FEATURES] if means["n"] else None
 
-    @classmethod
-    def under(cls, root: str) -> "StreamPaths":
-        r = root.rstrip("/")
-        return cls(f"{r}/checkpoint", f"{r}/examples", f"{r}/quarantine", f"{r}/weights", f"{r}/predictions")
 
+def _page_sums(scaled: DataFrame) -> DataFrame:
+    x, width = F.col("features"), range(len(FEATURES))
+    return scaled.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.sum(x[i] * x[j]) for i in width for j in width]).alias("xtx"),
+        F.array(*[F.sum(x[i] * F.col("label")) for i in width]).alias("xty"),
+    )
 
-def _stored_weights(spark: SparkSession, paths: StreamPaths, page: int, width: int) -> np.ndarray:
-    """Weights after the latest page before ``page``; zeros when there is none.
 
-    Reading the latest *earlier* page (never the page itself) makes a replayed
-    batch recompute exactly what it computed the first time.
-    """
-    try:
-        stored = spark.read.parquet(paths.weights)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return np.zeros(width)
-        raise
-    row = stored.filter(F.col("page") < page).orderBy(F.col("page").desc()).select("weights").first()
-    return np.array(row["weights"], dtype=float) if row else np.zeros(width)
-
-
-class OnlineRegression:
-    """Per-batch handler of the stream.
-
-    The weights written for the last page are also kept in memory for the
-    next batch of the same run; after a restart (empty memory) they are read
-    back from storage, so both paths start from the same weights.
-    """
-
-    def __init__(self, paths: StreamPaths, settings: RegressionSettings, regress: bool = True):
-        self.paths = paths
-        self.settings = settings
-        self.regress = regress
-        self.last: tuple[int, np.ndarray] | None = None
-
-    def previous_weights(self, spark: SparkSession, page: int, width: int) -> np.ndarray:
-        if self.last is not None and self.last[0] == page - 1:
-            return self.last[1]
-        return _stored_weights(spark, self.paths, page, width)
-
-    def __call__(self, batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            pages = [r["page"] for r in batch.select("page").distinct().orderBy("page").collect()]
-            for page in pages:
-                self.process_page(batch.filter(F.col("page") == page), page)
-        finally:
-            batch.unpersist()
-
-    def process_page(self, rows: DataFrame, page: int) -> None:
-        spark = rows.sparkSession
-        paths, settings = self.paths, self.settings
-        write_once(quarantined(rows), f"{paths.quarantine}/page={page}")
-        examples = examples_of(rows, settings.scale if self.regress else None)
-        if not self.regress:
-            write_once(examples, f"{paths.examples}/page={page}")
-            return
-        width = len(FEATURES)
-        x = F.col("features")
-        sums = examples.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.array(*[F.sum(x[i] * x[j]) for i in range(width) for j in range(width)]).alias("xtx"),
-            F.array(*[F.sum(x[i] * F.col("label")) for i in range(width)]).alias("xty"),
-        ).first()
-        if not sums["n"]:
-            return  # an empty batch leaves the weights unchanged
-        w = self.previous_weights(spark, page, width)
-        xtx = np.array(sums["xtx"], dtype=float).reshape(width, width)
-        xty = np.array(sums["xty"], dtype=float)
-        w = sgd_steps(xtx, xty, float(sums["n"]), w, settings)
-        target = f"{paths.weights}/page={page}"
-        stored = spark.createDataFrame(
-            [(int(page), [float(v) for v in w], int(sums["n"]))], "batch int, weights array<double>, rows bigint"
-        )
-        if not write_once(stored.coalesce(1), target):
-            # A replayed page keeps the weights written the first time.
-            w = np.array(spark.read.parquet(target).first()["weights"], dtype=float)
-        self.last = (page, w)
-        weights = F.array(*[F.lit(float(v)) for v in w])
-        predicted = examples.select(
-            "batch",
-            "label",
-            F.aggregate(F.zip_with("features", weights, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v).alias(
-                "prediction"
-            ),
-        )
-        write_once(predicted, f"{paths.predictions}/page={page}")
-
-
-def run_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    paths: StreamPaths,
-    settings: RegressionSettings | None = None,
-    regress: bool = True,
-) -> None:
-    """Drain the landed pages through the stream, one page per micro-batch."""
-    settings = settings or RegressionSettings()
-    stream = (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(landing_dir)
-    )
-    query = (
-        stream.writeStream.foreachBatch(OnlineRegression(paths, settings, regress))
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _weights_by_page(sums: DataFrame, start: list[float], scale: list[float], settings: RegressionSettings) -> DataFrame:
+    """Carry the weights from page to page; rows arrive in page order and leave at once."""
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        w = np.array(start)
+        for batch in batches:
+            after = []
+            for xtx, xty, n in zip(batch["xtx"], batch["xty"], batch["n"]):
+                w = sgd_steps(np.reshape(xtx, (len(w), len(w))), np.asarray(xty), float(n), w, settings)
+                after.append(w.tolist())
+            yield pd.DataFrame({"batch": batch["batch"], "weights": after, "scale": [scale] * len(after), "rows": batch["n"]})
+
+    return sums.repartition(1).sortWithinPartitions("batch").mapInPandas(walk, WEIGHT_SCHEMA)
+
+
+def _write_regression(examples: DataFrame, folder: str, results: Landing, settings: RegressionSettings) -> None:
+    spark = examples.sparkSession
+    before = results.read("weights", WEIGHT_SCHEMA).orderBy(F.col("batch").desc()).first()
+    scale = before["scale"] if before else _first_page_scale(examples)
+    if scale is None:  # no complete row so far: there are no weights yet
+        spark.createDataFrame([], WEIGHT_SCHEMA).write.parquet(f"{folder}/weights")
+        spark.createDataFrame([], PREDICTION_SCHEMA).write.parquet(f"{folder}/predictions")
+        return
+    scaled = examples.withColumn("features", F.array(*[F.col("features")[i] / F.lit(s) for i, s in enumerate(scale)]))
+    start = before["weights"] if before else [0.0] * len(FEATURES)
+    _weights_by_page(_page_sums(scaled), start, scale, settings).write.parquet(f"{folder}/weights")
+    weights = spark.read.schema(WEIGHT_SCHEMA).parquet(f"{folder}/weights").select("batch", "weights")
+    products = F.zip_with("features", "weights", lambda a, b: a * b)
+    prediction = F.aggregate(products, F.lit(0.0), lambda total, v: total + v)
+    scaled.join(weights, "batch").select("batch", "label", prediction.alias("prediction")).write.parquet(f"{folder}/predictions")
+
+
+def _drain(pages: Landing, out_dir: str, write: Callable[[DataFrame, str, Landing], None]) -> Landing:
+    """Run each newly landed step of ``pages`` through ``write`` and land what it writes."""
+    results = Landing(pages.spark, f"{out_dir}/results")
+    if not pages.folders():
+        return results
+
+    def handle(entries: DataFrame, _epoch: int) -> None:
+        done = results.folders()
+        for step, source in entries.orderBy("step").collect():  # one row per landed step
+            if step in done:
+                continue
+            rows = pages.spark.read.schema(LANDED_SCHEMA).parquet(f"{pages.root}/{source}/rows")
+            folder = results.new_folder()
+            quarantined(rows).write.parquet(f"{folder}/quarantine")
+            write(examples_of(rows), folder, results)
+            results.record(step, folder)
+
+    log = pages.spark.readStream.schema(Landing.LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(pages.log)
+    query = log.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    return results
+
+
+def stream_examples(pages: Landing, out_dir: str) -> Landing:
+    """Land ``examples`` and ``quarantine`` of all pages not streamed before."""
+    return _drain(pages, out_dir, lambda examples, folder, _results: examples.write.parquet(f"{folder}/examples"))
+
+
+def stream_regression(pages: Landing, out_dir: str, settings: RegressionSettings = RegressionSettings()) -> Landing:
+    """Land ``weights``, ``predictions`` and ``quarantine`` of all pages not streamed before."""
+    return _drain(pages, out_dir, lambda examples, folder, results: _write_regression(examples, folder, results, settings))

@@ -11,6 +11,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,21 +55,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds a committed Spark write (its ``_SUCCESS`` marker)."""
-    return _exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+class Landing:
+    """Tables that grow by whole steps, each of which lands exactly once.
 
-
-def write_once(df: DataFrame, folder: str) -> bool:
-    """Write ``df`` as Parquet into ``folder`` unless a committed write is there.
-
-    Nothing is ever deleted: a folder left by an interrupted attempt holds no
-    committed files (Spark moves them in only at commit), so appending to it
-    is safe, and a committed folder is left untouched.  Returns whether this
-    call wrote.  Used for outputs keyed by page, which a restart may produce
-    again with the same content.
+    A step writes any number of tables into a new folder of its own.  One row in
+    the log then names that folder, and readers open only the folders that the
+    log names.  A stop before that row leaves files that nobody reads, so a
+    restart simply writes the step again.  The log has one small file per step.
+    One writer may use a landing at a time.
     """
-    if is_complete(df.sparkSession, folder):
-        return False
-    df.write.mode("append").parquet(folder)
-    return True
+
+    LOG_SCHEMA = "step bigint, folder string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = f"{self.root}/log"
+
+    def folders(self) -> dict[int, str]:
+        """The folder of each step that has landed."""
+        if not _exists(self.spark, self.log):
+            return {}
+        entries = self.spark.read.schema(self.LOG_SCHEMA).parquet(self.log).orderBy("step").collect()
+        return {e["step"]: f"{self.root}/{e['folder']}" for e in entries}
+
+    def new_folder(self) -> str:
+        return f"{self.root}/{uuid.uuid4().hex}"
+
+    def record(self, step: int, folder: str) -> None:
+        """Make the tables written under ``folder`` part of the landing."""
+        entry = self.spark.range(0, 1, 1, 1).select(
+            F.lit(step).cast("bigint").alias("step"), F.lit(folder.rsplit("/", 1)[1]).alias("folder")
+        )
+        entry.write.mode("append").parquet(self.log)
+
+    def read(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """Table ``name`` over all landed steps; empty before the first."""
+        folders = [f"{folder}/{name}" for folder in self.folders().values()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)

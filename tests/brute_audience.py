@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -73,8 +72,7 @@ def chi_square(docs: list[tuple[str, list[str]]], min_support: int) -> dict[str,
         if t <= min_support:
             continue
         total = 0.0
-        for label, c in sizes.items():
-            a = cells.get((term, label), 0)
+        for c, a in sorted((c, cells.get((term, label), 0)) for label, c in sizes.items()):
             denom = c * (n - c) * t * (n - t)
             total += 0.0 if denom == 0 else n * (a * n - c * t) ** 2 / denom
         scores[term] = total
@@ -82,11 +80,5 @@ def chi_square(docs: list[tuple[str, list[str]]], min_support: int) -> dict[str,
 
 
 def vocabulary(scores: dict[str, float], size: int) -> dict[str, int]:
-    def order(item):
-        term, s = item
-        mag = math.floor(math.log10(s)) if s > 0 else -1000
-        man = round(s / 10**mag, 8) if s > 0 else s
-        return (-mag, -man, term.encode("utf-8"))
-
-    ranked = sorted(scores.items(), key=order)[:size]
+    ranked = sorted(scores.items(), key=lambda item: (-item[1], item[0].encode("utf-8")))[:size]
     return {term: i + 1 for i, (term, _) in enumerate(ranked)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adsift.sources import ingest
 from adsift.streaming import online
+from adsift.workspace import Landing
 
 
 def _source(spark, n=250):
@@ -17,25 +18,42 @@ def _source(spark, n=250):
 
 
 def test_pages_of_100_until_empty(spark, scratch):
-    cursor = ingest.ingest_pages(spark, _source(spark), f"{scratch}/landing", f"{scratch}/state", 100)
-    assert cursor == ingest.Cursor(3, 250)
-    sizes = {r.page: r["count"] for r in ingest.landed_rows(spark, f"{scratch}/landing").groupBy("page").count().collect()}
+    landing = Landing(spark, scratch)
+    assert ingest.ingest_pages(_source(spark), landing) == ingest.Cursor(3, 250)
+    sizes = {r.page: r["count"] for r in ingest.landed_rows(landing).groupBy("page").count().collect()}
     assert sizes == {1: 100, 2: 100, 3: 50}
+    cursors = landing.read("cursors", ingest.CURSOR_SCHEMA).orderBy("page").collect()
+    assert [(c.page, c.last_id, c.rows) for c in cursors] == [(1, 100, 100), (2, 200, 100), (3, 250, 50)]
+    assert ingest.ingest_pages(_source(spark), landing) == ingest.Cursor(3, 250)
+    assert len(landing.folders()) == 1
 
 
-def test_restart_lands_each_row_once(spark, scratch):
-    src = _source(spark)
-    first = ingest.ingest_pages(spark, src, f"{scratch}/landing", f"{scratch}/state", 100, max_pages=1)
-    assert first == ingest.Cursor(1, 100)
-    # A crash after landing page 2 but before recording it: the restart keeps that page as landed.
-    src.filter((F.col("id") > 100) & (F.col("id") <= 200)).select(*ingest.LANDED_COLUMNS).coalesce(1).write.parquet(
-        f"{scratch}/landing/page=2"
-    )
-    final = ingest.ingest_pages(spark, src, f"{scratch}/landing", f"{scratch}/state", 100)
-    assert final == ingest.Cursor(3, 250)
-    landed = ingest.landed_rows(spark, f"{scratch}/landing")
-    assert landed.count() == 250
-    assert landed.select("id").distinct().count() == 250
+def test_source_without_contextual_rows_lands_nothing(spark, scratch):
+    landing = Landing(spark, scratch)
+    assert ingest.ingest_pages(_source(spark).where("objectType = 1"), landing) == ingest.Cursor(0, 0)
+    assert ingest.landed_rows(landing).count() == 0
+    results = online.stream_regression(landing, f"{scratch}/out")
+    assert results.read("weights", online.WEIGHT_SCHEMA).count() == 0
+
+
+def test_a_stop_at_any_point_loses_and_repeats_nothing(spark, scratch, monkeypatch):
+    src, landing = _source(spark), Landing(spark, scratch)
+    assert ingest.ingest_pages(src, landing, max_pages=1) == ingest.Cursor(1, 100)
+
+    def stop(*_args):
+        raise KeyboardInterrupt
+
+    # Rows and cursors are written, but the step is not recorded.
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Landing, "record", stop)
+        ingest.ingest_pages(src, landing, max_pages=1)
+    assert ingest.landed_rows(landing).count() == 100
+    # A write that stopped half way leaves files in a folder that no step names.
+    src.limit(7).write.parquet(f"{landing.new_folder()}/rows")
+    assert ingest.ingest_pages(src, landing) == ingest.Cursor(3, 250)
+    landed = ingest.landed_rows(landing)
+    assert landed.count() == landed.select("id").distinct().count() == 250
+    assert landed.where("page <> ceil(id / 100)").count() == 0
 
 
 def test_regression_steps_golden():
@@ -53,30 +71,49 @@ def test_regression_steps_golden():
 
 def test_stream_replays_nothing_and_quarantines(spark, scratch):
     src = _source(spark, 230).withColumn("histctr", F.when(F.col("id") == 7, None).otherwise(F.col("histctr")))
-    landing = f"{scratch}/landing"
-    ingest.ingest_pages(spark, src, landing, f"{scratch}/state", 100, max_pages=2)
-    paths = online.StreamPaths.under(f"{scratch}/stream")
-    online.run_stream(spark, landing, paths)
-    first = {r.batch: list(r.weights) for r in spark.read.parquet(paths.weights).collect()}
+    landing = Landing(spark, f"{scratch}/pages")
+    ingest.ingest_pages(src, landing, max_pages=2)
+
+    def weights(results):
+        return {r.batch: list(r.weights) for r in results.read("weights", online.WEIGHT_SCHEMA).collect()}
+
+    first = weights(online.stream_regression(landing, f"{scratch}/stream"))
     assert sorted(first) == [1, 2]
     # More pages arrive; the restarted stream processes only the new one.
-    ingest.ingest_pages(spark, src, landing, f"{scratch}/state", 100)
-    online.run_stream(spark, landing, paths)
-    weights = {r.batch: list(r.weights) for r in spark.read.parquet(paths.weights).collect()}
-    assert sorted(weights) == [1, 2, 3]
-    assert weights[1] == first[1] and weights[2] == first[2]
-    assert spark.read.parquet(paths.quarantine).count() == 1
-    assert spark.read.parquet(paths.predictions).count() == 229
-    assert all(np.isfinite(v).all() for v in weights.values())
-
-
-def test_replayed_page_keeps_its_first_output(spark, scratch):
-    from adsift.workspace import write_once
-
-    first = spark.createDataFrame([(1,)], "x int")
-    assert write_once(first, f"{scratch}/out/page=1")
-    assert not write_once(spark.createDataFrame([(2,)], "x int"), f"{scratch}/out/page=1")
-    assert [r.x for r in spark.read.parquet(f"{scratch}/out/page=1").collect()] == [1]
+    ingest.ingest_pages(src, landing)
+    results = online.stream_regression(landing, f"{scratch}/stream")
+    assert len(results.folders()) == 2
+    after = weights(results)
+    assert sorted(after) == [1, 2, 3]
+    assert after[1] == first[1] and after[2] == first[2]
+    assert results.read("quarantine", ingest.LANDED_SCHEMA).count() == 1
+    assert results.read("predictions", online.PREDICTION_SCHEMA).count() == 229
+    # A stream that lost its checkpoint and results gets the same weights from all pages at once or in steps.
+    again = weights(online.stream_regression(landing, f"{scratch}/other"))
+    assert all(again[page] == pytest.approx(after[page]) for page in after)
+
+
+def test_weights_stay_bounded_for_ids_of_any_size(spark, scratch):
+    # Made-up ids jump from thousands to 1e10 after the first page.
+    jump = F.when(F.col("id") > 100, F.lit(10_000_000_000)).otherwise(F.lit(0))
+    src = _source(spark, 600).withColumn("searchID", F.col("searchID") + jump).withColumn("adID", F.col("adID") + jump)
+    landing = Landing(spark, f"{scratch}/pages")
+    ingest.ingest_pages(src, landing)
+    rows = online.stream_regression(landing, f"{scratch}/stream").read("weights", online.WEIGHT_SCHEMA).collect()
+    assert len(rows) == 6
+    assert all(abs(w) < 10 for r in rows for w in r.weights)
+
+
+def test_regression_jobs_go_on_in_their_run_folder(spark, sf001, scratch):
+    from adsift.plans import stream_jobs
+
+    weights = stream_jobs.online_regression(spark, sf001, scratch)
+    pages = weights.count()
+    assert pages > 1
+    predictions = stream_jobs.online_predictions(spark, sf001, scratch)
+    assert predictions.select("batch").distinct().count() == pages
+    assert predictions.where("prediction IS NULL OR abs(prediction) > 10").count() == 0
+    assert len(Landing(spark, f"{scratch}/regression/results").folders()) == 1
 
 
 def test_jobs_match_reference_sql(spark, sf001):
