@@ -69,6 +69,32 @@ def count_earlier(
     )
 
 
+def latest_until(
+    points: DataFrame, events: DataFrame, keys: list[str], value: Column, name: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Add, to every point row, ``name``: the latest event of its keys at or before its time ``ts``.
+
+    ``name`` is ``struct(ts, value)``.  Among events of one time, the smallest
+    ``value`` counts.  Points with a NULL key or time, or without such an event, get NULL.
+    Time is cut into buckets as in :func:`count_earlier`, so a hot key spreads over many tasks.
+    """
+    at = [*keys, "_t"]
+    time = F.unix_micros("ts")
+    told = events.filter(F.col("ts").isNotNull()).select(*keys, time.alias("_t"), F.lit(False).alias("_asked"), value.alias("_value"))
+    asked = points.filter(F.col("ts").isNotNull()).select(*keys, time.alias("_t"), F.lit(True).alias("_asked"))
+    moments = told.unionByName(asked, allowMissingColumns=True).groupBy(*at).agg(F.max("_asked").alias("_asked"), F.min("_value").alias("_value"))
+    event = F.when(F.col("_value").isNotNull(), F.struct(F.timestamp_micros("_t").alias("ts"), F.col("_value").alias("value")))
+    moments = moments.select(*at, "_asked", event.alias("_event"), F.floor(F.col("_t") / (bucket_seconds * 1_000_000)).alias("_b"))
+
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    staged = moments.withColumn("_in", F.last("_event", ignorenulls=True).over(in_bucket))
+    by_bucket = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_last = staged.groupBy(*keys, "_b").agg(F.max("_in").alias("_last"))
+    before = bucket_last.select(*keys, "_b", F.last("_last", ignorenulls=True).over(by_bucket).alias("_pre"))
+    found = staged.filter("_asked").join(before, [*keys, "_b"]).select(*at, F.coalesce("_in", "_pre").alias(name))
+    return points.withColumn("_t", time).join(found, at, "left").select(*points.columns, name)
+
+
 def contact_events(visits: DataFrame, phone_requests: DataFrame) -> DataFrame:
     """``kind, user_id, ip_id, ad_id, ts`` for every visit and phone-request row."""
     return visits.select(
@@ -169,3 +195,24 @@ def prior_ad_clicks(
     points = timed.select("search_id", "ad_id", "ts").distinct()
     counted = count_earlier(points, events, ["ad_id"], {"prior_clicks": F.col("clicks")}, bucket_seconds=bucket_seconds)
     return counted.select("search_id", "ad_id", "prior_clicks")
+
+
+def contact_attribution(history: DataFrame, searches: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Each contact with the user's latest search, up to the contact's time, that showed the ad.
+
+    ``searches`` carries ``search_id, user_id, search_ts``.  Among searches of one time the
+    smallest ``search_id`` counts; ``position`` is the ad's smallest position in it.
+    """
+    timed = searches.filter(F.col("user_id").isNotNull() & F.col("search_ts").isNotNull())
+    shown = impressions.select("search_id", "ad_id", "position").join(timed, "search_id").withColumnRenamed("search_ts", "ts")
+    # A missing position sorts behind all others of the same search.
+    search = F.struct("search_id", F.col("position").isNull().alias("unplaced"), "position")
+    return latest_until(history, shown, ["user_id", "ad_id"], search, "shown").select(
+        "kind",
+        "user_id",
+        "ad_id",
+        "ts",
+        F.col("shown.value.search_id").alias("search_id"),
+        F.col("shown.ts").alias("search_ts"),
+        F.col("shown.value.position").alias("position"),
+    )

@@ -85,13 +85,14 @@ def activity_gender_ads(profiles: DataFrame) -> DataFrame:
     )
 
 
-def profile_summary(profiles: DataFrame) -> DataFrame:
-    """``user_key, demographic_gender, <kind>_gender, <kind>_ads`` per profile row."""
+def profile_summary(profiles: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``user_key, demographic_gender, <kind>_gender, <kind>_ads`` per profile row, and the columns ``keep``."""
+    keep = keep or []
     cols = [user_key().alias("user_key"), latest_demographic(F.col("demographics")).alias("demographic_gender")]
     for k in ACTIVITY_KINDS:
         cols.append(activity_fold(F.col(k)).alias(f"_{k}"))
-    folded = profiles.select(*cols)
-    out = [F.col("user_key"), F.col("demographic_gender")]
+    folded = profiles.select(*cols, *keep)
+    out = [*keep, F.col("user_key"), F.col("demographic_gender")]
     for k in ACTIVITY_KINDS:
         out += [F.col(f"_{k}.gender").alias(f"{k}_gender"), F.col(f"_{k}.ads").alias(f"{k}_ads")]
     return folded.select(*out)
@@ -130,6 +131,12 @@ def user_histories(profiles: DataFrame) -> DataFrame:
     return rows.filter((F.col("gender") != "unknown") & (F.size("ads") > 0))
 
 
+def all_ads() -> Column:
+    """Every non-NULL ad id in a profile's activities, accepted or not, repeats kept."""
+    kinds = [F.coalesce(F.col(f"{k}.impression.adId"), F.array().cast("array<bigint>")) for k in ACTIVITY_KINDS]
+    return F.array_compact(F.concat(*kinds))
+
+
 def user_ad_counts(histories: DataFrame) -> DataFrame:
     """``user_key, ad_id, count`` over all histories of a user key (partial sums)."""
     return (

@@ -140,6 +140,33 @@ def false_positive_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return mt.false_positive_rate(materialize(audience_model_report(spark, base_dir)))
 
 
+def audience_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``user_key, gender, source, probability``: a gender for every profile.
+
+    A known gender stays (``source`` is ``known``).  For the others the audience model predicts it
+    from all ads in the profile's activities; without such ads the class priors decide.
+    """
+    profiles = scan_profiles(spark, base_dir)
+    summary = pf.profile_summary(profiles.select("*", pf.all_ads().alias("all_ads")), ["all_ads"])
+    gender = pf.resolved_gender(summary)
+    genders = materialize(summary.select("user_key", gender.alias("gender"), pf.merged_ads(summary).alias("ads"), F.when(gender == "unknown", F.col("all_ads")).alias("all_ads")))
+    known = genders.filter(F.col("gender") != "unknown")
+
+    bags, vocabulary = _bags(known.filter(F.size("ads") > 0).select("user_key", "gender", "ads"))
+    split = md.stratified_split(vc.min_active_features(bags), test_fraction=TEST_FRACTION)
+    model = materialize(_model(materialize(split), vocabulary))
+    unknown = genders.filter(F.col("gender") == "unknown").select("user_key", F.lit(None).cast("string").alias("gender"), F.col("all_ads").alias("ads"))
+    scored = md.naive_bayes_scores(vc.bag_of_ads(unknown, vocabulary), model)
+    first, second = F.col("scores")[0], F.col("scores")[1]
+    predicted = scored.select(
+        "user_key",
+        F.when(first >= second, "1").otherwise("2").alias("gender"),
+        F.lit("predicted").alias("source"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs(first - second)))).alias("probability"),
+    )
+    return known.select("user_key", "gender", F.lit("known").alias("source"), F.lit(None).cast("double").alias("probability")).unionByName(predicted)
+
+
 def run_audience_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """The whole audience job with its hand-offs written under ``out_dir``:
     history lines, ad scores in ascending score, LIBSVM train and test sets,
@@ -310,3 +337,26 @@ SELECT label, precision, recall,
 FALSE_POSITIVE_RATE_SQL = _CONFUSION + """
 SELECT label, CASE WHEN total - n_label = 0 THEN 0.0 ELSE (n_pred - tp) / (total - n_label) END AS fpr FROM c
 """
+
+AUDIENCE_COMPLETION_SQL = f"""
+WITH model AS MATERIALIZED ({NAIVE_BAYES_SQL}),
+vocabulary AS MATERIALIZED ({VOCABULARY_INDEX_SQL}),
+p AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, {sql_text.user_key()} AS user_key,
+         coalesce(CAST(coalesce({sql_text.latest_demographic()}, {sql_text.activity_fold('clicks')}.gender,
+                  {sql_text.activity_fold('actions')}.gender, {sql_text.activity_fold('tapActions')}.gender) AS VARCHAR), 'unknown') AS gender,
+         list_concat(coalesce(clicks, []), list_concat(coalesce(actions, []), coalesce(tapActions, []))) AS events
+  FROM profiles),
+ads AS (SELECT rid, e.impression.adId AS ad FROM (SELECT rid, unnest(events) AS e FROM p WHERE gender = 'unknown')),
+sums AS (SELECT a.rid, m.label, sum(ln(m.likelihood)) AS s
+         FROM ads a JOIN vocabulary v ON v.term = CAST(a.ad AS VARCHAR) JOIN model m ON m.feature = v.idx GROUP BY a.rid, m.label),
+priors AS (SELECT label, ln(max(prior)) AS lp FROM model GROUP BY label),
+s AS (SELECT p.rid, max(lp + coalesce(s, 0)) FILTER (WHERE priors.label = 0) AS s0,
+             max(lp + coalesce(s, 0)) FILTER (WHERE priors.label = 1) AS s1
+      FROM p CROSS JOIN priors LEFT JOIN sums ON sums.rid = p.rid AND sums.label = priors.label
+      WHERE p.gender = 'unknown' GROUP BY p.rid)
+SELECT user_key, CASE WHEN gender <> 'unknown' THEN gender WHEN s0 >= s1 THEN '1' ELSE '2' END AS gender,
+       CASE WHEN gender <> 'unknown' THEN 'known' ELSE 'predicted' END AS source,
+       CASE WHEN gender = 'unknown' THEN 1 / (1 + exp(-abs(s0 - s1))) END AS probability
+FROM p LEFT JOIN s ON s.rid = p.rid
+"""

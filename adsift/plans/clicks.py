@@ -177,6 +177,13 @@ def _timed_searches(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def contact_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every contact with the latest search that showed its ad to the user: feedback on ads without click labels."""
+    return hist.contact_attribution(
+        contact_history(spark, base_dir), _timed_searches(spark, base_dir), _t(spark, base_dir, "impressions")
+    )
+
+
 def _prior_contacts(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     """Earlier contacts of one kind.  The filter on it also spares the scan of the other log."""
     pairs = ck.contextual_pairs(_t(spark, base_dir, "impressions"))
@@ -408,6 +415,18 @@ SELECT DISTINCT kind, user_id, ad_id, ts FROM (
   UNION ALL SELECT 'phone' AS kind, user_id, ad_id, {_TS('phone_request_date')} AS ts FROM phone_requests)
 """
 
+CONTACT_ATTRIBUTION_SQL = f"""
+WITH c AS ({CONTACT_HISTORY_SQL}),
+shown AS (SELECT s.user_id, i.ad_id, s.ts, s.search_id, min(i.position) AS position
+          FROM impressions i JOIN (SELECT search_id, user_id, {_TS('search_date')} AS ts FROM searches) s ON s.search_id = i.search_id
+          WHERE s.ts IS NOT NULL GROUP BY ALL),
+best AS (SELECT c.*, s.search_id, s.ts AS search_ts, s.position
+         FROM c JOIN shown s ON s.user_id = c.user_id AND s.ad_id = c.ad_id AND s.ts <= c.ts
+         QUALIFY row_number() OVER (PARTITION BY c.kind, c.user_id, c.ad_id, c.ts ORDER BY s.ts DESC, s.search_id) = 1)
+SELECT c.kind, c.user_id, c.ad_id, c.ts, best.search_id, best.search_ts, best.position
+FROM c LEFT JOIN best ON best.kind = c.kind AND best.user_id = c.user_id AND best.ad_id = c.ad_id AND best.ts = c.ts
+"""
+
 USER_CONTACTS_SQL = f"""
 WITH h AS ({CONTACT_HISTORY_SQL}),
 v AS (SELECT user_id, list({{'ad_id': ad_id, 'ts': ts}} ORDER BY ad_id, ts NULLS FIRST) AS visits

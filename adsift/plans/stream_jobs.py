@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adsift.plans import sql_text
 from adsift.sources import ingest
 from adsift.sources import tables as tb
-from adsift.streaming import online
+from adsift.streaming import click_rates, online
 from adsift.workspace import Landing, fresh_dir
 
 PAGE_SIZE = 100
@@ -51,6 +52,17 @@ def online_predictions(spark: SparkSession, base_dir: str, run_dir: str | None =
     return _regression(spark, base_dir, run_dir).read("predictions", online.PREDICTION_SCHEMA)
 
 
+def click_rate_monitor(spark: SparkSession, base_dir: str, run_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+    """Examples, clicks and expected clicks per hour of search time, to see where historical rates stop holding."""
+    stream = spark.readStream.schema(tb.SCHEMAS["train_sample"]).option("maxFilesPerTrigger", files_per_batch)
+    return click_rates.follow_click_rates(
+        # Spark streams a table that is one file, not a folder, only if its path is a pattern.
+        stream.parquet(tb.table_path(base_dir, "{train_sample}")),
+        tb.read_table(spark, base_dir, "searches"),
+        run_dir or fresh_dir(spark, "click-rates"),
+    )
+
+
 # ----------------------------------------------------------- reference SQL
 
 TRAIN_SAMPLE_INGEST_SQL = """
@@ -65,3 +77,9 @@ SELECT page AS batch, CAST(isClick AS DOUBLE) AS label,
 FROM ({TRAIN_SAMPLE_INGEST_SQL})
 WHERE isClick IS NOT NULL AND searchID IS NOT NULL AND adID IS NOT NULL AND position IS NOT NULL AND histctr IS NOT NULL
 """
+
+CLICK_RATE_MONITOR_SQL = f"""
+SELECT date_trunc('hour', s.ts) AS hour, count(*) AS examples, CAST(sum(t.isClick) AS BIGINT) AS clicks, sum(t.histctr) AS expected_clicks
+FROM train_sample t LEFT JOIN (SELECT search_id, {sql_text.click_time('search_date')} AS ts FROM searches) s ON s.search_id = t.searchID
+WHERE t.objectType = 3 AND t.isClick IS NOT NULL AND t.histctr IS NOT NULL GROUP BY 1
+"""

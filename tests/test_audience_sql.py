@@ -27,6 +27,7 @@ CASES = [
     ("audience_model_report", au.audience_model_report, au.AUDIENCE_MODEL_REPORT_SQL),
     ("per_label_metrics", au.per_label_metrics, au.PER_LABEL_METRICS_SQL),
     ("false_positive_rate", au.false_positive_rate, au.FALSE_POSITIVE_RATE_SQL),
+    ("audience_completion", au.audience_completion, au.AUDIENCE_COMPLETION_SQL),
 ]
 
 

@@ -122,3 +122,44 @@ def test_jobs_match_reference_sql(spark, sf001):
 
     assert assert_matches(stream_jobs.train_sample_ingest(spark, sf001), stream_jobs.TRAIN_SAMPLE_INGEST_SQL, sf001) > 0
     assert assert_matches(stream_jobs.example_stream(spark, sf001), stream_jobs.EXAMPLE_STREAM_SQL, sf001) > 0
+
+
+def test_click_rates_match_reference_sql(spark, sf001, odd):
+    from adsift.plans import stream_jobs
+    from tests.oracle import assert_matches
+
+    assert assert_matches(stream_jobs.click_rate_monitor(spark, sf001), stream_jobs.CLICK_RATE_MONITOR_SQL, sf001) > 0
+    assert_matches(stream_jobs.click_rate_monitor(spark, odd), stream_jobs.CLICK_RATE_MONITOR_SQL, odd)
+
+
+def test_click_rates_count_each_row_once_over_stops_and_late_files(spark, scratch, monkeypatch):
+    from adsift.plans import stream_jobs
+
+    # Made-up searches: even ids at 10:xx, odd ones an hour later, and every seventh without a readable time.
+    times = [(1000 + i, "unknown" if i % 7 == 0 else f"2015-05-01 {10 + i % 2}:{i % 60:02d}:00") for i in range(1, 200)]
+    spark.createDataFrame(times, "search_id bigint, search_date string").write.parquet(f"{scratch}/searches.parquet")
+    rows = _source(spark)
+    rows.where("id <= 150").repartition(3).write.parquet(f"{scratch}/train_sample.parquet")
+
+    record = Landing.record
+    landed = []
+
+    def stop_after_first(self, step, folder):
+        if landed:
+            raise RuntimeError("stopped")
+        landed.append(step)
+        record(self, step, folder)
+
+    monkeypatch.setattr(Landing, "record", stop_after_first)
+    with pytest.raises(Exception, match="stopped"):
+        stream_jobs.click_rate_monitor(spark, scratch, f"{scratch}/run", files_per_batch=1)
+    monkeypatch.setattr(Landing, "record", record)
+    stream_jobs.click_rate_monitor(spark, scratch, f"{scratch}/run", files_per_batch=1)
+    rows.where("id > 150").write.mode("append").parquet(f"{scratch}/train_sample.parquet")
+    resumed = stream_jobs.click_rate_monitor(spark, scratch, f"{scratch}/run").collect()
+    fresh = stream_jobs.click_rate_monitor(spark, scratch, f"{scratch}/fresh").collect()
+
+    assert sum(r["examples"] for r in resumed) == 250 and len(resumed) == 3
+    assert {(r["hour"], r["examples"], r["clicks"], round(r["expected_clicks"], 9)) for r in resumed} == {
+        (r["hour"], r["examples"], r["clicks"], round(r["expected_clicks"], 9)) for r in fresh
+    }
