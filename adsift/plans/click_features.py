@@ -233,6 +233,7 @@ def click_feature_table(
     click_history: str = "total",
     guarded: bool = False,
     top_k: int = TOP_K,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """``search_id, ad_id, position, is_click, label, features`` (54 doubles).
 
@@ -241,11 +242,12 @@ def click_feature_table(
     all labeled contextual rows (the row's own label included); ``"prior"``
     counts only clicks in strictly earlier searches, which keeps a model's
     training and test labels out of its features.  ``guarded`` is as in
-    :func:`base_features`.
+    :func:`base_features`.  ``keep`` names further columns of the impressions to
+    carry along.
     """
     if scores is None:
         scores = TermScores.select(t.impressions, t.searches, t.ads)
-    imps = ck.labeled_contextual(t.impressions).select("search_id", "ad_id", "position", "hist_ctr", "is_click")
+    imps = ck.labeled_contextual(t.impressions).select("search_id", "ad_id", "position", "hist_ctr", "is_click", *keep)
 
     s = search_side(t, guarded, top_terms(scores.queries, top_k), scores.keys)
     totals = ck.ad_click_totals(t.impressions) if click_history == "total" else None
@@ -288,4 +290,5 @@ def click_feature_table(
         "is_click",
         F.col("is_click").cast("double").alias("label"),
         features.alias("features"),
+        *keep,
     )

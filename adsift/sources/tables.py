@@ -126,15 +126,10 @@ def version_of(spark: SparkSession, base_dir: str, names: list[str]) -> int:
     return files.select(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
 
 
-def read_tsv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read tab-separated text in a table's column order, one header line per file.
-
-    All fields are read as text and cast without failing: an unreadable number
-    becomes NULL instead of stopping the job.  Quotes are not special.
-    """
-    schema = SCHEMAS[name]
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (
+def _tsv_fields(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table's columns as text.  Quotes are not special; empty fields are NULL."""
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[name].fields])
+    return (
         spark.read.schema(text_schema)
         .option("sep", "\t")
         .option("header", "true")
@@ -142,13 +137,25 @@ def read_tsv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def _typed(fields: DataFrame, name: str) -> DataFrame:
     typed = []
-    for f in schema.fields:
+    for f in SCHEMAS[name].fields:
         if isinstance(f.dataType, T.StringType):
             typed.append(F.col(f.name))
         else:
             typed.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
-    return raw.select(*typed)
+    return fields.select(*typed)
+
+
+def read_tsv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read tab-separated text in a table's column order, one header line per file.
+
+    All fields are read as text and cast without failing: an unreadable number
+    becomes NULL instead of stopping the job.
+    """
+    return _typed(_tsv_fields(spark, path, name), name)
 
 
 @dataclass(frozen=True)
@@ -191,6 +198,16 @@ def min_fields_guard(df: DataFrame, min_fields: int) -> Column:
     return cond
 
 
+def load_tsv(spark: SparkSession, path: str, name: str) -> Loaded:
+    """Tab-separated text as a typed table; lines with fewer fields than the table has columns are set aside as text.
+
+    Trailing empty fields don't count, so a kept line has its last column filled.
+    """
+    fields = _tsv_fields(spark, path, name)
+    checked = guard(fields, min_fields_guard(fields, len(fields.columns)))
+    return Loaded(_typed(checked.rows, name), checked.quarantine)
+
+
 def load_impressions(df: DataFrame) -> Loaded:
     """Labeled impressions; rows without a click label are set aside."""
     return guard(df.select(*SCHEMAS["impressions"].names), F.col("is_click").isNotNull())
