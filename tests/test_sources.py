@@ -33,6 +33,16 @@ def test_tsv_header_skipped_in_every_file_and_guard(spark, scratch):
     assert sorted(r.search_id for r in tb.load_searches(raw, 0).rows.collect()) == [1, 2, 3]
 
 
+def test_short_tsv_lines_are_set_aside_and_unreadable_numbers_are_not(spark, scratch):
+    folder = os.path.join(scratch, "locations")
+    os.makedirs(folder)
+    # Made-up lines: a full one, one with a trailing empty field, one too short, and one whose last field is no number.
+    _write(os.path.join(folder, "a.tsv"), ["\t".join(tb.SCHEMAS["locations"].names), "1\t2\t3\t4", "2\t2\t3\t", "3\t2", "4\t\t3\tx"])
+    loaded = tb.load_tsv(spark, folder, "locations")
+    assert sorted(tuple(r) for r in loaded.rows.collect()) == [(1, 2, 3, 4), (4, None, 3, None)]
+    assert sorted(r["location_id"] for r in loaded.quarantine.collect()) == ["2", "3"]
+
+
 def test_click_time_rules(spark):
     texts = [
         ("2015-05-17 10:00:00.0", "2015-05-17 10:00:00"),
