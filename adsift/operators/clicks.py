@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adsift.functions import dice, param_keys, parse_click_time, query_terms, space_pieces, utc_date
 from adsift.operators import chi_square as chi
+from adsift.workspace import materialize
 
 CONTEXTUAL = 3
 
@@ -67,10 +68,14 @@ def _label_counts(impressions: DataFrame, key: str) -> DataFrame:
     return labeled(impressions).groupBy(key, "is_click").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def labeled_searches(impressions: DataFrame, searches: DataFrame) -> DataFrame:
+    """Weighted click-labeled documents with both token sets of their search."""
+    return _label_counts(impressions, "search_id").join(searches_with_text(searches), "search_id")
+
+
 def query_term_corpus(impressions: DataFrame, searches: DataFrame, token_col: str = "query_terms") -> DataFrame:
     """Weighted click-labeled documents whose tokens are a search's terms or keys."""
-    docs = _label_counts(impressions, "search_id").join(searches_with_text(searches), "search_id")
-    return chi.corpus(docs, "is_click", token_col, "weight")
+    return chi.corpus(labeled_searches(impressions, searches), "is_click", token_col, "weight")
 
 
 def title_token_corpus(impressions: DataFrame, ads: DataFrame) -> DataFrame:
@@ -95,6 +100,13 @@ def param_key_selection(impressions: DataFrame, searches: DataFrame, min_support
     return chi.chi_square_scores(query_term_corpus(impressions, searches, "param_keys"), min_support)
 
 
+def search_text_selection(impressions: DataFrame, searches: DataFrame, min_support: int = 5) -> tuple[DataFrame, DataFrame]:
+    """The scores of :func:`query_term_selection` and :func:`param_key_selection`, from one join of the two tables."""
+    docs = materialize(labeled_searches(impressions, searches).select("is_click", "weight", "query_terms", "param_keys"))
+    terms, keys = [chi.chi_square_scores(chi.corpus(docs, "is_click", c, "weight"), min_support) for c in ("query_terms", "param_keys")]
+    return terms, keys
+
+
 def title_term_selection(impressions: DataFrame, ads: DataFrame, min_support: int = 5) -> DataFrame:
     return chi.chi_square_scores(title_token_corpus(impressions, ads), min_support)
 

@@ -90,11 +90,8 @@ class TermScores:
     @classmethod
     def select(cls, impressions: DataFrame, searches: DataFrame, ads: DataFrame) -> "TermScores":
         """Score tables learned from the given (for a model: training) impressions."""
-        return cls(
-            keys=ck.param_key_selection(impressions, searches),
-            queries=ck.query_term_selection(impressions, searches),
-            titles=ck.title_term_selection(impressions, ads),
-        )
+        queries, keys = ck.search_text_selection(impressions, searches)
+        return cls(keys=keys, queries=queries, titles=ck.title_term_selection(impressions, ads))
 
 
 def _dims(rows: DataFrame, prefix: str, categories: DataFrame, locations: DataFrame) -> DataFrame:
