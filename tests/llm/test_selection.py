@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -55,6 +56,36 @@ def test_passages_are_found_with_words_replaced(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_quoted_parts_and_shifted_words_are_found(spark):
+    rng = random.Random(6)
+    item, short = _words(rng, 59), _words(rng, 9)
+    texts = [
+        _words(rng, 30) + item[10:50] + _words(rng, 30),
+        item[:29] + ["inserted"] + item[29:],
+        item[:29] + item[30:],
+        short[:4] + ["inserted"] + short[4:],
+        short[:4] + short[5:],
+        _words(rng, 30) + item[10:22] + _words(rng, 30),
+        short[:6],
+    ]
+    docs = documents(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {r["id"]: (r["item_id"], r["n_equal"]) for r in overlaps(docs, benchmark).collect()}
+    assert found == {0: (1, 40), 1: (1, 59), 2: (1, 58), 3: (2, 9), 4: (2, 8)}
+
+
+def test_no_choice_of_replaced_words_hides_a_short_item(spark):
+    rng = random.Random(7)
+    items = {n: _words(rng, n) for n in (9, 10, 15)}
+    texts = [
+        " ".join("changed" if i in places else w for i, w in enumerate(item))
+        for n, item in items.items()
+        for places in itertools.combinations(range(n), n // 5)
+    ]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert overlaps(documents(spark, list(enumerate(texts))), benchmark).count() == len(texts) == 9 + 45 + 455
+
+
 def test_capped_sources_pass_their_words_on(spark):
     sizes = [("a", 10), ("b", 1000), ("c", 1000), (None, 0)]
     sources = repeating_weights(spark.createDataFrame(sizes, "source string, size long"))
