@@ -71,6 +71,17 @@ def test_personal_data_in_odd_texts(spark):
     assert list(strict_spans("x@y.z_w@q.r")) == [("email", 0, 5, True), ("email", 5, 11, True)]
 
 
+def test_prose_with_at_is_no_address(spark):
+    """Addresses are made up for this test."""
+    prose = ["They were looking at home. The cat slept", "Lunch is at noon. It is free", "Look at example.com for more", "Contact us at example.com today"]
+    written = ["ask jo.doe at mail.example.com now", "ask jo (at) example (dot) com now", "e-mail: jo at example dot org"]
+    rows = [(i, f"{prose[i % 4]} {i}") for i in range(100)] + [(i, f"write to jo{i}@mail.example.com soon") for i in range(100, 200)]
+    rows += [(200 + i, text) for i, text in enumerate(written)]
+    found = {r["row"]["doc_id"]: [rows[r["row"]["doc_id"]][1][s["start"] : s["end"]] for s in r["spans"]] for r in find_personal_data(documents(spark, rows)).collect()}
+    assert not any(found[i] for i in range(100)) and all(len(found[i]) == 1 for i in range(100, 200))
+    assert [found[200 + i] for i in range(3)] == [["jo.doe at mail.example.com"], ["jo (at) example (dot) com"], ["jo at example dot org"]]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
