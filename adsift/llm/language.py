@@ -22,6 +22,7 @@ UNKNOWN = "und"
 GRAM = 4
 HASHES = 3
 TRAINING_TEXTS = 4_000  # per language; bounds what the filter is fitted on
+USUAL_TEXTS = 2_000  # per language; bounds what the usual share of known n-grams is taken from
 GRAMS_PER_LANGUAGE = 50_000
 CLOSE_SHARE = 0.5  # an n-gram belongs to a language where it is at least this common, against its most common language
 _LETTER = re.compile(r"[^\W\d_]")
@@ -95,14 +96,19 @@ class LanguageFilter:
         return self.languages[best], float(found[best] / found.sum()) if found.any() else 0.0, min(1.0, float(found[best] / total))
 
 
+def _labelled_sample(docs: DataFrame, texts: int) -> DataFrame:
+    """About ``texts`` rows of each language, picked by ``draw``."""
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    return labelled.join(stored(sizes, "languages"), "lang").where(F.col("draw") * F.col("texts") < texts)
+
+
 def fit(docs: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageFilter:
     """Fit the filter on ``text`` and ``lang``; ``draw`` (0 to 1) picks the texts where there are too many.
 
     Only texts with a language count.  About ``training_texts`` whole texts per language are read.
     """
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-    sample = labelled.join(stored(sizes, "languages"), "lang").where(F.col("draw") * F.col("texts") < training_texts)
+    sample = _labelled_sample(docs, training_texts)
 
     def count(batches):
         for batch in batches:
@@ -140,24 +146,43 @@ def held_out(id_column: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(id_column.cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
-def _training(docs: DataFrame) -> DataFrame:
+def _drawn(docs: DataFrame) -> DataFrame:
+    """``lang, text, draw, held_out`` of each document."""
     row = F.col("row")
     draw = F.pmod(F.xxhash64(row["doc_id"]), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    return packed(docs).where(~held_out(row["doc_id"])).select(row["lang"].alias("lang"), row["text"].alias("text"), draw.alias("draw"))
+    return packed(docs).select(row["lang"].alias("lang"), row["text"].alias("text"), draw.alias("draw"), held_out(row["doc_id"]).alias("held_out"))
+
+
+def _training(docs: DataFrame) -> DataFrame:
+    return _drawn(docs).where("NOT held_out").drop("held_out")
+
+
+def usual_known(docs: DataFrame, languages: LanguageFilter, texts: int = USUAL_TEXTS) -> dict[str, float]:
+    """For each language, the share of known n-grams that all but the lowest hundredth of its labelled texts reach.
+
+    Texts that the filter did not learn from count too, as their shares are lower.
+    """
+    found = _labelled_sample(_drawn(docs), texts).select("lang", detector(languages)("text").alias("found"))
+    right = found.where("found.lang = lang").groupBy("lang").agg(F.percentile_approx("found.known", 0.01).alias("known"))
+    return {r["lang"]: r["known"] for r in right.collect()}
 
 
-def keep_known_languages(docs: DataFrame, least_known: float = 0.1) -> DataFrame:
+def keep_known_languages(docs: DataFrame, least_of_usual: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text is in a known language, with the same columns.
 
-    Rejected are NULL texts, texts without a letter, and those of whose n-grams
-    less than ``least_known`` occur in the best language.  The languages are
+    Rejected are NULL texts, texts without a letter, and those whose share of n-grams
+    known in the best language is below ``least_of_usual`` of what is usual there (see
+    :func:`usual_known`; short texts vary more, hence the margin).  The languages are
     learned from the labelled rows of ``docs``; without any, nothing is rejected.
     """
     languages = fit(_training(docs))
     if not languages.languages:
         return docs
     found = packed(docs).withColumn("found", detector(languages)(F.col("row")["text"]))
-    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.known") >= least_known)).select("row.*")
+    least = F.lit(0.0)
+    for lang, known in usual_known(docs, languages).items():
+        least = F.when(F.col("found.lang") == lang, least_of_usual * known).otherwise(least)
+    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.known") >= least)).select("row.*")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,6 +33,21 @@ def test_only_texts_without_a_language_are_rejected(spark):
     assert keep_known_languages(docs.limit(0)).count() == 0
 
 
+def test_texts_in_languages_not_learned_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text RLIKE '[a-z]{3}'")
+    other = [
+        "Il tempo era bello e siamo andati a piedi fino al fiume con gli amici",
+        "O tempo estava bom e eles caminharam até ao rio com os amigos",
+        "Het weer was mooi en zij liepen samen naar de rivier",
+        "Pogoda była ładna i poszli nad rzekę z przyjaciółmi",
+    ]
+    short = docs.where("length(text) > 200").limit(20).selectExpr("-100 - doc_id AS doc_id", "substring(text, 1, 60) AS text")
+    added = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(other)], "doc_id long, text string").unionByName(short)
+    kept = keep_known_languages(docs.unionByName(added, allowMissingColumns=True))
+    assert kept.where("doc_id BETWEEN -99 AND -1").count() == 0
+    assert kept.where("doc_id <= -100").count() == 20 and kept.where("doc_id >= 0").count() == docs.where("doc_id >= 0").count()
+
+
 def test_passages_are_found_with_words_replaced(spark):
     rng = random.Random(5)
     item, other = _words(rng, 30), _words(rng, 30)
