@@ -34,8 +34,9 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # How the byte-level vocabulary's texts are cut before its merges apply.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BROADCAST_PAIRS = 1 << 20  # linked ids up to this number are sent to every task, more are shuffled
 _CUT = re.compile(r"(?<=\S) (?=[\s\S])")
-_BYTES_AT_ONCE = 1 << 23  # texts aligned together; a longer text goes alone
+_BYTES_AT_ONCE = 1 << 21  # texts aligned together; a longer text goes alone
 _BYTES_TOKENIZED = 1 << 16  # pieces tokenized together
 
 
@@ -260,7 +261,8 @@ def aligned_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
     aligned = aligned.select("row.doc_id", *COUNTS, "groups_sha256", "links")
     aligned = stored(aligned.withColumn("row_number", F.monotonically_increasing_id()), "aligned-tokens")
     counts = stored(link_counts(aligned), "link-counts")
-    links = aligned.select("row_number", F.inline("links")).join(counts, "pair")
+    small = counts.count() <= BROADCAST_PAIRS
+    links = aligned.select("row_number", F.inline("links")).join(F.broadcast(counts) if small else counts, "pair")
     best = F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best")
     sums = links.groupBy("row_number").agg(best, F.sum(F.col("times") * F.col("count")).alias("count_sum"))
     zero = F.lit(0).cast("long")
