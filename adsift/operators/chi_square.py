@@ -54,14 +54,14 @@ def corpus(df: DataFrame, label: Column | str, tokens: Column | str, weight: Col
     )
 
 
-def _element_counts(docs: DataFrame) -> DataFrame:
+def element_counts(docs: DataFrame) -> DataFrame:
     """``term, label, a, as_label``: token occurrences and label occurrences.
 
     Each document's label element is appended to its tokens as a NULL marker
     (tokens never contain NULL), so one explode and one partial aggregate
     count both; the marker rows are then renamed to the label.  A string that
     is both a token and a label of the same class keeps two rows, which every
-    consumer sums.
+    consumer sums.  Counts of parts of a corpus add up to those of the whole (see :func:`merge_counts`).
     """
     elements = docs.select(
         "label", "weight", F.explode(F.concat("tokens", F.array(F.lit(None).cast("string")))).alias("term")
@@ -91,7 +91,7 @@ def corpus_totals(docs: DataFrame) -> DataFrame:
 def term_support(docs: DataFrame, min_support: int = 5) -> DataFrame:
     """Occurrences ``support`` of every element string (labels and the empty token
     included), kept when strictly above ``min_support``."""
-    counts = _element_counts(docs)
+    counts = element_counts(docs)
     return (
         counts.groupBy("term")
         .agg(F.sum(F.col("a") + F.col("as_label")).alias("support"))
@@ -112,7 +112,17 @@ def chi_square_scores(docs: DataFrame, min_support: int = 5) -> DataFrame:
     included) must be strictly above ``min_support``.  ``N`` and ``C`` are taken
     over the whole corpus, before the support filter.
     """
-    counts = materialize(_element_counts(docs))
+    return scores_from_counts(element_counts(docs), min_support)
+
+
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """One table of :func:`element_counts` from those of several parts of a corpus."""
+    return counts.groupBy("term", "label").agg(F.sum("a").alias("a"), F.sum("as_label").alias("as_label"))
+
+
+def scores_from_counts(counts: DataFrame, min_support: int = 5) -> DataFrame:
+    """The scores of :func:`chi_square_scores` from a corpus's :func:`element_counts`."""
+    counts = materialize(counts)
     classes = materialize(
         counts.groupBy("label").agg(
             F.sum("as_label").alias("size"), F.sum(F.col("a") + F.col("as_label")).alias("elements")

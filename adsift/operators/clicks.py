@@ -201,19 +201,23 @@ def title_score_stats(ads: DataFrame, top: DataFrame) -> DataFrame:
     return scored_tokens_stats(ads, "ad_id", space_pieces("title"), top, "title_score", False)
 
 
+def key_score_stats(searches: DataFrame, keys_col: str, key_scores: DataFrame) -> DataFrame:
+    """``search_id, key_score_mean/min/max`` of the searches with a scored key in the array ``keys_col``."""
+    scored = searches.select("search_id", F.explode(keys_col).alias("term")).join(key_scores.select("term", "score"), "term")
+    return scored.groupBy("search_id").agg(
+        (F.sum_distinct("score") / F.count_distinct("score")).alias("key_score_mean"),
+        F.min("score").alias("key_score_min"),
+        F.max("score").alias("key_score_max"),
+    )
+
+
 def param_score_stats(searches: DataFrame, key_scores: DataFrame) -> DataFrame:
     """``search_id, key_score_mean/min/max`` over the distinct scores of its keys.
 
     ``key_scores`` is the full key score table (no cut), so it is joined rather
     than shipped as a map; Spark broadcasts it when it is small.
     """
-    keys = searches.select("search_id", F.explode(param_keys("search_params")).alias("term"))
-    scored = keys.join(key_scores.select("term", "score"), "term")
-    stats = scored.groupBy("search_id").agg(
-        (F.sum_distinct("score") / F.count_distinct("score")).alias("key_score_mean"),
-        F.min("score").alias("key_score_min"),
-        F.max("score").alias("key_score_max"),
-    )
+    stats = key_score_stats(searches.select("search_id", param_keys("search_params").alias("keys")), "keys", key_scores)
     return searches.select("search_id").join(stats, "search_id", "left").select(
         "search_id",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("key_score_mean", "key_score_min", "key_score_max")],

@@ -203,7 +203,9 @@ def contact_attribution(history: DataFrame, searches: DataFrame, impressions: Da
     ``searches`` carries ``search_id, user_id, search_ts``.  Among searches of one time the
     smallest ``search_id`` counts; ``position`` is the ad's smallest position in it.
     """
-    timed = searches.filter(F.col("user_id").isNotNull() & F.col("search_ts").isNotNull())
+    # Only searches of users with contacts, and ads with contacts, can match.
+    timed = searches.filter(F.col("search_ts").isNotNull()).join(history.select("user_id").distinct(), "user_id", "left_semi")
+    impressions = impressions.join(history.select("ad_id").distinct(), "ad_id", "left_semi")
     shown = impressions.select("search_id", "ad_id", "position").join(timed, "search_id").withColumnRenamed("search_ts", "ts")
     # A missing position sorts behind all others of the same search.
     search = F.struct("search_id", F.col("position").isNull().alias("unplaced"), "position")

@@ -15,7 +15,7 @@ from adsift.operators.ranking import vocabulary_index as number_best
 from adsift.plans import sql_text
 from adsift.sources import tables as tb
 from adsift.sources import text_io as tio
-from adsift.workspace import materialize
+from adsift.workspace import fresh_dir, materialize
 
 AD_MIN_SUPPORT = 1
 VOCABULARY_SIZE = 3000
@@ -124,20 +124,30 @@ def naive_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model(split, vocabulary)
 
 
-def audience_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out predictions; per-label quality comes from :func:`per_label_metrics`."""
+def held_out_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``user_key, label, prediction`` of the test side, by the model fitted on the training side."""
     split, vocabulary = _fitted_split(spark, base_dir)
     model = materialize(_model(split, vocabulary))
     test = split.filter(F.col("split") == "test")
     return md.naive_bayes_predict(test, model).select("user_key", "label", "prediction")
 
 
+def audience_model_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out predictions, with precision, recall and F1 per label written to ``<out_dir>/per_label_metrics``.
+
+    ``out_dir`` is a new folder, by default one under the shared checkpoint folder.
+    """
+    predicted = materialize(held_out_predictions(spark, base_dir))
+    mt.per_label_metrics(predicted).write.parquet(f"{out_dir or fresh_dir(spark, 'audience-report')}/per_label_metrics")
+    return predicted
+
+
 def per_label_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mt.per_label_metrics(materialize(audience_model_report(spark, base_dir)))
+    return mt.per_label_metrics(materialize(held_out_predictions(spark, base_dir)))
 
 
 def false_positive_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mt.false_positive_rate(materialize(audience_model_report(spark, base_dir)))
+    return mt.false_positive_rate(materialize(held_out_predictions(spark, base_dir)))
 
 
 def audience_completion(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,24 +177,6 @@ def audience_completion(spark: SparkSession, base_dir: str) -> DataFrame:
     return known.select("user_key", "gender", F.lit("known").alias("source"), F.lit(None).cast("double").alias("probability")).unionByName(predicted)
 
 
-def run_audience_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """The whole audience job with its hand-offs written under ``out_dir``:
-    history lines, ad scores in ascending score, LIBSVM train and test sets,
-    and the per-label report (returned)."""
-    histories = _histories(spark, base_dir)
-    tio.write_lines(tio.user_history_lines(histories).select("line"), f"{out_dir}/user_histories")
-    tio.write_term_scores(_ad_scores(histories), f"{out_dir}/ad_scores")
-    split, vocabulary = _fitted_split(spark, base_dir)
-    for side in ("train", "test"):
-        part = split.filter(F.col("split") == side)
-        tio.write_lines(tio.libsvm_lines(part).select("line"), f"{out_dir}/libsvm_{side}")
-    model = materialize(_model(split, vocabulary))
-    predicted = materialize(md.naive_bayes_predict(split.filter(F.col("split") == "test"), model))
-    report = mt.per_label_metrics(predicted)
-    report.write.mode("errorifexists").parquet(f"{out_dir}/per_label_metrics")
-    return report
-
-
 # ----------------------------------------------------------- reference SQL
 
 SCAN_PROFILES_SQL = "SELECT userId, clicks, actions, tapActions, demographics FROM profiles"

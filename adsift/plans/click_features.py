@@ -167,14 +167,7 @@ def search_side(t: ClickTables, guarded: bool = False, query_top: DataFrame | No
             "search_id",
         )
     if key_scores is not None:
-        keys = loaded.select("search_id", F.explode("param_keys").alias("term")).join(
-            key_scores.select("term", "score"), "term"
-        )
-        stats = keys.groupBy("search_id").agg(
-            (F.sum_distinct("score") / F.count_distinct("score")).alias("key_score_mean"),
-            F.min("score").alias("key_score_min"),
-            F.max("score").alias("key_score_max"),
-        )
+        stats = ck.key_score_stats(loaded, "param_keys", key_scores)
         s = s.join(stats, "search_id", "left")
     return s.drop("location_id", "category_id")
 
@@ -224,6 +217,35 @@ def base_features(t: ClickTables, guarded: bool = False) -> DataFrame:
     )
 
 
+def with_text_pairs(rows: DataFrame) -> DataFrame:
+    """Add slots 39 and 49, which compare a search's text with the ad's."""
+    empty = F.array().cast("array<string>")
+    return rows.withColumn(
+        "shared_keys",
+        F.size(F.array_intersect(F.coalesce("search_keys", empty), F.coalesce("ad_keys", empty))),
+    ).withColumn(
+        "query_title_dice",
+        F.coalesce(ck.query_title_dice(F.coalesce("query_terms", empty), F.col("title")), F.lit(0.0)),
+    )
+
+
+def examples(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The labeled examples of ``rows``, which have a column for every slot but 52."""
+    ad_p = F.coalesce(F.col("ad_cat_price"), F.lit(0.0))
+    search_p = F.coalesce(F.col("search_cat_price"), F.lit(0.0))
+    rows = rows.withColumn("ad_cat_higher", F.when((ad_p > search_p) & ~F.col("ad_category_id").eqNullSafe(F.col("search_category_id")), 1).otherwise(0))
+    features = F.array(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in FEATURE_NAMES])
+    return rows.select(
+        "search_id",
+        "ad_id",
+        "position",
+        "is_click",
+        F.col("is_click").cast("double").alias("label"),
+        features.alias("features"),
+        *keep,
+    )
+
+
 def click_feature_table(
     t: ClickTables,
     scores: TermScores | None = None,
@@ -253,7 +275,8 @@ def click_feature_table(
     pairs = imps.select("search_id", "ad_id").distinct()
     history = hist.contact_history(hist.contact_events(t.visits, t.phone_requests))
     users = tb.load_users(t.users, guarded).rows
-    per_pair = hist.prior_contacts(pairs, s.select("search_id", "user_id", "search_ts"), users, history)
+    timed = tb.load_searches(t.searches, tb.SEARCH_FIELDS if guarded else 0).rows.select("search_id", "user_id", "search_ts")
+    per_pair = hist.prior_contacts(pairs, timed, users, history)
     if click_history == "prior":
         searches_timed = t.searches.select("search_id", parse_click_time("search_date").alias("search_ts"))
         prior = hist.prior_ad_clicks(ck.labeled_contextual(t.impressions), searches_timed).withColumnRenamed(
@@ -268,24 +291,4 @@ def click_feature_table(
         .join(a, "ad_id", "left")
         .join(per_pair, ["search_id", "ad_id"], "left")
     )
-    empty = F.array().cast("array<string>")
-    rows = rows.withColumn(
-        "shared_keys",
-        F.size(F.array_intersect(F.coalesce("search_keys", empty), F.coalesce("ad_keys", empty))),
-    ).withColumn(
-        "query_title_dice",
-        F.coalesce(ck.query_title_dice(F.coalesce("query_terms", empty), F.col("title")), F.lit(0.0)),
-    )
-    ad_p = F.coalesce(F.col("ad_cat_price"), F.lit(0.0))
-    search_p = F.coalesce(F.col("search_cat_price"), F.lit(0.0))
-    rows = rows.withColumn("ad_cat_higher", F.when((ad_p > search_p) & ~F.col("ad_category_id").eqNullSafe(F.col("search_category_id")), 1).otherwise(0))
-    features = F.array(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in FEATURE_NAMES])
-    return rows.select(
-        "search_id",
-        "ad_id",
-        "position",
-        "is_click",
-        F.col("is_click").cast("double").alias("label"),
-        features.alias("features"),
-        *keep,
-    )
+    return examples(with_text_pairs(rows), keep)

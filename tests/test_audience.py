@@ -217,8 +217,15 @@ def test_history_lines_round_trip(spark, sf001, scratch):
     assert back == Counter((r.user_key, r.gender, tuple(r.ads)) for r in au.user_histories(spark, sf001).collect())
 
 
-def test_model_report_predicts_held_out_rows(spark, sf001):
-    report = au.audience_model_report(spark, sf001)
+def test_model_report_predicts_held_out_rows(spark, sf001, scratch):
+    report = au.audience_model_report(spark, sf001, f"{scratch}/report")
+    stored = {r["label"]: r for r in spark.read.parquet(f"{scratch}/report/per_label_metrics").collect()}
+    rows = [(r["label"], r["prediction"]) for r in report.collect()]
+    for label in (0.0, 1.0):
+        right = sum(row == (label, label) for row in rows)
+        precision, recall = right / max(1, sum(p == label for _, p in rows)), right / sum(y == label for y, _ in rows)
+        f1 = 2 * precision * recall / (precision + recall) if right else 0.0
+        assert [stored[label][c] for c in ("precision", "recall", "f1")] == pytest.approx([precision, recall, f1])
     held_out = au.stratified_split(spark, sf001).filter(F.col("split") == "test").count()
     assert report.count() == held_out
     assert {r.prediction for r in report.select("prediction").distinct().collect()} <= {0.0, 1.0}

@@ -17,7 +17,7 @@ JOBS = {
     "f1_by_threshold": click_model.f1_by_threshold,
     "roc_auc": click_model.roc_auc,
     "bag_of_ads": audience.bag_of_ads,
-    "audience_model_report": audience.audience_model_report,
+    "held_out_predictions": audience.held_out_predictions,
 }
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
