@@ -150,31 +150,53 @@ def false_positive_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return mt.false_positive_rate(materialize(held_out_predictions(spark, base_dir)))
 
 
-def audience_completion(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``user_key, gender, source, probability``: a gender for every profile.
+def _completed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``row_id, user_key, gender, source, probability`` of every profile, and ``row_id`` with the ad ids of each activity.
 
     A known gender stays (``source`` is ``known``).  For the others the audience model predicts it
     from all ads in the profile's activities; without such ads the class priors decide.
     """
-    profiles = scan_profiles(spark, base_dir)
-    summary = pf.profile_summary(profiles.select("*", pf.all_ads().alias("all_ads")), ["all_ads"])
+    shown = [F.col(f"{k}.impression.adId").alias(f"{k}_shown") for k in pf.ACTIVITY_KINDS]
+    profiles = scan_profiles(spark, base_dir).select("*", pf.all_ads().alias("all_ads"), F.monotonically_increasing_id().alias("row_id"), *shown)
+    kept = ["row_id", *[f"{k}_shown" for k in pf.ACTIVITY_KINDS]]
+    summary = pf.profile_summary(profiles, ["all_ads", *kept])
     gender = pf.resolved_gender(summary)
-    genders = materialize(summary.select("user_key", gender.alias("gender"), pf.merged_ads(summary).alias("ads"), F.when(gender == "unknown", F.col("all_ads")).alias("all_ads")))
+    genders = materialize(summary.select(*kept, "user_key", gender.alias("gender"), pf.merged_ads(summary).alias("ads"), F.when(gender == "unknown", F.col("all_ads")).alias("all_ads")))
     known = genders.filter(F.col("gender") != "unknown")
 
     bags, vocabulary = _bags(known.filter(F.size("ads") > 0).select("user_key", "gender", "ads"))
     split = md.stratified_split(vc.min_active_features(bags), test_fraction=TEST_FRACTION)
     model = materialize(_model(materialize(split), vocabulary))
-    unknown = genders.filter(F.col("gender") == "unknown").select("user_key", F.lit(None).cast("string").alias("gender"), F.col("all_ads").alias("ads"))
+    key = F.struct("row_id", "user_key").alias("user_key")
+    unknown = genders.filter(F.col("gender") == "unknown").select(key, F.lit(None).cast("string").alias("gender"), F.col("all_ads").alias("ads"))
     scored = md.naive_bayes_scores(vc.bag_of_ads(unknown, vocabulary), model)
     first, second = F.col("scores")[0], F.col("scores")[1]
     predicted = scored.select(
-        "user_key",
+        "user_key.row_id",
+        "user_key.user_key",
         F.when(first >= second, "1").otherwise("2").alias("gender"),
         F.lit("predicted").alias("source"),
         (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs(first - second)))).alias("probability"),
     )
-    return known.select("user_key", "gender", F.lit("known").alias("source"), F.lit(None).cast("double").alias("probability")).unionByName(predicted)
+    kept_known = known.select("row_id", "user_key", "gender", F.lit("known").alias("source"), F.lit(None).cast("double").alias("probability"))
+    return kept_known.unionByName(predicted), genders.select(*kept)
+
+
+def audience_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``user_key, gender, source, probability``: a known or predicted gender for every profile."""
+    return _completed(spark, base_dir)[0].drop("row_id")
+
+
+def campaign_audience_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whom each campaign ad reaches: its profiles and their activity by gender, known or predicted."""
+    completed, activity = _completed(spark, base_dir)
+    names = dict(zip(pf.ACTIVITY_KINDS, ("clicks", "actions", "tap_actions")))
+    entries = F.expr("concat(" + ", ".join(f"transform(coalesce({k}_shown, array()), ad -> struct(ad AS ad_id, '{n}' AS kind))" for k, n in names.items()) + ")")
+    seen = activity.select("row_id", F.inline(entries)).filter("ad_id IS NOT NULL")
+    per_profile = seen.groupBy("row_id", "ad_id").agg(*[F.count_if(F.col("kind") == n).alias(n) for n in names.values()])
+    return per_profile.join(completed, "row_id").groupBy("ad_id", "gender").agg(
+        F.count(F.lit(1)).alias("profiles"), F.count_if(F.col("source") == "known").alias("known_profiles"), *[F.sum(n).alias(n) for n in names.values()]
+    )
 
 
 # ----------------------------------------------------------- reference SQL
@@ -330,14 +352,15 @@ FALSE_POSITIVE_RATE_SQL = _CONFUSION + """
 SELECT label, CASE WHEN total - n_label = 0 THEN 0.0 ELSE (n_pred - tp) / (total - n_label) END AS fpr FROM c
 """
 
-AUDIENCE_COMPLETION_SQL = f"""
+_COMPLETED = f"""
 WITH model AS MATERIALIZED ({NAIVE_BAYES_SQL}),
 vocabulary AS MATERIALIZED ({VOCABULARY_INDEX_SQL}),
 p AS MATERIALIZED (
   SELECT row_number() OVER () AS rid, {sql_text.user_key()} AS user_key,
          coalesce(CAST(coalesce({sql_text.latest_demographic()}, {sql_text.activity_fold('clicks')}.gender,
                   {sql_text.activity_fold('actions')}.gender, {sql_text.activity_fold('tapActions')}.gender) AS VARCHAR), 'unknown') AS gender,
-         list_concat(coalesce(clicks, []), list_concat(coalesce(actions, []), coalesce(tapActions, []))) AS events
+         list_concat(coalesce(clicks, []), list_concat(coalesce(actions, []), coalesce(tapActions, []))) AS events,
+         {{'clicks': clicks, 'actions': actions, 'tap_actions': tapActions}} AS activities
   FROM profiles),
 ads AS (SELECT rid, e.impression.adId AS ad FROM (SELECT rid, unnest(events) AS e FROM p WHERE gender = 'unknown')),
 sums AS (SELECT a.rid, m.label, sum(ln(m.likelihood)) AS s
@@ -347,8 +370,21 @@ s AS (SELECT p.rid, max(lp + coalesce(s, 0)) FILTER (WHERE priors.label = 0) AS
              max(lp + coalesce(s, 0)) FILTER (WHERE priors.label = 1) AS s1
       FROM p CROSS JOIN priors LEFT JOIN sums ON sums.rid = p.rid AND sums.label = priors.label
       WHERE p.gender = 'unknown' GROUP BY p.rid)
-SELECT user_key, CASE WHEN gender <> 'unknown' THEN gender WHEN s0 >= s1 THEN '1' ELSE '2' END AS gender,
+SELECT p.rid, activities, user_key, CASE WHEN gender <> 'unknown' THEN gender WHEN s0 >= s1 THEN '1' ELSE '2' END AS gender,
        CASE WHEN gender <> 'unknown' THEN 'known' ELSE 'predicted' END AS source,
        CASE WHEN gender = 'unknown' THEN 1 / (1 + exp(-abs(s0 - s1))) END AS probability
 FROM p LEFT JOIN s ON s.rid = p.rid
 """
+
+AUDIENCE_COMPLETION_SQL = f"SELECT user_key, gender, source, probability FROM ({_COMPLETED})"
+
+CAMPAIGN_AUDIENCE_REPORT_SQL = f"""
+WITH c AS MATERIALIZED ({_COMPLETED}),
+seen AS (
+  SELECT rid, gender, source, unnest(activities.clicks).impression.adId AS ad_id, 1 AS clicks, 0 AS actions, 0 AS tap_actions FROM c
+  UNION ALL SELECT rid, gender, source, unnest(activities.actions).impression.adId, 0, 1, 0 FROM c
+  UNION ALL SELECT rid, gender, source, unnest(activities.tap_actions).impression.adId, 0, 0, 1 FROM c)
+SELECT ad_id, gender, count(DISTINCT rid) AS profiles, count(DISTINCT rid) FILTER (WHERE source = 'known') AS known_profiles,
+       sum(clicks)::BIGINT AS clicks, sum(actions)::BIGINT AS actions, sum(tap_actions)::BIGINT AS tap_actions
+FROM seen WHERE ad_id IS NOT NULL GROUP BY ad_id, gender
+"""
