@@ -9,6 +9,7 @@ count expected from false positives is taken off, and the highest rest decides.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,6 @@ TRAINING_TEXTS = 4_000  # per language; bounds what the filter is fitted on
 USUAL_TEXTS = 2_000  # per language; bounds what the usual share of known n-grams is taken from
 GRAMS_PER_LANGUAGE = 50_000
 CLOSE_SHARE = 0.5  # an n-gram belongs to a language where it is at least this common, against its most common language
-_LETTER = re.compile(r"[^\W\d_]")
 _AT_ONCE = 1 << 20  # characters hashed at a time
 
 
@@ -48,6 +48,19 @@ def _pieces(text: str):
         yield text[start : start + _AT_ONCE + GRAM - 1]
 
 
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The arrays joined into fewer, each of a bounded size."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= 4 * _AT_ONCE:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 @dataclass
 class LanguageFilter:
     """``masks`` has one row of bytes per place; bit l of a row belongs to ``languages[l]``."""
@@ -89,7 +102,7 @@ class LanguageFilter:
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """Language, its share of all corrected counts, and the share of n-grams that it holds."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, 0.0
         found, total = self.counts(text)
         best = int(found.argmax())
@@ -113,9 +126,9 @@ def fit(docs: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageFilter
     def count(batches):
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                hashes = np.concatenate([gram_hashes(piece) for text in texts for piece in _pieces(text)])
-                grams, n = np.unique(hashes, return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
+                for hashes in _gathered(gram_hashes(piece) for text in texts for piece in _pieces(text)):
+                    grams, n = np.unique(hashes, return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
 
     counts = sample.select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

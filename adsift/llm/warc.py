@@ -111,7 +111,7 @@ def write_archives(
     name = F.concat(F.lit("<urn:page:"), page, F.lit(":"), F.col("digest"), F.lit(">"))
     first_name = F.concat(F.lit("<urn:page:"), F.col("original").cast("string"), F.lit(":"), F.col("digest"), F.lit(">"))
     common = {
-        "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "WARC-Date": F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         "WARC-Target-URI": F.regexp_replace("url", r"\s", "%20"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
     }
@@ -153,15 +153,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns ``record_id, record_type, target_uri, refers_to, digest, payload``.
     ``payload`` is NULL for revisits, and where segments are missing, the total
     length is wrong or the framing is broken.  Repeated segments count once.
-    Files are split where a record starts, so ``WARC/1.1`` and a line end may not
-    stand inside one.
+    Archives of version 1.0 and 1.1 are read.  Files are split where a record starts, so ``WARC/1.``
+    may not stand inside one.
     """
 
     @F.pandas_udf("binary")
     def payload(responses: pd.Series) -> pd.Series:
         return responses.map(remove_framing)
 
-    lines = spark.read.option("lineSep", VERSION).text(path).where("value <> ''")
+    lines = spark.read.option("lineSep", "WARC/1.").text(path).where(F.col("value").rlike(r"^[0-9]\r\n"))
     lines = lines.select(F.substring_index("value", "\r\n\r\n", 1).alias("head"), F.col("value").cast("binary").alias("data"))
     records = lines.select(
         _field("WARC-Record-ID").alias("record_id"),

@@ -7,6 +7,8 @@ import hashlib
 import math
 import os
 import random
+import re
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +91,28 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def test_older_archives_are_read_whole(spark, scratch):
+    # Made up for the test: an archive of version 1.0 with plain and chunked responses.
+    bodies = [b"HTTP/1.1 200 OK\r\n\r\npage one", add_framing(b"page two"), b"HTTP/1.0 200 OK\r\n\r\n"]
+    records = [b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:%d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (i, len(b), b) for i, b in enumerate(bodies)]
+    with open(f"{scratch}/old.warc", "wb") as out:
+        out.write(b"".join(records))
+    found = {r["record_id"]: bytes(r["payload"]) for r in read_archives(spark, f"{scratch}/old.warc").collect()}
+    assert found == {"<urn:0>": b"page one", "<urn:1>": b"page two", "<urn:2>": b""}
+
+
+def test_archive_dates_are_in_utc(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        write_archives(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), f"{scratch}/dated")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "".join(r["value"] + "\n" for r in spark.read.text(f"{scratch}/dated").collect())
+    written = datetime.strptime(re.search(r"WARC-Date: (\S+)", text)[1], "%Y-%m-%dT%H:%M:%SZ")
+    assert abs((datetime.now(timezone.utc).replace(tzinfo=None) - written).total_seconds()) < 600
+
+
 def test_lattice_sums_over_all_ways_to_cut_a_word():
     model = PieceModel.of({"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5, "bab": 1, "▁ab": 2}, end=1)
     total = 19

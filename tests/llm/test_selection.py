@@ -5,11 +5,12 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from adsift.llm.decontaminate import drop_contaminated, overlaps
-from adsift.llm.language import document_languages, keep_known_languages
+from adsift.llm.language import LanguageFilter, document_languages, gram_hashes, keep_known_languages
 from adsift.llm.mixing import mix, repeating_weights, share_words
 from tests.llm.rows import documents, pairs
 
@@ -33,6 +34,11 @@ def test_only_texts_without_a_language_are_rejected(spark):
     assert keep_known_languages(docs.limit(0)).count() == 0
 
 
+def test_numerals_are_no_letters():
+    languages = LanguageFilter.build({"en": np.unique(gram_hashes("some english text"))})
+    assert [languages.predict(t)[0] for t in (None, "", "12 ²½ Ⅳ _ !", "² a")] == ["und", "und", "und", "en"]
+
+
 def test_texts_in_languages_not_learned_are_rejected(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text RLIKE '[a-z]{3}'")
     other = [
