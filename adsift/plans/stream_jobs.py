@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adsift.plans import sql_text
 from adsift.sources import ingest
 from adsift.sources import tables as tb
-from adsift.streaming import click_rates, online
+from adsift.streaming import click_rates, contacts, online
 from adsift.workspace import Landing, fresh_dir
 
 PAGE_SIZE = 100
@@ -63,6 +63,13 @@ def click_rate_monitor(spark: SparkSession, base_dir: str, run_dir: str | None =
     )
 
 
+def contact_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Distinct timed contacts, taken in as streams of visits and phone requests."""
+    # As above, the path is a pattern so that a table of one file can be streamed.
+    logs = [spark.readStream.schema(tb.SCHEMAS[n]).parquet(tb.table_path(base_dir, f"{{{n}}}")) for n in ("visits", "phone_requests")]
+    return contacts.follow_contacts(*logs, run_dir or fresh_dir(spark, "contacts"))
+
+
 # ----------------------------------------------------------- reference SQL
 
 TRAIN_SAMPLE_INGEST_SQL = """
@@ -83,3 +90,10 @@ SELECT date_trunc('hour', s.ts) AS hour, count(*) AS examples, CAST(sum(t.isClic
 FROM train_sample t LEFT JOIN (SELECT search_id, {sql_text.click_time('search_date')} AS ts FROM searches) s ON s.search_id = t.searchID
 WHERE t.objectType = 3 AND t.isClick IS NOT NULL AND t.histctr IS NOT NULL GROUP BY 1
 """
+
+CONTACT_STREAM_SQL = f"""
+SELECT DISTINCT kind, user_id, ad_id, ts FROM (
+  SELECT 'visit' AS kind, user_id, ad_id, {sql_text.click_time('view_date')} AS ts FROM visits
+  UNION ALL SELECT 'phone', user_id, ad_id, {sql_text.click_time('phone_request_date')} FROM phone_requests)
+WHERE ts IS NOT NULL
+"""

@@ -163,3 +163,38 @@ def test_click_rates_count_each_row_once_over_stops_and_late_files(spark, scratc
     assert {(r["hour"], r["examples"], r["clicks"], round(r["expected_clicks"], 9)) for r in resumed} == {
         (r["hour"], r["examples"], r["clicks"], round(r["expected_clicks"], 9)) for r in fresh
     }
+
+
+def test_contact_stream_matches_reference_sql(spark, sf001, odd):
+    from adsift.plans import stream_jobs
+    from tests.oracle import assert_matches
+
+    for base_dir in (sf001, odd):
+        assert assert_matches(stream_jobs.contact_stream(spark, base_dir), stream_jobs.CONTACT_STREAM_SQL, base_dir) > 0
+
+
+def test_repeated_contacts_count_once_over_files_and_stops(spark, scratch):
+    from adsift.streaming.contacts import follow_contacts, new_contacts
+
+    def visits(days):
+        rows = [(u, ip, 7, f"2015-05-{d:02d} 10:00:00.0") for d in days for u in range(20) for ip in (1, 2)]
+        return spark.createDataFrame(rows, "user_id bigint, ip_id bigint, ad_id bigint, view_date string").coalesce(1)
+
+    def logs():
+        phone = "user_id bigint, ip_id bigint, ad_id bigint, phone_request_date string"
+        return spark.readStream.schema(visits([1]).schema).parquet(f"{scratch}/visits"), spark.readStream.schema(phone).parquet(f"{scratch}/phones")
+
+    spark.createDataFrame([(1, 1, 7, "2015-05-01 10:00:00.0")], "user_id bigint, ip_id bigint, ad_id bigint, phone_request_date string").write.parquet(f"{scratch}/phones")
+    for days in ([1, 2], [2, 3], [1, 4]):  # each run sees repeats of an earlier one
+        visits(days).write.mode("append").parquet(f"{scratch}/visits")
+        found = follow_contacts(*logs(), f"{scratch}/run")
+    assert found.count() == found.distinct().count() == 4 * 20 + 1
+
+    # The memory holds the last days only.
+    for day in range(1, 13):
+        spark.range(50).selectExpr("'visit' AS kind", "id AS user_id", "7L AS ad_id", f"timestamp'2015-05-{day:02d} 10:00:00' AS ts").coalesce(1).write.mode("append").parquet(f"{scratch}/days")
+    events = spark.readStream.schema("kind string, user_id bigint, ad_id bigint, ts timestamp").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/days")
+    query = new_contacts(events).writeStream.format("noop").option("checkpointLocation", f"{scratch}/days-state").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 600
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 5 * 50
