@@ -13,7 +13,7 @@ DELAY = "3 days"  # how far behind the latest event another one, or its repeat,
 def new_contacts(events: DataFrame, delay: str = DELAY) -> DataFrame:
     """``kind, user_id, ad_id, ts`` of each event of a stream, repeats from any address left out.
 
-    Each event is remembered until the stream has moved on by ``delay``, so the memory holds a few days' events
+    Each event is remembered until the stream is twice ``delay`` ahead of it, so the memory holds a few days' events
     however long the stream runs.  Events without a time, and those that come later than ``delay``, are left out.
     """
     timed = events.filter("ts IS NOT NULL").select("kind", "user_id", "ad_id", "ts")

@@ -190,11 +190,11 @@ def test_repeated_contacts_count_once_over_files_and_stops(spark, scratch):
         found = follow_contacts(*logs(), f"{scratch}/run")
     assert found.count() == found.distinct().count() == 4 * 20 + 1
 
-    # The memory holds the last days only.
+    # An event is forgotten once the stream is twice the delay of three days ahead of it.
     for day in range(1, 13):
         spark.range(50).selectExpr("'visit' AS kind", "id AS user_id", "7L AS ad_id", f"timestamp'2015-05-{day:02d} 10:00:00' AS ts").coalesce(1).write.mode("append").parquet(f"{scratch}/days")
     events = spark.readStream.schema("kind string, user_id bigint, ad_id bigint, ts timestamp").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/days")
     query = new_contacts(events).writeStream.format("noop").option("checkpointLocation", f"{scratch}/days-state").trigger(availableNow=True).start()
     query.awaitTermination()
     assert sum(p["numInputRows"] for p in query.recentProgress) == 600
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 5 * 50
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2 * 3 * 50
