@@ -9,7 +9,9 @@ pairs are discarded without being compared, and only survivors are verified.
 Pivot distances alone don't make a join key.  So that no pair is compared
 twice over the whole corpus, fingerprints first meet in buckets: the bits are cut into
 ``max_bits + 3`` pieces, of which any linked pair shares at least three, and
-every choice of three pieces makes one bucket key.  No link is lost.
+every choice of three pieces makes one bucket key.  No link is lost.  A large
+bucket, such as that of a template filled in many ways, is split once more by the
+bits that its key leaves open, in the same manner.
 
 Inside a bucket the search walks from a fingerprint to all it links to, and each
 one found leaves the search.  A large group of near copies thus costs about its
@@ -24,7 +26,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.llm.common import packed, read_table, same_key, stored, text_of
@@ -35,6 +37,7 @@ MAX_BITS = 3
 SHARED_PIECES = 3
 HASH_SEED = 42
 PIVOTS = np.random.default_rng(20).integers(0, 2**64, 16, dtype=np.uint64)
+LARGE_BUCKET = 4_000  # fingerprints; a larger bucket is split
 _AT_ONCE = 1 << 16  # shingles whose bits are unpacked at a time
 
 
@@ -73,12 +76,15 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: st
     return stored(rows.mapInArrow(compute, f"id {id_type}, text_hash long, fp long"), "fingerprints")
 
 
-def _bucket_masks(max_bits: int) -> list[int]:
-    """Masks of every choice of shared pieces, as signed 64-bit numbers."""
-    cuts = np.linspace(0, 64, max_bits + SHARED_PIECES + 1).round().astype(int)
-    pieces = [((1 << int(b - a)) - 1) << int(a) for a, b in zip(cuts, cuts[1:])]
-    masks = [sum(choice) for choice in combinations(pieces, SHARED_PIECES)]
-    return [m - 2**64 if m >= 2**63 else m for m in masks]
+def _bucket_masks(max_bits: int, decided: int = 0) -> list[int]:
+    """Masks of every choice of shared pieces of the bits not yet ``decided``, together with those that are."""
+    places = [b for b in range(64) if not decided >> b & 1]
+    pieces = [sum(1 << int(b) for b in piece) for piece in np.array_split(places, max_bits + SHARED_PIECES)]
+    return [decided + sum(choice) for choice in combinations(pieces, SHARED_PIECES)]
+
+
+def _signed(mask: int) -> Column:
+    return F.lit(mask - 2**64 if mask >= 2**63 else mask).cast("long")
 
 
 def _links_in_bucket(values: np.ndarray, table: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -131,13 +137,30 @@ def _with_end(batches: Iterator) -> Iterator:
     yield None
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _split_large(buckets: DataFrame, max_bits: int, large: int) -> DataFrame:
+    """Replace each bucket of over ``large`` fingerprints by buckets that share further pieces.
+
+    With three bits, the new keys leave 16 bits open, so no new bucket has more than 65,536 fingerprints.
+    """
+    sizes = buckets.groupBy("choice", "bits").count().where(F.col("count") > large).drop("count")
+    sizes = stored(sizes, "large-buckets")
+    if sizes.isEmpty():
+        return buckets
+    masks = _bucket_masks(max_bits)
+    further = F.array(*[F.array(*[_signed(m) for m in _bucket_masks(max_bits, mask)]) for mask in masks])
+    split = buckets.join(sizes, ["choice", "bits"], "left_semi").select("fp", "choice", F.posexplode(F.get(further, F.col("choice").cast("int"))).alias("part", "mask"))
+    choice = (F.col("choice") + 1) * len(masks) + F.col("part")
+    split = split.select(choice.alias("choice"), F.col("fp").bitwiseAND(F.col("mask")).alias("bits"), "fp")
+    return buckets.join(sizes, ["choice", "bits"], "left_anti").unionByName(split)
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, large: int = LARGE_BUCKET) -> DataFrame:
     """``a, b``: links that connect all fingerprints (``fp``) at most ``max_bits`` apart."""
     keys = F.array(
-        *[F.struct(F.lit(i).cast("long").alias("choice"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(_bucket_masks(max_bits))]
+        *[F.struct(F.lit(i).cast("long").alias("choice"), F.col("fp").bitwiseAND(_signed(m)).alias("bits")) for i, m in enumerate(_bucket_masks(max_bits))]
     )
     buckets = prints.select("fp").distinct().select("fp", F.explode(keys).alias("key")).select("key.choice", "key.bits", "fp")
-    buckets = buckets.repartition("choice", "bits").sortWithinPartitions("choice", "bits")
+    buckets = _split_large(buckets, max_bits, large).repartition("choice", "bits").sortWithinPartitions("choice", "bits")
     return buckets.mapInArrow(_link_buckets(max_bits), "a long, b long")
 
 
