@@ -6,9 +6,10 @@ each line in the latter.  Only suspected repeats are then shuffled with their te
 exactly and given the document that keeps them.  A false positive costs a row,
 never a line.
 
-The filters are built in slots, each from its share of the hashes, so neither
-the driver nor a task sees more than its part until they are full.  They grow with the
-number of lines up to ``MAX_FILTER_BYTES``; beyond that, more lines are counted exactly.
+The filters are built in slots, each from its share of the hashes.  The filter of
+lines seen once, which has to hold every line, never leaves its slot's task, so it grows with the
+corpus.  Only the filter of lines seen twice is sent to all tasks.  It holds repeats alone
+and grows with their number up to ``MAX_FILTER_BYTES``; beyond that, more lines are counted exactly.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ LEAST_CHARS = 20
 LEAST_DOCUMENTS = 3
 SLOTS = 4096
 MAX_FILTER_BYTES = 64 << 20
+MAX_SLOT_BITS = 1 << 27  # of a slot's filter of lines seen once
 _BITS_PER_LINE = 12
 _HASHES = 3
 
@@ -44,28 +46,42 @@ def long_keys(text: bytes, least_chars: int) -> set[bytes]:
     return {k for k in keys if len(k) >= least_chars and len(k.decode("utf-8", "replace")) >= least_chars}
 
 
-def _bits(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
-    return [((hashes >> np.uint64(12 + 17 * i)) & np.uint64(bits - 1)).astype(np.int64) for i in range(_HASHES)]
+def _bits(hashes: np.ndarray, bits: int | np.ndarray) -> list[np.ndarray]:
+    """The places of each hash in a filter of ``bits`` bits, a power of two."""
+    first, step = hashes >> np.uint64(12), (hashes >> np.uint64(36)) | np.uint64(1)
+    last = np.asarray(bits - 1, dtype=np.uint64)
+    return [((first + np.uint64(i) * step) & last).astype(np.int64) for i in range(_HASHES)]
+
+
+def filter_bits(lines: int, most: int) -> int:
+    """A power of two with room for so many lines, at most ``most``."""
+    return min(1 << (max(64, _BITS_PER_LINE * lines) - 1).bit_length(), most)
 
 
 def _seen(bitmap: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
     return np.logical_and.reduce([bitmap[p] for p in places])
 
 
-def seen_twice(parts: Iterator[np.ndarray], bits: int) -> np.ndarray:
-    """The twice-seen filter of one slot, from its hashes in any number of parts."""
-    once, twice = np.zeros(bits, dtype=bool), np.zeros(bits, dtype=bool)
+def seen_twice(parts: Iterator[np.ndarray], bits: int, most: int = MAX_FILTER_BYTES * 8 // SLOTS) -> np.ndarray:
+    """The twice-seen filter of one slot, from its hashes in any number of parts.
+
+    ``bits`` is the size of the once-seen filter.  The result has room for the repeats, up to ``most`` bits.
+    """
+    once, repeats = np.zeros(bits, dtype=bool), [np.empty(0, dtype=np.uint64)]
     for part in parts:
         hashes, times = np.unique(part, return_counts=True)
-        again = hashes[(times > 1) | _seen(once, _bits(hashes, bits))]
-        for bitmap, added in ((twice, again), (once, hashes)):
-            for places in _bits(added, bits):
-                bitmap[places] = True
+        repeats.append(hashes[(times > 1) | _seen(once, _bits(hashes, bits))])
+        for places in _bits(hashes, bits):
+            once[places] = True
+    again = np.unique(np.concatenate(repeats))
+    twice = np.zeros(filter_bits(len(again), most), dtype=bool)
+    for places in _bits(again, len(twice)):
+        twice[places] = True
     return twice
 
 
-def _repeat_filter(texts: DataFrame, least_chars: int) -> tuple[np.ndarray, int]:
-    """Twice-seen filters of all slots, packed into bytes, and the bits per slot."""
+def _repeat_filter(texts: DataFrame, least_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Twice-seen filters of all slots, packed into bytes; where each slot's starts, and its bits."""
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,8 +96,7 @@ def _repeat_filter(texts: DataFrame, least_chars: int) -> tuple[np.ndarray, int]
 
     hashed = stored(texts.mapInArrow(hash_lines, "slot int, hashes binary"), "line-hashes")
     lines = (hashed.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0) // 8
-    wanted = max(64, _BITS_PER_LINE * lines // SLOTS)
-    bits = min(1 << int(wanted - 1).bit_length(), MAX_FILTER_BYTES * 8 // SLOTS)
+    bits = filter_bits(lines // SLOTS, MAX_SLOT_BITS)
 
     def build_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One filter per slot; a slot's rows come together, perhaps over several batches."""
@@ -90,20 +105,20 @@ def _repeat_filter(texts: DataFrame, least_chars: int) -> tuple[np.ndarray, int]
             twice = np.packbits(seen_twice((h for _, h in own), bits)).tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([slot], pa.int32()), pa.array([twice], pa.binary())], names=["slot", "twice"])
 
-    filters = np.zeros((SLOTS, bits // 8), dtype=np.uint8)
+    filters = [bytes(8)] * SLOTS
     built = hashed.repartition("slot").sortWithinPartitions("slot").mapInArrow(build_slots, "slot int, twice binary")
     for slot, twice in built.collect():  # at most MAX_FILTER_BYTES
-        filters[slot] = np.frombuffer(twice, dtype=np.uint8)
-    return filters, bits
+        filters[slot] = bytes(twice)
+    sizes = np.array([len(f) for f in filters])
+    return np.frombuffer(b"".join(filters), dtype=np.uint8), np.cumsum(sizes) - sizes, sizes * 8
 
 
 def _suspects(texts: DataFrame, least_chars: int) -> DataFrame:
     """``id, key`` of the lines that the filter has seen twice, once per text."""
-    filters, bits = _repeat_filter(texts, least_chars)
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
+    shared = texts.sparkSession.sparkContext.broadcast(_repeat_filter(texts, least_chars))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = shared.value
+        filters, starts, bits = shared.value
         for batch in batches:
             of, keys = [], []
             for i, text in enumerate(batch["text"]):
@@ -112,7 +127,7 @@ def _suspects(texts: DataFrame, least_chars: int) -> DataFrame:
                 keys += own
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, keys), np.uint64, len(keys))
             slots = (hashes % np.uint64(SLOTS)).astype(np.int64)
-            seen = np.logical_and.reduce([(filters[slots, p >> 3] >> (7 - (p & 7))) & 1 == 1 for p in _bits(hashes, bits)])
+            seen = np.logical_and.reduce([(filters[starts[slots] + (p >> 3)] >> (7 - (p & 7))) & 1 == 1 for p in _bits(hashes, bits[slots])])
             at = np.flatnonzero(seen)
             ids = batch["id"].take(pa.array(np.array(of, dtype=np.int64)[at]))
             yield pa.RecordBatch.from_arrays([ids, pa.array([keys[i] for i in at], pa.binary())], names=["id", "key"])

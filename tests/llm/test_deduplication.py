@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -10,8 +11,8 @@ import pytest
 import xxhash
 
 from adsift.llm.exact_dedup import drop_copies, mark_copies
-from adsift.llm.line_dedup import drop_repeated_lines, seen_twice
-from adsift.llm.simhash import drop_near_copies, fingerprint, fingerprints, near_groups
+from adsift.llm.line_dedup import _bits, _seen, drop_repeated_lines, seen_twice
+from adsift.llm.simhash import drop_near_copies, fingerprint, fingerprints, near_groups, near_links
 from tests.llm.rows import documents, pairs
 
 ROWS = [(1, "b"), (2, "b"), (3, "B"), (4, None), (5, ""), (None, "b"), (6, "long " * 30_000), (7, "long " * 30_000), (2, "b"), (8, "b "), (2, "c")]
@@ -67,6 +68,36 @@ def test_linked_groups_equal_brute_force(spark):
     assert [found[int(v)] for v in arr.view(np.int64)] == group
 
 
+def test_large_buckets_are_split_without_losing_links(spark):
+    """All fingerprints share half of their bits, as those of a filled-in template may."""
+    rng = np.random.default_rng(4)
+    shared = int(rng.integers(0, 2**63)) >> 32 << 32
+
+    def linked(values: np.ndarray, large: int) -> set[tuple[int, int]]:
+        prints = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fp long").repartition(8)
+        return {(r["a"], r["b"]) for r in near_links(prints, large=large).collect()}
+
+    def roots(values: np.ndarray, links) -> list[int]:
+        group = {int(v): int(v) for v in values.view(np.int64)}
+
+        def root(v: int) -> int:
+            while group[v] != v:
+                v = group[v]
+            return v
+
+        for a, b in links:
+            low, high = sorted((root(a), root(b)))
+            group[high] = low
+        return [root(v) for v in group]
+
+    values = np.unique(rng.integers(0, 2**32, 3_000, dtype=np.uint64) & np.uint64(0x0FFFFFF) | np.uint64(shared))
+    near = [(a, b) for i, a in enumerate(values) for b in values[i + 1 :][np.bitwise_count(values[i + 1 :] ^ a) <= 3]]
+    near = [tuple(np.array(pair, dtype=np.uint64).view(np.int64).tolist()) for pair in near]
+    assert near and roots(values, linked(values, large=100)) == roots(values, near)
+    many = np.unique(rng.integers(0, 2**32, 60_000, dtype=np.uint64) | np.uint64(shared))
+    assert len(linked(many, large=4_000)) > 0
+
+
 def test_one_near_copy_stays(spark):
     text = " ".join(f"w{i}" for i in range(400))
     docs = documents(spark, [(5, text), (3, text + " end"), (9, text), (4, "something else entirely here"), (None, None), (8, "")])
@@ -95,6 +126,33 @@ def test_a_full_filter_only_adds_suspects():
     rng = np.random.default_rng(1)
     hashes = rng.integers(0, 2**64, 500, dtype=np.uint64)
     for bits in (64, 1 << 14):
-        twice = seen_twice(iter([hashes, hashes[:50]]), bits)
-        places = [(hashes[:50] >> np.uint64(12 + 17 * i)) & np.uint64(bits - 1) for i in range(3)]
-        assert all(twice[p.astype(int)].all() for p in places)
+        for most in (64, 1 << 14):
+            twice = seen_twice(iter([hashes, hashes[:50]]), bits, most)
+            assert _seen(twice, _bits(hashes[:50], len(twice))).all() and len(twice) <= most
+    assert _seen(twice, _bits(hashes[50:], len(twice))).mean() < 0.1  # most lines seen once are no suspects
+
+
+@pytest.mark.parametrize("most_bits", [64, 1 << 27])
+def test_dropped_lines_equal_brute_force(spark, monkeypatch, most_bits):
+    """Also with filters so small that every line is a suspect."""
+    monkeypatch.setattr("adsift.llm.line_dedup.MAX_SLOT_BITS", most_bits)
+    rng = random.Random(8)
+    lines = ["", " ", "short", "É" * 19, "é" * 20, *[f"  Line {i} that some texts share \x0b" for i in range(60)]]
+    rows = [(i, "\n".join(rng.choice([rng.choice(lines), rng.choice(lines).upper(), f"line of text {i} alone {rng.random()}"]) for _ in range(rng.randrange(12)))) for i in range(150)]
+    rows += [(200, None), (201, lines[-1] * 3_000), (3, lines[-1])]
+
+    def key(line: str) -> str:
+        return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip("\x20\t\n\x0b\f\r"))
+
+    holders = defaultdict(set)
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(i)
+    dropped = {k: max(ids) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= 3}
+    expected = []
+    for i, text in rows:
+        own = (text or "").split("\n")
+        kept = [line for line in own if dropped.get(key(line), i) == i]
+        expected.append((i, len(own), len(own) - len(kept), "\n".join(kept)))
+    found = [(r["row"]["doc_id"], r["n_lines"], r["n_dropped"], r["kept_text"]) for r in drop_repeated_lines(documents(spark, rows)).collect()]
+    assert len(dropped) > 40 and sorted(found) == sorted(expected)
