@@ -2,8 +2,8 @@
 
 Patterns find candidate credentials in whole texts.  Each candidate's SHA-256
 is then counted over the corpus by distinct repositories and distinct owners.
-A value that many owners hold is a copied example or placeholder; one that few
-hold looks like a live credential.
+A value that many owners or very many repositories hold is a copied example or
+placeholder; one that few hold looks like a live credential.
 
 The three base kinds (``assign``, ``access``, ``hex``) are always reported.
 Candidates of the ``token`` kind (known token formats and long mixed strings)
@@ -100,13 +100,14 @@ def scan(
     owner: str = "source",
     text_col: str = "text",
     copied_owners: int = 3,
+    copied_repositories: int = 50,
 ) -> DataFrame:
     """Scan every text and judge each candidate by who else holds it.
 
     Returns one row per input row: ``row`` (its other columns) and ``spans``,
     an array of ``start, kind_order, kind, end, secret_hash, repositories,
     owners, live`` by start, then kind.  ``live`` is true for values that fewer
-    than ``copied_owners`` owners hold.  NULL and empty texts have no spans.  NULL
+    than ``copied_owners`` owners and ``copied_repositories`` repositories hold.  NULL and empty texts have no spans.  NULL
     repositories and owners are not counted.
     """
     found = candidates(docs, text_col)
@@ -116,7 +117,7 @@ def scan(
     order = F.array_position(F.array(*[F.lit(k) for k in PATTERNS]), F.col("kind"))
     span = F.struct(
         "start", order.alias("kind_order"), "kind", "end", "secret_hash", "repositories", "owners",
-        (F.col("owners") < copied_owners).alias("live"),
+        ((F.col("owners") < copied_owners) & (F.col("repositories") < copied_repositories)).alias("live"),
     )
     judged = with_value.select("id", "row", span.alias("span"))
     without = found.where("secret_hash IS NULL").select("id", "row", F.lit(None).cast(judged.schema["span"].dataType).alias("span"))

@@ -60,6 +60,14 @@ def test_widely_held_secrets_are_examples(spark):
     assert scan(documents(spark, rows)).count() == len(rows) and scan(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_secrets_in_very_many_repositories_are_examples(spark):
+    """The credential is made up for this test."""
+    rows = [(i, "key AKIA" + "TEMPLATE0KEY000Z", "en", "one owner") for i in range(60)]
+    for repositories, live in ((60, False), (61, True)):
+        spans = [s for r in scan(documents(spark, rows), copied_repositories=repositories).collect() for s in r["spans"]]
+        assert len(spans) == 60 and {(s["live"], s["repositories"], s["owners"]) for s in spans} == {(live, 60, 1)}
+
+
 def test_personal_data_in_odd_texts(spark):
     """Addresses and numbers are made up for this test."""
     rows = [(i, f"é mail me: a.b{i}@mail.example.com or 10.0.{i}.999 / 10.0.0.{i}, 4111 1111 1111 1111, +1 (555) 010-99{i:02}") for i in range(30)]
