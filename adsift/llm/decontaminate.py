@@ -7,7 +7,7 @@ words share the hash, so a passage is found although words were replaced.
 Windows of all documents are joined to those of the benchmark.  Each hit fixes
 how a benchmark item lies over the document.  The words around it are then compared,
 and the document is contaminated if enough of them agree over a long enough stretch,
-so a quoted part of an item counts as well as the whole.
+so a quoted part of an item counts as well as the whole.  Short items must agree in every word.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from adsift.llm.common import packed, read_table, same_key, stored, text_of
 # only kept words.  All have five ones, see _seed_hashes.
 MASKS = ("11111", "111011", "110100011")
 MIN_OVERLAP = 0.8
-MIN_ITEM = 9  # words; overlaps with shorter items happen by chance
+MIN_ITEM = 9  # words; shorter items must stand in a text word for word
+MIN_QUOTE = 5  # words; still shorter items occur by chance, and count only as a whole text
 STRETCH = 20  # words of an item that must agree in one stretch; a shorter item counts as a whole
 NEAR = 2  # places that a word may stand beside its own, as words may be inserted or left out
-# At most this many benchmark windows (about 30 bytes each) are broadcast at once.  A larger
-# benchmark is split into blocks, and each block reads the documents once.
+# At most this many benchmark windows (about 30 bytes each) are broadcast.  Those of a larger
+# benchmark meet the windows of the documents in a shuffle, without their texts.
 BROADCAST_WINDOWS = 1_000_000
 
 
@@ -102,11 +103,23 @@ def _has_stretch(same: Column, min_overlap: float, stretch: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(same) - 1), state(zero, zero, zero, F.lit(False)), step, lambda last: last["good"])
 
 
-def _hits(tokens: DataFrame, seeds: DataFrame, items: DataFrame, masks: tuple[str, ...], min_overlap: float, stretch: int) -> DataFrame:
-    """Where an item, or a part of it, lies over a text, and how many of its words agree there."""
+def _met_seeds(tokens: DataFrame, seeds: DataFrame, masks: tuple[str, ...], broadcast: bool) -> DataFrame:
+    """Texts with each pair of places, ``at`` and ``item_at``, whose windows share a hash."""
     places = tokens.select("*", F.explode(_windows(F.col("words"), masks)).alias("at"))
     hashes = places.select("*", F.explode(_seed_hashes(F.col("words"), F.col("at"), masks)).alias("seed"))
-    hits = hashes.join(F.broadcast(seeds), "seed").join(F.broadcast(items), "item_key").where(~_continued(masks))
+    if broadcast:
+        return hashes.join(F.broadcast(seeds), "seed")
+    met = hashes.select(F.col("id").alias("in_id"), F.col("text_hash").alias("in_hash"), "at", "seed").join(seeds, "seed").distinct()
+    met = stored(met, "benchmark-hits")
+    return tokens.join(met, same_key(F.col("id"), F.col("in_id")) & same_key(F.col("text_hash"), F.col("in_hash")))
+
+
+def _hits(
+    tokens: DataFrame, seeds: DataFrame, items: DataFrame, masks: tuple[str, ...], min_overlap: float, stretch: int, broadcast: bool
+) -> DataFrame:
+    """Where an item, or a part of it, lies over a text, and how many of its words agree there."""
+    met = _met_seeds(tokens, seeds, masks, broadcast)
+    hits = met.join(F.broadcast(items) if broadcast else items, "item_key").where(~_continued(masks))
     # Only the words under the item go on, not the whole text with each hit.
     word_at = F.col("at") - F.col("item_at")
     first = F.greatest(word_at - NEAR, F.lit(0))
@@ -117,12 +130,22 @@ def _hits(tokens: DataFrame, seeds: DataFrame, items: DataFrame, masks: tuple[st
         beside = [F.get("lying", F.col("skip") + place + d) for d in range(-NEAR, NEAR + 1)]
         return reduce(or_, [F.coalesce(other == word, F.lit(False)) for other in beside])
 
+    exact = (F.col("word_at") >= 0) & (F.slice("lying", F.greatest(F.col("skip"), F.lit(0)) + 1, F.size("item_words")) == F.col("item_words"))
+    hits = hits.where((F.size("item_words") >= MIN_ITEM) | exact)
     hits = hits.select("id", "text_hash", "item_id", "word_at", _once(F.transform("item_words", agrees)).alias("same"))
     equal = F.size(F.filter("same", lambda same: same))
     found = hits.where(_has_stretch(F.col("same"), min_overlap, stretch))
     return found.select("id", "text_hash", "item_id", "word_at", equal.alias("n_equal"), F.size("same").alias("n_words"))
 
 
+def _whole_texts(tokens: DataFrame, items: DataFrame) -> DataFrame:
+    """Texts that have just the words of a very short item."""
+    texts = tokens.where(F.size("words").between(1, MIN_QUOTE - 1)).withColumn("item_key", F.xxhash64("words"))
+    n_words = F.size("item_words")
+    found = texts.join(items, "item_key").where("words = item_words")
+    return found.select("id", "text_hash", "item_id", F.lit(0).alias("word_at"), n_words.alias("n_equal"), n_words.alias("n_words"))
+
+
 def overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -131,6 +154,7 @@ def overlaps(
     masks: tuple[str, ...] = MASKS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    broadcast_windows: int = BROADCAST_WINDOWS,
 ) -> DataFrame:
     """Benchmark items that occur in ``docs``: ``id, text_hash, item_id, word_at, n_equal, n_words``.
 
@@ -138,23 +162,23 @@ def overlaps(
     at least ``stretch`` of its words (all, if it has fewer), ``min_overlap`` of them
     stand at their places or up to two words beside.  The place where most words of the
     item agree is returned, once for each document and item, also when rows repeat.
-    NULL and empty texts match nothing, nor do items of under ``MIN_ITEM`` words.
+    An item of under ``MIN_ITEM`` words occurs only where all its words stand in a row, and one of under
+    ``MIN_QUOTE`` words only as a whole text.  NULL and empty texts and items match nothing.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("item_words")).distinct()
-    items = items.where(F.size("item_words") >= MIN_ITEM).withColumn("item_key", F.xxhash64("item_words"))
+    items = items.where(F.size("item_words") > 0).withColumn("item_key", F.xxhash64("item_words"))
     items = stored(items, "benchmark-items")
-    seeds = stored(_seeds(items, masks), "benchmark-seeds")
+    quoted = items.where(F.size("item_words") >= MIN_QUOTE)
+    seeds = stored(_seeds(quoted, masks), "benchmark-seeds")
 
     row = F.col("row")
     tokens = packed(docs).select(
         row[id_col].alias("id"), F.xxhash64(row[text_col]).alias("text_hash"), words(row[text_col]).alias("words")
     )
-    blocks = max(1, -(-seeds.count() // BROADCAST_WINDOWS))
-    hits = None
-    for block in range(blocks):
-        inside = F.pmod(F.col("item_key"), F.lit(blocks)) == block
-        part = _hits(tokens, seeds.where(inside), items.where(inside), masks, min_overlap, stretch)
-        hits = part if hits is None else hits.unionByName(part)
+    hits = _hits(tokens, seeds, quoted, masks, min_overlap, stretch, broadcast=seeds.count() <= broadcast_windows)
+    short = items.where(F.size("item_words") < MIN_QUOTE)
+    if not short.isEmpty():
+        hits = hits.unionByName(_whole_texts(tokens, short))
     best = F.max(F.struct("n_equal", (-F.col("word_at")).alias("earliest"), "n_words"))
     return (
         hits.groupBy("id", "text_hash", "item_id")

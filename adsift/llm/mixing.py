@@ -4,7 +4,9 @@ A source's target says how many words the mix takes from it.  Every document
 first gives as many whole copies as the target holds in full.  For what is
 left, each document draws a random number ``u`` and is ranked by its random
 odds divided by its inclusion odds, ``(u / (1 - u)) / (p / (1 - p))``.  The
-lowest ranks are taken until the words left over are filled.
+lowest ranks are taken until the words left over are filled.  The inclusion
+probabilities ``p`` favour longer documents, and are scaled for each source so that the words
+expected from them are just those left over.
 
 The last rank taken is found from a histogram of the ranks and an exact running
 sum inside the one bin where the words run out.  So each document decides
@@ -23,6 +25,7 @@ WEIGHTS = (5.0, 2.0, 1.0)  # by source name in code-point order, repeating
 MAX_COPIES = 3.0
 BINS = 4096
 _PRECISION = 2**52
+_HALVINGS = 40  # of the range in which the scale of a source's odds is searched
 
 
 def word_count(text: Column) -> Column:
@@ -63,22 +66,49 @@ def repeating_weights(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS)
     return ranked.withColumn("weight", F.get(choices, ((F.col("place") - 1) % len(weights)).cast("int"))).drop("place")
 
 
+def _preference() -> Column:
+    """How much a document's length favours it: odds of at most 4 to 1 either way, in 17 levels."""
+    level = F.round(F.log2(F.try_divide(F.greatest(F.col("size"), F.lit(1)), F.col("mean_size"))) * 4) / 4
+    return F.pow(F.lit(2.0), F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.coalesce(level, F.lit(0.0)))))
+
+
+def _odds_scale(levels: Column, part: Column) -> Column:
+    """The factor for the odds at which the expected words are ``part`` of all words.
+
+    ``levels`` holds the ``words`` of each ``preference``.  The expected words grow with the factor, so halving its range finds it.
+    """
+    odds = part / (F.lit(1.0) - part)
+
+    def excess(scale: Column) -> Column:
+        def expected(level: Column) -> Column:
+            chance = F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + odds * scale * level["preference"])
+            return level["words"] * (chance - part)
+
+        return F.aggregate(levels, F.lit(0.0), lambda total, level: total + expected(level))
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = (span["low"] + span["high"]) / 2
+        above = excess(middle) > 0
+        return F.struct(F.when(above, span["low"]).otherwise(middle).alias("low"), F.when(above, middle).otherwise(span["high"]).alias("high"))
+
+    start = F.struct(F.lit(0.25).alias("low"), F.lit(4.0).alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), start, halve, lambda span: span["high"])
+
+
 def _ranked(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """Join each document to its source and give it a Pareto rank and a histogram bin."""
+    """Join each document to its source and give it its inclusion ``chance``, a Pareto rank and a histogram bin."""
     joined = sized.join(
         sources.withColumnRenamed("source", "of_source").withColumnRenamed("size", "source_size"),
         same_key(F.col("source"), F.col("of_source")),
     ).drop("of_source")
-    # Documents near the mean length or longer are preferred, by odds of at most 4 to 1 either way.
-    preference = F.greatest(F.lit(0.25), F.least(F.lit(4.0), F.col("size") / F.col("mean_size")))
-    odds = F.col("part") / (F.lit(1.0) - F.col("part")) * preference
+    odds = F.col("part") / (F.lit(1.0) - F.col("part")) * F.col("scale") * _preference()
     rank = F.col("draw") / (F.lit(1.0) - F.col("draw")) / odds
-    ranked = joined.withColumn("rank", F.when(F.col("part") > 0, rank))
+    ranked = joined.withColumn("chance", odds / (odds + 1)).withColumn("rank", F.when(F.col("part") > 0, rank))
     return ranked.withColumn("bin", F.floor(F.col("rank") / (F.col("rank") + 1) * BINS).cast("int"))
 
 
 def plan_mix(sized: DataFrame, weigh=repeating_weights, max_copies: float = MAX_COPIES) -> DataFrame:
-    """What each source gives: ``source, size, target, whole, part, mean_size, last_bin, last_rank``.
+    """What each source gives: ``source, size, target, whole, part, mean_size, scale, last_bin, last_rank``.
 
     ``sized`` has ``source``, ``size`` (words) and ``draw``.  ``weigh`` adds
     ``weight`` to a table of sources.  Documents of ranks up to ``last_rank``
@@ -89,6 +119,11 @@ def plan_mix(sized: DataFrame, weigh=repeating_weights, max_copies: float = MAX_
     ratio = F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(F.lit(0.0))
     sources = sources.withColumn("whole", F.floor(ratio)).withColumn("part", ratio - F.col("whole"))
     sources = stored(sources, "mix-targets")
+    means = sources.select(F.col("source").alias("of_source"), "mean_size")
+    levels = sized.join(means, same_key(F.col("source"), F.col("of_source"))).groupBy("of_source", _preference().alias("preference"))
+    levels = levels.agg(F.sum("size").alias("words")).groupBy("of_source").agg(F.array_sort(F.collect_list(F.struct("preference", "words"))).alias("levels"))
+    sources = sources.join(levels, same_key(F.col("source"), F.col("of_source"))).withColumn("scale", _odds_scale(F.col("levels"), F.col("part")))
+    sources = stored(sources.drop("of_source", "levels"), "mix-odds")
 
     ranked = _ranked(sized, sources).where("part > 0")
     rest = F.col("part") * F.col("source_size")

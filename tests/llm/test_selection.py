@@ -7,11 +7,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adsift.llm.decontaminate import drop_contaminated, overlaps
 from adsift.llm.language import LanguageFilter, document_languages, gram_hashes, keep_known_languages
-from adsift.llm.mixing import mix, repeating_weights, share_words
+from adsift.llm.mixing import _ranked, mix, plan_mix, repeating_weights, share_words
 from tests.llm.rows import documents, pairs
 
 
@@ -95,6 +96,29 @@ def test_quoted_parts_and_shifted_words_are_found(spark):
     assert found == {0: (1, 40), 1: (1, 59), 2: (1, 58), 3: (2, 9), 4: (2, 8)}
 
 
+def test_short_items_must_agree_in_every_word(spark):
+    items = {1: "What is the capital of France?", 2: "Name it.", 3: "", 4: "one two three four five six seven eight"}
+    texts = [
+        "They asked: what is the capital of France? Paris", "what is the big capital of France", "what was the capital of france",
+        "name it", "please name it now", "", None, "one two three four five six seven", "zero one two three four five six seven eight",
+        "two three four five six seven eight nine",
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r["id"], r["item_id"], r["word_at"], r["n_equal"], r["n_words"]) for r in overlaps(docs, benchmark).collect()}
+    assert found == {(0, 1, 2, 6, 6), (3, 2, 0, 2, 2), (8, 4, 1, 8, 8)}
+
+
+def test_a_large_benchmark_gives_the_same_overlaps(spark):
+    rng = random.Random(11)
+    items = [_words(rng, rng.randrange(3, 60)) for _ in range(40)]
+    texts = [(i, " ".join(_words(rng, 20) + rng.choice(items)[: rng.randrange(8, 60)] + _words(rng, 5))) for i in range(80)]
+    docs = documents(spark, [*texts, texts[0], (None, " ".join(max(items, key=len))), (90, None)])
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    few, many = (sorted(map(tuple, overlaps(docs, benchmark, broadcast_windows=n).collect()), key=repr) for n in (10**6, 0))
+    assert few == many and len(few) > 40 and few[-1][0] is None
+
+
 def test_no_choice_of_replaced_words_hides_a_short_item(spark):
     rng = random.Random(7)
     items = {n: _words(rng, n) for n in (9, 10, 15)}
@@ -132,6 +156,18 @@ def test_the_mix_meets_its_targets_and_repeats(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_inclusion_chances_stand_for_the_words_wanted(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice(["a", "b", None]), int(rng.lognormvariate(4, 1.2)), rng.random()) for _ in range(5_000)]
+    sized = spark.createDataFrame([*rows, ("a", 0, 0.5), ("c", 0, 0.5)], "source string, size long, draw double")
+    plan = plan_mix(sized)
+    expected = _ranked(sized, plan).where("part > 0").groupBy("source", "part").agg(
+        (F.sum(F.col("chance") * F.col("size")) / F.sum("size")).alias("share")
+    )
+    found = expected.collect()
+    assert len(found) >= 2 and all(r["share"] == pytest.approx(r["part"], rel=1e-6) for r in found)
+
+
 def test_the_pipeline_runs_over_odd_tables(spark, odd):
     result = corpus_pipeline.run(spark, odd)
     assert result.columns == spark.read.parquet(f"{odd}/documents.parquet").columns
