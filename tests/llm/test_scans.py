@@ -8,13 +8,14 @@ import math
 import os
 import random
 import re
+import time
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from adsift.llm.lattice_lm import VOCABULARY, PieceModel, score_texts
-from adsift.llm.pii import find_personal_data, luhn, strict_spans
+from adsift.llm.pii import candidates, find_personal_data, luhn, strict_spans
 from adsift.llm.secret_scan import scan
 from adsift.llm.warc import add_framing, base32_sha1, read_archives, remove_framing, write_archives
 from tests.llm.rows import documents
@@ -92,6 +93,35 @@ def test_prose_with_at_is_no_address(spark):
     assert [found[200 + i] for i in range(3)] == [["jo.doe at mail.example.com"], ["jo (at) example (dot) com"], ["jo at example dot org"]]
 
 
+def test_the_words_around_a_number_say_what_it_is(spark):
+    """Numbers are made up for this test, and none of the sentences is one that the trees learn from."""
+    personal = {
+        "Please phone 555 123 4567 before noon": "phone",
+        "Our office: tel 020 7946 0958, open daily": "phone",
+        "If you are late, call (555) 010-9944": "phone",
+        "His mobile number is 0161 496 0123": "phone",
+        "The router answers on 2001:db8:85a3:8d3:1319:8a2e:370:7348 again": "ip",
+        "Traffic came from fe80::1ff:fe23:4567:890a last night": "ip",
+    }
+    other = [
+        "The drought years 1998 1999 2000 were hard", "Your order 555 123 4567 has left our store", "The number 250774262 is large",
+        "It sold 120 000 000 copies", "Invoice 020 7946 0958 is overdue", "They met at 12:30:45 and left", "Use std::vector or a::b here", "Built 1914-1918, 2001",
+    ]
+    texts = [*personal, *other]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r["row"]["doc_id"]]: [s["kind"] for s in r["spans"]] for r in find_personal_data(rows).collect()}
+    assert found == {text: [kind] for text, kind in personal.items()} | {text: [] for text in other}
+
+
+def test_a_long_list_of_addresses_takes_linear_time():
+    """Addresses are made up for this test."""
+    text = " ".join(f"jo{i}@mail.example.com 555 123 {i % 10_000:04}" for i in range(50_000))
+    started = time.monotonic()
+    found = candidates(text)
+    assert sum(f[0] == "email" for f in found) == sum(f[0] == "phone" for f in found) == 50_000
+    assert time.monotonic() - started < 60
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
