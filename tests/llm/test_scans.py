@@ -78,6 +78,7 @@ def test_personal_data_in_odd_texts(spark):
     for r in found:
         base = [s["kind"] for s in r["spans"] if s["base"]]
         assert base == ([] if r["row"]["doc_id"] >= 40 or not r["spans"] else ["email", "ip", "card", "phone"])
+    assert find_personal_data(documents(spark, rows).limit(0)).count() == 0
     assert luhn("4111111111111111") and not luhn("4111111111111112")
     assert list(strict_spans("x@y.z_w@q.r")) == [("email", 0, 5, True), ("email", 5, 11, True)]
 
