@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adsift.plans import sql_text
+from adsift.functions import parse_click_time
+from adsift.operators.clicks import contextual_impressions
+from adsift.operators.history import contact_events
+from adsift.plans import clicks, sql_text
 from adsift.sources import ingest
 from adsift.sources import tables as tb
-from adsift.streaming import click_rates, contacts, online
+from adsift.streaming import click_rates, contacts, earlier_contacts, online
 from adsift.workspace import Landing, fresh_dir
 
 PAGE_SIZE = 100
@@ -63,13 +66,30 @@ def click_rate_monitor(spark: SparkSession, base_dir: str, run_dir: str | None =
     )
 
 
+def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    # As above, the path is a pattern so that a table of one file can be streamed.
+    return spark.readStream.schema(tb.SCHEMAS[name]).parquet(tb.table_path(base_dir, f"{{{name}}}"))
+
+
 def contact_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Distinct timed contacts, taken in as streams of visits and phone requests."""
-    # As above, the path is a pattern so that a table of one file can be streamed.
-    logs = [spark.readStream.schema(tb.SCHEMAS[n]).parquet(tb.table_path(base_dir, f"{{{n}}}")) for n in ("visits", "phone_requests")]
+    logs = [_stream(spark, base_dir, name) for name in ("visits", "phone_requests")]
     return contacts.follow_contacts(*logs, run_dir or fresh_dir(spark, "contacts"))
 
 
+def prior_contact_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Earlier visits and phone requests of each contextual ad shown to a known user, while all three logs grow.
+
+    Impressions get their user and time from the searches stored so far.  Those without either are left out.
+    """
+    searches = tb.read_table(spark, base_dir, "searches").select("search_id", "user_id", parse_click_time("search_date").alias("ts"))
+    users = tb.read_table(spark, base_dir, "users").select("user_id").distinct()
+    shown = contextual_impressions(_stream(spark, base_dir, "impressions")).select("search_id", "ad_id")
+    shown = shown.join(searches.join(users, "user_id"), "search_id")
+    events = contact_events(_stream(spark, base_dir, "visits"), _stream(spark, base_dir, "phone_requests"))
+    return earlier_contacts.follow_earlier_contacts(shown, events, run_dir or fresh_dir(spark, "prior-contacts"))
+
+
 # ----------------------------------------------------------- reference SQL
 
 TRAIN_SAMPLE_INGEST_SQL = """
@@ -97,3 +117,11 @@ SELECT DISTINCT kind, user_id, ad_id, ts FROM (
   UNION ALL SELECT 'phone', user_id, ad_id, {sql_text.click_time('phone_request_date')} FROM phone_requests)
 WHERE ts IS NOT NULL
 """
+
+PRIOR_CONTACT_STREAM_SQL = f"""
+SELECT v.search_id, v.ad_id, v.prior_visits, p.prior_phone_requests
+FROM ({clicks.PRIOR_VISITS_SQL}) v
+JOIN ({clicks.PRIOR_PHONE_REQUESTS_SQL}) p ON p.search_id = v.search_id AND p.ad_id = v.ad_id
+JOIN searches s ON s.search_id = v.search_id
+WHERE {sql_text.click_time('s.search_date')} IS NOT NULL AND s.user_id IN (SELECT user_id FROM users)
+"""

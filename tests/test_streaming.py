@@ -198,3 +198,40 @@ def test_repeated_contacts_count_once_over_files_and_stops(spark, scratch):
     query.awaitTermination()
     assert sum(p["numInputRows"] for p in query.recentProgress) == 600
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2 * 3 * 50
+
+
+def test_prior_contact_stream_matches_reference_sql(spark, sf001, odd):
+    from adsift.plans import stream_jobs
+    from tests.oracle import assert_matches
+
+    for base_dir in (sf001, odd):
+        assert assert_matches(stream_jobs.prior_contact_stream(spark, base_dir), stream_jobs.PRIOR_CONTACT_STREAM_SQL, base_dir) > 0
+
+
+def test_late_contacts_raise_counts_over_restarts(spark, scratch):
+    from adsift.streaming.earlier_contacts import follow_earlier_contacts
+
+    # Made-up rows: (search or kind, user, ad, day and hour of arrival's own time), in the order of arrival.
+    shown_schema, contact_schema = "search_id bigint, ad_id bigint, user_id bigint, ts timestamp", "kind string, user_id bigint, ad_id bigint, ts timestamp"
+    steps = [
+        ([(1, 1, 7, "02 10"), (1, 1, 7, "02 10"), (2, 1, 8, "02 10")], [("visit", 1, 7, "01 09"), ("visit", 1, 7, "02 10")]),
+        ([(3, 1, 7, "04 00")], [("visit", 1, 7, "01 12"), ("visit", 1, 7, "01 09"), ("phone", 1, 7, "03 00"), ("visit", None, 7, "01 00")]),
+        ([(4, 2, 7, "20 00")], []),  # moves the watermark to day 17
+        ([(5, 1, 7, "21 00"), (6, 1, 8, "21 00")], [("visit", 1, 7, "01 13"), ("phone", 1, 7, "20 12")]),  # the first contact is too late
+    ]
+
+    def at(text):
+        return None if text is None else f"2015-05-{text}:00:00"
+
+    def write(rows, schema, folder):
+        frame = spark.createDataFrame([(*r[:-1], at(r[-1])) for r in rows], schema.replace("ts timestamp", "ts string"))
+        frame.withColumn("ts", F.to_timestamp("ts")).coalesce(1).write.mode("append").parquet(f"{scratch}/{folder}")
+
+    for searches, contacts in steps:
+        write([(s, ad, u, t) for s, u, ad, t in searches], shown_schema, "shown")
+        write(contacts, contact_schema, "contacts")
+        streams = [spark.readStream.schema(c).parquet(f"{scratch}/{f}") for c, f in ((shown_schema, "shown"), (contact_schema, "contacts"))]
+        found = {tuple(r) for r in follow_earlier_contacts(*streams, f"{scratch}/run").collect()}
+        if searches[0][0] == 3:  # the late visit counts for search 1 as well
+            assert found == {(1, 7, 2, 0), (2, 8, 0, 0), (3, 7, 3, 1)}
+    assert found == {(1, 7, 2, 0), (2, 8, 0, 0), (3, 7, 3, 1), (4, 7, 0, 0), (5, 7, 3, 2), (6, 8, 0, 0)}
