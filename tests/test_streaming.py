@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -235,3 +237,17 @@ def test_late_contacts_raise_counts_over_restarts(spark, scratch):
         if searches[0][0] == 3:  # the late visit counts for search 1 as well
             assert found == {(1, 7, 2, 0), (2, 8, 0, 0), (3, 7, 3, 1)}
     assert found == {(1, 7, 2, 0), (2, 8, 0, 0), (3, 7, 3, 1), (4, 7, 0, 0), (5, 7, 3, 2), (6, 8, 0, 0)}
+
+
+def test_many_pairs_are_counted_together(spark, scratch):
+    from adsift.streaming.earlier_contacts import follow_earlier_contacts
+
+    # Made-up rows: each of 300,000 pairs of a user and an ad has one search and an earlier visit.
+    pairs = spark.range(300_000).selectExpr("id AS search_id", "id % 1000 AS ad_id", "id AS user_id")
+    pairs.selectExpr("*", "timestamp'2015-05-02 10:00:00' AS ts").write.parquet(f"{scratch}/shown")
+    pairs.selectExpr("'visit' AS kind", "user_id", "ad_id", "timestamp'2015-05-01 10:00:00' AS ts").write.parquet(f"{scratch}/contacts")
+    streams = [spark.readStream.schema(spark.read.parquet(f"{scratch}/{f}").schema).parquet(f"{scratch}/{f}") for f in ("shown", "contacts")]
+    started = time.monotonic()
+    found = follow_earlier_contacts(*streams, f"{scratch}/run")
+    assert found.where("prior_visits = 1 AND prior_phone_requests = 0").count() == found.count() == 300_000
+    assert time.monotonic() - started < 60
