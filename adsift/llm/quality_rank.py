@@ -14,12 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.llm.common import packed, read_table, stored, text_of
+from adsift.operators.ranking import global_rank
 
-TRAINING_TEXTS = 20_000  # per label; bounds what the model learns from
 PAIRS_PER_TEXT = 8
 QUANTILES = 200
 CUT_SCORE = 0.3  # the score of a document whose strength is right at the cut
@@ -62,24 +62,30 @@ class QualityModel:
         return 1 / (1 + F.exp(-(self.strength(features) + shift)))
 
 
+def _numbered(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with their ``place`` in ``order``, from 0; equal rows are numbered in any order, so that many of them spread over tasks."""
+    ranked = global_rank(rows.withColumn("copy", F.monotonically_increasing_id()), [*order, F.col("copy")], "place")
+    return ranked.withColumn("place", F.col("place") - 1).drop("copy")
+
+
 def preference_pairs(examples: DataFrame, pairs_per_text: int = PAIRS_PER_TEXT) -> DataFrame:
     """``better, worse``: features of a good and a bad text, for ``examples`` (``label, features``).
 
-    Each text of the rarer label meets ``pairs_per_text`` texts of the other, spread evenly over those.
+    Each bad text meets ``pairs_per_text`` good ones, spread evenly over those, or more where good texts would be left over.
     """
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("features"), "features")) - 1
-    numbered = examples.withColumn("place", place).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("label")))
-    good, bad = (numbered.where(F.col("label") == label).drop("label") for label in (1, 0))
-    turns = F.explode(F.sequence(F.lit(0), F.lit(pairs_per_text - 1))).alias("turn")
-    rounds = bad.select("place", "n", F.col("features").alias("worse"), turns)
-    sizes = good.agg(F.count(F.lit(1)).alias("n_good"))
-    meets = (F.col("place") + F.col("turn") * F.col("n")) % F.col("n_good")
-    rounds = rounds.join(F.broadcast(sizes)).where("n_good > 0").select("worse", meets.alias("place"))
+    sizes = {r["label"]: r["n"] for r in examples.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_good, n_bad = sizes.get(1, 0), sizes.get(0, 0)
+    if not n_good or not n_bad:
+        return examples.select(F.col("features").alias("better"), F.col("features").alias("worse")).limit(0)
+    good, bad = (_numbered(examples.where(F.col("label") == label).select("features"), F.xxhash64("features"), F.col("features")) for label in (1, 0))
+    turns = F.explode(F.sequence(F.lit(0), F.lit(max(pairs_per_text, -(-n_good // n_bad)) - 1))).alias("turn")
+    meets = (F.col("place") + F.col("turn") * n_bad) % n_good
+    rounds = bad.select("place", F.col("features").alias("worse"), turns).select("worse", meets.alias("place"))
     return rounds.join(good.select("place", F.col("features").alias("better")), "place").select("better", "worse")
 
 
 def fit(examples: DataFrame) -> QualityModel:
-    """Learn from ``examples`` (``label`` 0 or 1, ``features``), a bounded sample.
+    """Learn from ``examples`` (``label`` 0 or 1, ``features``), which are read several times.
 
     Without examples of both labels all texts score the same, above the cut.
     """
@@ -100,13 +106,22 @@ def fit(examples: DataFrame) -> QualityModel:
     return QualityModel(model.weights, _best_cut(examples.select("label", model.strength().alias("strength"))))
 
 
+def _quantiles(strengths: DataFrame) -> list[float]:
+    """The exact quantiles of ``strength``, from the rows at their places; between two places, their values are interpolated."""
+    ranked = _numbered(strengths, F.col("strength"))
+    last = ranked.count() - 1
+    places = [i * last / QUANTILES for i in range(QUANTILES + 1)]
+    near = sorted({f(p) for p in places for f in (math.floor, math.ceil)})
+    at = {r["place"]: r["strength"] for r in ranked.where(F.col("place").isin(near)).collect()}
+    return [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p % 1) for p in places]
+
+
 def _best_cut(strengths: DataFrame) -> float:
     """Of the quantiles of ``strength``, that which parts the labels best, both labels counting the same.
 
     Where several neighbouring quantiles do equally well, the middle of their values is taken.
     """
-    steps = F.array(*[F.lit(i / QUANTILES) for i in range(QUANTILES + 1)])
-    cuts = sorted(set(strengths.agg(F.percentile("strength", steps)).first()[0]))
+    cuts = sorted(set(_quantiles(strengths.select("strength"))))
     passed = [F.avg((F.col("strength") >= cut).cast("double")).alias(str(i)) for i, cut in enumerate(cuts)]
     passes = {r["label"]: r for r in strengths.groupBy("label").agg(*passed).collect()}
     gains = [passes[1][str(i)] - passes[0][str(i)] for i in range(len(cuts))]
@@ -119,15 +134,21 @@ def held_out(id_column: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(id_column.cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
-    """``label, features`` of about ``texts`` documents of each label in ``labels`` (``doc_id, quality``)."""
+def text_features(docs: DataFrame) -> DataFrame:
+    """``doc_id, features`` of all documents, stored."""
+    return stored(with_features(docs.select("doc_id", "text")).select("row.doc_id", "features"), "quality-features")
+
+
+def with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """``label, features`` of all documents with a label in ``labels`` (``doc_id, quality``) that a model may learn from."""
     known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").alias("label"))
     known = known.where(~held_out(F.col("doc_id"))).distinct()
-    sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    chosen = known.join(F.broadcast(sizes), "label").where(draw * F.col("n") < texts).select("doc_id", "label")
-    found = docs.select("doc_id", "text").join(stored(chosen, "quality-labels"), "doc_id")
-    return stored(with_features(found).select("row.label", "features"), "quality-examples")
+    return stored(features.join(known, "doc_id").select("label", "features"), "quality-examples")
+
+
+def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The examples of :func:`with_labels` from the texts themselves."""
+    return with_labels(text_features(docs), labels)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,7 +157,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     One row per document: ``doc_id``, ``held_out`` (its label was not learned from), ``score`` (0 to 1) and
     ``predicted`` (1 for good texts).
     """
-    docs = read_table(spark, base_dir, "documents")
-    model = fit(labelled_examples(docs, read_table(spark, base_dir, "labels")))
-    scored = with_features(docs.select("doc_id", "text")).select("row.doc_id", model.score().alias("score"))
+    features = text_features(read_table(spark, base_dir, "documents"))
+    model = fit(with_labels(features, read_table(spark, base_dir, "labels")))
+    scored = features.select("doc_id", model.score().alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= CUT_SCORE).cast("int").alias("predicted"))

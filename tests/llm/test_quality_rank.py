@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adsift.llm.quality_rank import FEATURES, document_quality, fit, labelled_examples, preference_pairs, with_features
+from adsift.llm.quality_rank import FEATURES, document_quality, fit, held_out, labelled_examples, preference_pairs, with_features
 from tests.llm.rows import documents
 
 
@@ -21,8 +21,8 @@ def test_held_out_documents_get_their_label(spark, sf001):
 def test_each_rare_text_meets_several_others(spark):
     examples = spark.createDataFrame([(1, [float(i)]) for i in range(20)] + [(0, [100.0]), (0, [200.0])], "label int, features array<double>")
     pairs = [(r["better"][0], r["worse"][0]) for r in preference_pairs(examples, 8).collect()]
-    assert len(pairs) == len(set(pairs)) == 16 and {b for _, b in pairs} == {100.0, 200.0}
-    assert all(good < 20 for good, _ in pairs)
+    assert len(pairs) == len(set(pairs)) == 20 and {b for _, b in pairs} == {100.0, 200.0}
+    assert {good for good, _ in pairs} == set(range(20))
 
 
 def test_features_of_odd_texts(spark):
@@ -46,3 +46,11 @@ def test_without_both_labels_all_texts_pass(spark):
         model = fit(labelled_examples(docs, known))
         assert with_features(docs).where(model.score() >= 0.3).count() == 9
     assert with_features(docs.limit(0)).count() == 0
+
+
+def test_every_label_is_learned_from(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS quality")
+    found = {r["label"]: r["count"] for r in labelled_examples(docs, labels).groupBy("label").count().collect()}
+    taught = {r["quality"]: r["count"] for r in labels.where(~held_out(labels["doc_id"])).groupBy("quality").count().collect()}
+    assert found == taught and min(found.values()) > 20_000
