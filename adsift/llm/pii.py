@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from adsift.llm.common import packed, read_table, stored, text_of
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_SPANS = 20_000  # bounds what the trees are fitted on
+REAL_WEIGHT = 20_000  # what all spans of the texts weigh together at most, so that made-up sentences still count
 PRECISION = 0.95
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -241,36 +241,47 @@ def propose(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return stored(rows.mapInArrow(find, f"place long, row {row_type}, spans {span}"), "personal-data")
 
 
-def _threshold(tested: list[tuple[float, float]], precision: float) -> float:
-    """A score from which ``(score, label)`` pairs are this precise, half-way to the next pair below; at least 0.5."""
+def _threshold(tested: list[tuple[float, float, float]], precision: float) -> float:
+    """A score from which ``(score, label, weight)`` spans are this precise, half-way to the next score below; at least 0.5."""
     tested = sorted(tested, reverse=True)
-    threshold, right = 2.0, 0.0
-    for place, (score, label) in enumerate(tested, 1):
-        right += label
+    threshold, right, total = 2.0, 0.0, 0.0
+    for place, (score, label, weight) in enumerate(tested, 1):
+        right += label * weight
+        total += weight
         below = tested[place][0] if place < len(tested) else 0.0
-        if right >= precision * place and below < score:
+        if right >= precision * total and below < score:
             threshold = (score + below) / 2
     return max(threshold, 0.5)
 
 
-def fit(spans: DataFrame, most: int = TRAINING_SPANS, precision: float = PRECISION) -> tuple[GBTClassificationModel, dict[str, float]]:
-    """Trees fitted on e-mail spans (``kind``, ``valid``, ``features``) and made-up numbers, and for each kind the score from which they are this precise.
+def examples(spans: DataFrame) -> DataFrame:
+    """``kind, label, features, testing, weight``: all e-mail spans of the texts, and made-up numbers and addresses.
 
-    At most about ``most`` spans are used, drawn by their content.  A fifth of them, and of the
-    made-up phrases, sets the thresholds.  A kind that is not among these has the threshold of all kinds together.
+    The features of an e-mail span are yes or no, but for the share of digits around it, so a few thousand different
+    ones cover any number of texts.  Equal spans are one row, which weighs as much as there are of them.
     """
     known = spans.where("valid IS NOT NULL AND kind = 'email'").withColumn("label", F.col("valid").cast("double"))
-    total = known.count()
-    draw = F.pmod(F.xxhash64("place", "start", "kind"), F.lit(1_000_000)) / 1e6
-    sample = known.withColumn("draw", draw * max(1.0, total / most)).where("draw < 1").select("kind", "label", "features", "draw")
-    made_up = [(kind, float(label), values, 0.9 if testing else 0.1) for kind, label, values, testing in example_spans()]
-    made_up = spans.sparkSession.createDataFrame(made_up, "kind string, label double, features array<double>, draw double")
-    sample = stored(sample.unionByName(made_up), "span-sample")
-    fitting = sample.where("draw < 0.8").select("label", array_to_vector("features").alias("features"))
-    model = GBTClassifier(maxIter=20, maxDepth=4, seed=1).fit(fitting)
-    # The sample is bounded, so the driver can sort it.
-    tested = _scored(sample.where("draw >= 0.8"), model).select("kind", "score", "label").collect()
-    of_kind = {kind: [(r["score"], r["label"]) for r in tested if r["kind"] == kind] for kind in KINDS}
+    testing = F.pmod(F.xxhash64("place", "start", "kind"), F.lit(1_000_000)) >= 800_000
+    counted = known.groupBy("kind", "label", "features", testing.alias("testing")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    made_up = [(kind, float(label), values, testing, 1.0) for kind, label, values, testing in example_spans()]
+    made_up = spans.sparkSession.createDataFrame(made_up, "kind string, label double, features array<double>, testing boolean, weight double")
+    counted = stored(counted, "counted-spans")
+    total = counted.agg(F.sum("weight")).first()[0] or 0.0
+    return counted.withColumn("weight", F.col("weight") * min(1.0, REAL_WEIGHT / max(total, 1.0))).unionByName(made_up)
+
+
+def fit(spans: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, dict[str, float]]:
+    """Trees fitted on e-mail spans (``kind``, ``valid``, ``features``) and made-up numbers, and for each kind the score from which they are this precise.
+
+    Every span counts: a fifth of them, and of the made-up phrases, sets the thresholds, and the trees learn from the rest.
+    A kind that is not among these has the threshold of all kinds together.
+    """
+    known = stored(examples(spans), "span-examples")
+    fitting = known.where("NOT testing").select("label", array_to_vector("features").alias("features"), "weight")
+    model = GBTClassifier(maxIter=20, maxDepth=4, seed=1, weightCol="weight").fit(fitting)
+    # Few spans differ, so the driver can sort them.
+    tested = _scored(known.where("testing"), model).groupBy("kind", "score", "label").agg(F.sum("weight").alias("weight")).collect()
+    of_kind = {kind: [(r["score"], r["label"], r["weight"]) for r in tested if r["kind"] == kind] for kind in KINDS}
     every = [pair for pairs in of_kind.values() for pair in pairs]
     return model, {kind: _threshold(pairs or every, precision) for kind, pairs in of_kind.items()}
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adsift.llm.lattice_lm import VOCABULARY, PieceModel, score_texts
-from adsift.llm.pii import candidates, find_personal_data, luhn, strict_spans
+from adsift.llm.pii import candidates, example_spans, examples, find_personal_data, luhn, strict_spans
 from adsift.llm.secret_scan import scan
 from adsift.llm.warc import add_framing, base32_sha1, read_archives, remove_framing, write_archives
 from tests.llm.rows import documents
@@ -114,6 +114,15 @@ def test_the_words_around_a_number_say_what_it_is(spark):
     assert found == {text: [kind] for text, kind in personal.items()} | {text: [] for text in other}
 
 
+def test_every_address_is_learned_from(spark):
+    # Made-up spans: equal ones but for two among 60,000.
+    features = F.array(F.lit(1.0), (F.col("id") % 30_000 == 77).cast("double"), *[F.lit(0.0)] * (len(example_spans(1)[0][2]) - 2))
+    spans = spark.range(60_000).select(F.col("id").alias("place"), F.lit(0).alias("start"), F.lit("email").alias("kind"), F.lit(True).alias("valid"), features.alias("features"))
+    known = examples(spans).where("features[0] = 1 AND features[2] = 0 AND size(features) > 2 AND weight <> 1")
+    found = {r["rare"]: r["weight"] for r in known.groupBy((F.col("features")[1] == 1).alias("rare")).agg(F.sum("weight").alias("weight")).collect()}
+    assert found[True] == pytest.approx(2 / 3) and found[False] == pytest.approx(20_000 - 2 / 3)
+
+
 def test_a_long_list_of_addresses_takes_linear_time():
     """Addresses are made up for this test."""
     text = " ".join(f"jo{i}@mail.example.com 555 123 {i % 10_000:04}" for i in range(50_000))
