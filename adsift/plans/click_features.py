@@ -286,9 +286,10 @@ def click_feature_table(
     elif click_history != "total":
         raise ValueError(f"click_history must be 'total' or 'prior', not {click_history!r}")
 
+    # Each join shuffles what the rows carry by then, so the widest table comes last.
     rows = (
-        imps.join(s.drop("search_ts"), "search_id", "left")
+        imps.join(per_pair, ["search_id", "ad_id"], "left")
         .join(a, "ad_id", "left")
-        .join(per_pair, ["search_id", "ad_id"], "left")
+        .join(s.drop("search_ts"), "search_id", "left")
     )
     return examples(with_text_pairs(rows), keep)
