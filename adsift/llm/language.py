@@ -22,11 +22,10 @@ from adsift.llm.common import packed, read_table, stored
 UNKNOWN = "und"
 GRAM = 4
 HASHES = 3
-TRAINING_TEXTS = 4_000  # per language; bounds what the filter is fitted on
-USUAL_TEXTS = 2_000  # per language; bounds what the usual share of known n-grams is taken from
 GRAMS_PER_LANGUAGE = 50_000
 CLOSE_SHARE = 0.5  # an n-gram belongs to a language where it is at least this common, against its most common language
 _AT_ONCE = 1 << 20  # characters hashed at a time
+_HELD_GRAMS = 2_000_000  # n-grams whose counts a task keeps before it hands them on
 
 
 def gram_hashes(text: str) -> np.ndarray:
@@ -109,28 +108,35 @@ class LanguageFilter:
         return self.languages[best], float(found[best] / found.sum()) if found.any() else 0.0, min(1.0, float(found[best] / total))
 
 
-def _labelled_sample(docs: DataFrame, texts: int) -> DataFrame:
-    """About ``texts`` rows of each language, picked by ``draw``."""
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-    return labelled.join(stored(sizes, "languages"), "lang").where(F.col("draw") * F.col("texts") < texts)
+def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several ``(n-grams, counts)`` as one, each n-gram once."""
+    grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+    return grams, np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
 
 
-def fit(docs: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageFilter:
-    """Fit the filter on ``text`` and ``lang``; ``draw`` (0 to 1) picks the texts where there are too many.
+def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``lang, gram, n`` of a task's texts (``lang, text``); counts are merged for as long as they fit in memory."""
+    held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
-    Only texts with a language count.  About ``training_texts`` whole texts per language are read.
-    """
-    sample = _labelled_sample(docs, training_texts)
+    def let_go() -> Iterator[pd.DataFrame]:
+        for lang, found in held.items():
+            grams, n = _merged(found)
+            yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
+        held.clear()
+
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            for hashes in _gathered(gram_hashes(piece) for text in texts for piece in _pieces(text)):
+                held[lang] = [_merged([*held.get(lang, []), np.unique(hashes, return_counts=True)])]
+        if sum(len(found[0][0]) for found in held.values()) > _HELD_GRAMS:
+            yield from let_go()
+    yield from let_go()
 
-    def count(batches):
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                for hashes in _gathered(gram_hashes(piece) for text in texts for piece in _pieces(text)):
-                    grams, n = np.unique(hashes, return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
 
-    counts = sample.select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
+def fit(docs: DataFrame) -> LanguageFilter:
+    """Fit the filter on ``text`` and ``lang`` of all rows that have both."""
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    counts = labelled.mapInPandas(_gram_counts, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = stored(counts, "language-grams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("all"))
@@ -159,23 +165,18 @@ def held_out(id_column: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(id_column.cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
-def _drawn(docs: DataFrame) -> DataFrame:
-    """``lang, text, draw, held_out`` of each document."""
-    row = F.col("row")
-    draw = F.pmod(F.xxhash64(row["doc_id"]), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    return packed(docs).select(row["lang"].alias("lang"), row["text"].alias("text"), draw.alias("draw"), held_out(row["doc_id"]).alias("held_out"))
-
-
 def _training(docs: DataFrame) -> DataFrame:
-    return _drawn(docs).where("NOT held_out").drop("held_out")
+    """``lang, text`` of the documents that a model may learn from."""
+    row = F.col("row")
+    return packed(docs).where(~held_out(row["doc_id"])).select(row["lang"].alias("lang"), row["text"].alias("text"))
 
 
-def usual_known(docs: DataFrame, languages: LanguageFilter, texts: int = USUAL_TEXTS) -> dict[str, float]:
+def usual_known(docs: DataFrame, languages: LanguageFilter) -> dict[str, float]:
     """For each language, the share of known n-grams that all but the lowest hundredth of its labelled texts reach.
 
     Texts that the filter did not learn from count too, as their shares are lower.
     """
-    found = _labelled_sample(_drawn(docs), texts).select("lang", detector(languages)("text").alias("found"))
+    found = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", detector(languages)("text").alias("found"))
     right = found.where("found.lang = lang").groupBy("lang").agg(F.percentile_approx("found.known", 0.01).alias("known"))
     return {r["lang"]: r["known"] for r in right.collect()}
 

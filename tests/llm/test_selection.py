@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adsift.llm.decontaminate import drop_contaminated, overlaps
-from adsift.llm.language import LanguageFilter, document_languages, gram_hashes, keep_known_languages
+from adsift.llm.language import LanguageFilter, document_languages, fit, gram_hashes, keep_known_languages, usual_known
 from adsift.llm.mixing import _ranked, mix, plan_mix, repeating_weights, share_words
 from tests.llm.rows import documents, pairs
 
@@ -40,6 +40,22 @@ def test_numerals_are_no_letters():
     assert [languages.predict(t)[0] for t in (None, "", "12 ²½ Ⅳ _ !", "² a")] == ["und", "und", "und", "en"]
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    # Made-up texts: one in 10,000 of its language has a word of its own.
+    rare = F.when(F.col("id") % 10_000 == 77, "zebraquagga").otherwise("plain words")
+    languages = fit(spark.range(20_000).select(F.lit("en").alias("lang"), rare.alias("text")))
+    found, total = languages.counts("zebraquagga")
+    assert found[0] >= total - 1
+
+
+def test_usual_share_rests_on_every_labelled_text(spark):
+    # Made-up texts: of 10,000 documents, each fiftieth has letters that the filter doesn't know.
+    languages = LanguageFilter.build({"en": np.unique(gram_hashes("plain words"))})
+    text = F.when(F.col("id") % 50 == 0, "plain words xkcdqz").otherwise("plain words")
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), text.alias("text"))
+    assert usual_known(docs, languages)["en"] == pytest.approx(languages.predict("plain words xkcdqz")[2])
+
+
 def test_texts_in_languages_not_learned_are_rejected(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text RLIKE '[a-z]{3}'")
     other = [
