@@ -18,21 +18,8 @@ def parse_click_time(text: Column | str) -> Column:
     depend on the session time zone.
     """
     t = F.col(text) if isinstance(text, str) else text
-    ok = t.rlike(CLICK_TIME_PATTERN)
-
-    # Once the pattern matched, every field sits at a fixed position.
-    def part(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).cast("int")
-
-    fraction = F.concat(F.lit("0."), F.substring(t, 21, 6))
-    seconds = part(18, 2).cast("decimal(8,6)") + F.when(F.length(t) > 19, fraction).otherwise(F.lit("0")).cast(
-        "decimal(8,6)"
-    )
-    stamp = F.try_make_timestamp(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds.cast("decimal(8,6)"), F.lit("UTC")
-    )
-    # make_timestamp would roll second 60 into the next minute; a formatter rejects it.
-    return F.when(ok & (part(18, 2) < 60), stamp)
+    # The pattern fixes every field's place, so the cast only has to reject impossible dates and times.
+    return F.when(t.rlike(CLICK_TIME_PATTERN), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

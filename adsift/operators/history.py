@@ -4,21 +4,22 @@ The central operator, :func:`count_earlier`, answers "how many events with the
 same key happened strictly before this point in time" for many points at once.
 A direct inequality join is quadratic inside a busy key, and a single running
 window per key sends a hot key (one user or ad can hold a large share of all
-events) to one task.  Instead events and points are first summed up to one row for
-each key and distinct time, and time is cut into fixed buckets:
+events) to one task.  Instead time is cut into fixed buckets:
 
-1. inside each (key, bucket), a running window over the distinct times of that
-   bucket alone gives the earlier events of the same bucket;
-2. the same stage's per-(key, bucket) totals, summed over a key's earlier
-   *buckets* (a key has at most span / bucket rows here, whatever its event
-   count), give everything before the point's bucket.
+1. inside each (key, bucket), a running window gives the earlier events of the
+   same bucket;
+2. per-(key, bucket) totals, summed over a key's earlier *buckets* (a key has at
+   most span / bucket rows here, whatever its event count), give everything
+   before the point's bucket.
 
-Both windows are partitioned by the bucket as well as the key, so a hot key is
-spread over as many tasks as it has busy buckets.
+Points keep their own columns on the way, so they are shuffled once and need no
+join back.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,28 +45,28 @@ def count_earlier(
     row is returned once, with all of its own columns.
     """
     values = values or {"earlier": F.lit(1)}
-    names = list(values)
-    at = [*keys, "_t"]
     time = F.unix_micros(F.col(time_col).cast("timestamp"))
+    bucket = F.floor(time / (bucket_seconds * 1_000_000))
     placed = F.col(time_col).isNotNull()
     for k in keys:
         placed = placed & F.col(k).isNotNull()
 
-    # Points and events shrink to one row per key and time before any ordering.
-    asked = points.filter(placed).select(*keys, time.alias("_t"), F.lit(True).alias("_asked"), *[F.lit(0).cast("long").alias(n) for n in names])
-    told = events.filter(placed).select(*keys, time.alias("_t"), F.lit(False).alias("_asked"), *[values[n].cast("long").alias(n) for n in names])
-    moments = asked.unionByName(told).groupBy(*at).agg(F.max("_asked").alias("_asked"), *[F.sum(n).alias(n) for n in names])
-    moments = moments.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
+    # No event precedes a point without a key or time; such points spread by their contents.
+    asked = points.select("*", time.alias("_t"), F.when(placed, bucket).otherwise(F.xxhash64(*points.columns)).alias("_b"), F.lit(True).alias("_asked"))
+    told = events.filter(placed).select(*keys, time.alias("_t"), bucket.alias("_b"), *[v.cast("long").alias(f"_of_{n}") for n, v in values.items()])
+    told = told.filter(reduce(Column.__or__, [F.col(f"_of_{n}") != 0 for n in values]))
 
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
-    staged = moments.select("*", *[F.coalesce(F.sum(n).over(in_bucket), F.lit(0)).alias(f"_in_{n}") for n in names])
-    bucket_sums = staged.groupBy(*keys, "_b").agg(*[F.sum(n).alias(n) for n in names])
-    by_bucket = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before_bucket = bucket_sums.select(*keys, "_b", *[F.coalesce(F.sum(n).over(by_bucket), F.lit(0)).alias(f"_pre_{n}") for n in names])
-    counted = staged.filter("_asked").join(before_bucket, [*keys, "_b"]).select(*at, *[(F.col(f"_in_{n}") + F.col(f"_pre_{n}")).alias(n) for n in names])
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    moments = asked.unionByName(told, allowMissingColumns=True)
+    staged = moments.select(*points.columns, "_b", "_asked", *[F.sum(f"_of_{n}").over(in_bucket).alias(f"_in_{n}") for n in values]).filter("_asked")
 
-    return points.withColumn("_t", time).join(counted, at, "left").select(
-        *points.columns, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names]
+    buckets = points.filter(placed).select(*keys, bucket.alias("_b")).unionByName(told.drop("_t"), allowMissingColumns=True)
+    bucket_sums = buckets.groupBy(*keys, "_b").agg(*[F.sum(f"_of_{n}").alias(n) for n in values])
+    by_bucket = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before_bucket = bucket_sums.select(*keys, "_b", *[F.sum(n).over(by_bucket).alias(f"_pre_{n}") for n in values])
+    before_bucket = before_bucket.filter(reduce(Column.__or__, [F.col(f"_pre_{n}") != 0 for n in values]))
+    return staged.join(before_bucket, [*keys, "_b"], "left").select(
+        *points.columns, *[(F.coalesce(f"_in_{n}", F.lit(0)) + F.coalesce(f"_pre_{n}", F.lit(0))).cast("long").alias(n) for n in values]
     )
 
 
@@ -191,9 +192,8 @@ def prior_ad_clicks(
         searches.select("search_id", F.col("search_ts").alias("ts")).filter(F.col("ts").isNotNull()),
         "search_id",
     )
-    events = timed.groupBy("ad_id", "ts").agg(F.sum("is_click").alias("clicks"))
     points = timed.select("search_id", "ad_id", "ts").distinct()
-    counted = count_earlier(points, events, ["ad_id"], {"prior_clicks": F.col("clicks")}, bucket_seconds=bucket_seconds)
+    counted = count_earlier(points, timed, ["ad_id"], {"prior_clicks": F.col("is_click")}, bucket_seconds=bucket_seconds)
     return counted.select("search_id", "ad_id", "prior_clicks")
 
 

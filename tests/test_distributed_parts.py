@@ -64,3 +64,12 @@ def test_suffix_sums_equal_brute_force(spark, ranges):
     for s in per_score:
         want = tuple(sum(v[i] for t, v in per_score.items() if t >= s) for i in (0, 1))
         assert got[s] == want
+
+
+def test_counting_earlier_events_shuffles_points_once(spark):
+    rows = spark.createDataFrame([(1, "2015-05-01 10:00:00", "a"), (1, "2015-05-01 12:00:00", "b"), (None, "2015-05-01 12:00:00", "c")], "k int, ts string, note string")
+    rows = rows.withColumn("ts", F.col("ts").cast("timestamp"))
+    counted = history.count_earlier(rows, rows, ["k"])
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 4
+    assert {r["note"]: r["earlier"] for r in counted.collect()} == {"a": 0, "b": 1, "c": 0}
