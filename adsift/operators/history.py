@@ -13,7 +13,8 @@ events) to one task.  Instead time is cut into fixed buckets:
    before the point's bucket.
 
 Points keep their own columns on the way, so they are shuffled once and need no
-join back.
+join back.  Most users never contact most ads that they are shown: the jobs on
+contacts first leave out points and events whose keys never meet.
 """
 
 from __future__ import annotations
@@ -114,11 +115,11 @@ def contact_events(visits: DataFrame, phone_requests: DataFrame) -> DataFrame:
 def contact_history(events: DataFrame) -> DataFrame:
     """Distinct (kind, user_id, ad_id, ts) events; the IP is ignored.
 
-    Times are compared exactly (minutes and fractions included).  The distinct
-    is a partial aggregate on all four columns, so a busy user's events still
-    spread over many reducers.
+    Times are compared exactly (minutes and fractions included).  Rows are dealt
+    by user and ad, so a busy user's events still spread over many reducers, and
+    joins on both need no further shuffle.
     """
-    return events.select("kind", "user_id", "ad_id", "ts").distinct()
+    return events.select("kind", "user_id", "ad_id", "ts").repartition("user_id", "ad_id").distinct()
 
 
 def user_contacts(users: DataFrame, history: DataFrame) -> DataFrame:
@@ -209,7 +210,10 @@ def contact_attribution(history: DataFrame, searches: DataFrame, impressions: Da
     shown = impressions.select("search_id", "ad_id", "position").join(timed, "search_id").withColumnRenamed("search_ts", "ts")
     # A missing position sorts behind all others of the same search.
     search = F.struct("search_id", F.col("position").isNull().alias("unplaced"), "position")
-    return latest_until(history, shown, ["user_id", "ad_id"], search, "shown").select(
+    both = ["user_id", "ad_id"]
+    shown_keys = shown.select(*both).distinct()
+    met = history.join(shown_keys, both, "left_semi")
+    found = latest_until(met, shown.join(history.select(*both).distinct(), both, "left_semi"), both, search, "shown").select(
         "kind",
         "user_id",
         "ad_id",
@@ -218,3 +222,5 @@ def contact_attribution(history: DataFrame, searches: DataFrame, impressions: Da
         F.col("shown.ts").alias("search_ts"),
         F.col("shown.value.position").alias("position"),
     )
+    # The other contacts were never preceded by the ad.
+    return found.unionByName(history.join(shown_keys, both, "left_anti"), allowMissingColumns=True)

@@ -73,3 +73,31 @@ def test_counting_earlier_events_shuffles_points_once(spark):
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 4
     assert {r["note"]: r["earlier"] for r in counted.collect()} == {"a": 0, "b": 1, "c": 0}
+
+
+def _contacts(spark):
+    """Made-up contacts: user 1 saw ads 10 and 11 in search 5, but contacted ads 10 and 12."""
+    rows = [("visit", 1, 10, "2015-05-01 10:00:00"), ("phone", 1, 12, "2015-05-01 10:00:00")]
+    contacts = spark.createDataFrame(rows, "kind string, user_id long, ad_id long, ts string").withColumn("ts", F.col("ts").cast("timestamp"))
+
+    def searches(time):
+        rows = spark.createDataFrame([(5, 1, time)], "search_id long, user_id long, search_ts string")
+        return rows.withColumn("search_ts", F.col("search_ts").cast("timestamp"))
+
+    shown = spark.createDataFrame([(5, 10, 1), (5, 11, 2)], "search_id long, ad_id long, position int")
+    return contacts, searches, shown
+
+
+def test_attribution_orders_only_contacts_with_a_shown_ad(spark, monkeypatch):
+    contacts, searches, shown = _contacts(spark)
+    ordered = []
+    latest = history.latest_until
+
+    def watched(points, events, *rest):
+        ordered.extend([points.count(), events.count()])
+        return latest(points, events, *rest)
+
+    monkeypatch.setattr(history, "latest_until", watched)
+    found = history.contact_attribution(contacts, searches("2015-05-01 09:00:00"), shown)
+    assert sorted((r["ad_id"], r["search_id"], r["position"]) for r in found.collect()) == [(10, 5, 1), (12, None, None)]
+    assert ordered == [1, 1]
