@@ -94,42 +94,26 @@ class TermScores:
         return cls(keys=keys, queries=queries, titles=ck.title_term_selection(impressions, ads))
 
 
-def _dims(rows: DataFrame, prefix: str, categories: DataFrame, locations: DataFrame) -> DataFrame:
-    rows = ck.left_lookup(
-        rows,
-        categories,
-        "category_id",
-        {
-            "category_id_dim": f"{prefix}_cat_id",
-            "level": f"{prefix}_cat_level",
-            "parent_category_id": f"{prefix}_cat_parent",
-            "subcategory_id": f"{prefix}_cat_subcategory",
-        },
-    )
-    return ck.left_lookup(
-        rows,
-        locations,
-        "location_id",
-        {
-            "location_id_dim": f"{prefix}_loc_id",
-            "level": f"{prefix}_loc_level",
-            "region_id": f"{prefix}_loc_region",
-            "city_id": f"{prefix}_loc_city",
-        },
-    )
-
+def with_dimensions(rows: DataFrame, t: ClickTables, guarded: bool = False) -> DataFrame:
+    """Add slots 23-38, the categories and locations of the search and the ad.
 
-def _with_dim_ids(categories: DataFrame, locations: DataFrame, guarded: bool) -> tuple[DataFrame, DataFrame]:
-    cats = tb.load_categories(categories, guarded).rows.withColumn("category_id_dim", F.col("category_id"))
-    locs = tb.load_locations(locations, guarded).rows.withColumn("location_id_dim", F.col("location_id"))
-    return cats, locs
+    Both tables are small and broadcast, so they come after the large joins, which then shuffle ids alone.
+    """
+    categories, locations = tb.load_categories(t.categories, guarded).rows, tb.load_locations(t.locations, guarded).rows
+    for side in ("search", "ad"):
+        key = f"{side}_category_id"
+        fields = {"id": F.col("category_id"), "level": F.col("level"), "parent": F.col("parent_category_id"), "subcategory": F.col("subcategory_id")}
+        rows = rows.join(categories.select(F.col("category_id").alias(key), *[c.alias(f"{side}_cat_{n}") for n, c in fields.items()]), key, "left")
+        key = f"{side}_location_id"
+        fields = {"id": F.col("location_id"), "level": F.col("level"), "region": F.col("region_id"), "city": F.col("city_id")}
+        rows = rows.join(locations.select(F.col("location_id").alias(key), *[c.alias(f"{side}_loc_{n}") for n, c in fields.items()]), key, "left")
+    return rows
 
 
 def search_side(t: ClickTables, guarded: bool = False, query_top: DataFrame | None = None, key_scores: DataFrame | None = None) -> DataFrame:
-    """One row per kept search with slots 5-16, 23-26, 31-34, 40-45 and 51."""
+    """One row per kept search with slots 5-16, 40-45 and 51."""
     loaded = tb.load_searches(t.searches, tb.SEARCH_FIELDS if guarded else 0).rows
     users = tb.load_users(t.users, guarded).rows
-    cats, locs = _with_dim_ids(t.categories, t.locations, guarded)
     s = loaded.select(
         "search_id",
         "search_ts",
@@ -139,7 +123,6 @@ def search_side(t: ClickTables, guarded: bool = False, query_top: DataFrame | No
         "user_id",
         "is_user_logged_on",
         F.size("query_terms").alias("query_term_count"),
-        "location_id",
         "category_id",
         F.col("location_id").alias("search_location_id"),
         F.col("category_id").alias("search_category_id"),
@@ -157,7 +140,6 @@ def search_side(t: ClickTables, guarded: bool = False, query_top: DataFrame | No
             "user_device_id": "user_device_id",
         },
     )
-    s = _dims(s, "search", cats, locs)
     prices = ck.category_avg_price(t.ads).filter(F.col("category_id").isNotNull())
     s = ck.left_lookup(s, prices, "category_id", {"avg_price": "search_cat_price"})
     # Score statistics read only the loaded searches, not the enriched rows.
@@ -169,20 +151,19 @@ def search_side(t: ClickTables, guarded: bool = False, query_top: DataFrame | No
     if key_scores is not None:
         stats = ck.key_score_stats(loaded, "param_keys", key_scores)
         s = s.join(stats, "search_id", "left")
-    return s.drop("location_id", "category_id")
+    return s.drop("category_id")
 
 
 def ad_side(
     t: ClickTables, guarded: bool = False, title_top: DataFrame | None = None, click_totals: DataFrame | None = None
 ) -> DataFrame:
-    """One row per ad with slots 17-21, 22 (totals), 27-30, 35-38, 46-48 and 50."""
+    """One row per ad with slots 17-21, 22 (totals), 46-48 and 50."""
     ads = tb.load_ads(t.ads, guarded).rows
-    cats, locs = _with_dim_ids(t.categories, t.locations, guarded)
     a = ads.select(
         "ad_id",
-        "location_id",
         "category_id",
         F.col("ad_id").alias("ad_ad_id"),
+        F.col("location_id").alias("ad_location_id"),
         F.col("category_id").alias("ad_category_id"),
         F.length("title").alias("ad_title_length"),
         F.col("price").alias("ad_price"),
@@ -190,7 +171,6 @@ def ad_side(
         F.col("param_keys").alias("ad_keys"),
         "title",
     )
-    a = _dims(a, "ad", cats, locs)
     prices = ck.category_avg_price(t.ads).filter(F.col("category_id").isNotNull())
     a = ck.left_lookup(a, prices, "category_id", {"avg_price": "ad_cat_price"})
     if click_totals is not None:
@@ -198,7 +178,7 @@ def ad_side(
     if title_top is not None:
         tokens = F.split("title", " ", -1)
         a = a.join(ck.scored_tokens_stats(ads, "ad_id", tokens, title_top, "title_score", False), "ad_id")
-    return a.drop("location_id", "category_id")
+    return a.drop("category_id")
 
 
 def base_features(t: ClickTables, guarded: bool = False) -> DataFrame:
@@ -210,7 +190,8 @@ def base_features(t: ClickTables, guarded: bool = False) -> DataFrame:
     imps = ck.labeled_contextual(t.impressions).select("search_id", "ad_id", "position", "hist_ctr", "is_click")
     s = search_side(t, guarded)
     a = ad_side(t, guarded, click_totals=ck.ad_click_totals(t.impressions))
-    rows = imps.join(s, "search_id", "left").join(a, "ad_id", "left")
+    # Many rows may share an ad, so they meet it while they are narrow.
+    rows = with_dimensions(imps.join(a, "ad_id", "left").join(s, "search_id", "left"), t, guarded)
     names = FEATURE_NAMES[:BASE_FEATURE_COUNT]
     return rows.select(
         "is_click", *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in names]
@@ -276,20 +257,16 @@ def click_feature_table(
     history = hist.contact_history(hist.contact_events(t.visits, t.phone_requests))
     users = tb.load_users(t.users, guarded).rows
     timed = tb.load_searches(t.searches, tb.SEARCH_FIELDS if guarded else 0).rows.select("search_id", "user_id", "search_ts")
-    per_pair = hist.prior_contacts(pairs, timed, users, history)
+    rows = imps.join(hist.prior_contacts(pairs, timed, users, history), ["search_id", "ad_id"], "left")
     if click_history == "prior":
         searches_timed = t.searches.select("search_id", parse_click_time("search_date").alias("search_ts"))
         prior = hist.prior_ad_clicks(ck.labeled_contextual(t.impressions), searches_timed).withColumnRenamed(
             "prior_clicks", "ad_clicks"
         )
-        per_pair = per_pair.join(prior, ["search_id", "ad_id"], "left")
+        rows = rows.join(prior.filter("ad_clicks <> 0"), ["search_id", "ad_id"], "left")
     elif click_history != "total":
         raise ValueError(f"click_history must be 'total' or 'prior', not {click_history!r}")
 
     # Each join shuffles what the rows carry by then, so the widest table comes last.
-    rows = (
-        imps.join(per_pair, ["search_id", "ad_id"], "left")
-        .join(a, "ad_id", "left")
-        .join(s.drop("search_ts"), "search_id", "left")
-    )
+    rows = with_dimensions(rows.join(a, "ad_id", "left").join(s.drop("search_ts"), "search_id", "left"), t, guarded)
     return examples(with_text_pairs(rows), keep)

@@ -61,7 +61,7 @@ class ClickFeatures:
         )
         # Each join shuffles what the rows carry by then, so the widest table comes last.
         rows = imps.join(counted, ["search_id", "ad_id"], "left").join(cf.ad_side(t).drop("ad_cat_price"), "ad_id", "left")
-        rows = cf.with_text_pairs(rows.join(searches, "search_id", "left"))
+        rows = cf.with_text_pairs(cf.with_dimensions(rows.join(searches, "search_id", "left"), t))
         stable = [n for n in cf.FEATURE_NAMES if n not in CHANGING and n not in ("search_id", "ad_id", "position")]
 
         new = history.groupBy("user_id", "ad_id").agg(*[F.sum((F.col("kind") == kind).cast("long")).alias(c) for c, kind in zip(CONTACTS, ("visit", "phone"))])

@@ -123,3 +123,14 @@ def test_times_with_a_trailing_line_end_are_null(spark):
 
     rows = spark.createDataFrame([("2015-05-17 10:00:00\n",), ("2015-05-17 10:00:00.5\n",), ("2015-05-17 10:00:00.5",)], "t string")
     assert [r[0] is None for r in rows.select(parse_click_time("t")).collect()] == [True, True, False]
+
+
+def test_impressions_meet_their_ad_before_their_search(spark, sf001):
+    """Many impressions share an ad, so these rows must still be narrow when they are sorted by it."""
+    import re
+
+    from adsift.plans import clicks as c
+
+    plan = c.base_features(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    joined = re.findall(r"Join LeftOuter, \((search_id|ad_id)#", plan)
+    assert joined.index("search_id") < joined.index("ad_id")
