@@ -146,6 +146,7 @@ def prior_contacts(
     known_users: DataFrame,
     history: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    found_only: bool = False,
 ) -> DataFrame:
     """``search_id, ad_id, prior_visits, prior_phone_requests`` per (search, ad) pair.
 
@@ -153,31 +154,29 @@ def prior_contacts(
     user ids contacts may reach a search through.  A count covers the distinct
     events of the search's user on the pair's ad with a time strictly before
     the search; a missing search, time or user, or an unknown user, gives 0.
+    ``found_only`` leaves out pairs whose user never contacted the ad.
     """
-    known = known_users.select("user_id").distinct().withColumn("_known", F.lit(True))
-    located = (
-        pairs.select("search_id", "ad_id")
-        .join(searches.select("search_id", "user_id", F.col("search_ts").alias("ts")), "search_id", "left")
-        .join(known, "user_id", "left")
-        .select(
-            "search_id",
-            "ad_id",
-            F.when(F.col("_known"), F.col("user_id")).alias("user_id"),
-            "ts",
-        )
-    )
+    both = ["user_id", "ad_id"]
+    timed = searches.select("search_id", "user_id", F.col("search_ts").alias("ts")).filter(F.col("ts").isNotNull())
+    known = timed.join(known_users.select("user_id").distinct(), "user_id", "left_semi")
+    located = pairs.select("search_id", "ad_id").join(known, "search_id")
     events = history.filter(F.col("ts").isNotNull()).select("kind", "user_id", "ad_id", "ts")
+    met = located.join(events.select(*both).distinct(), both, "left_semi")
     counted = count_earlier(
-        located,
-        events,
-        ["user_id", "ad_id"],
+        met,
+        events.join(located.select(*both).distinct(), both, "left_semi"),
+        both,
         {
             "prior_visits": F.when(F.col("kind") == "visit", 1).otherwise(0),
             "prior_phone_requests": F.when(F.col("kind") == "phone", 1).otherwise(0),
         },
         bucket_seconds=bucket_seconds,
+    ).select("search_id", "ad_id", "prior_visits", "prior_phone_requests")
+    if found_only:
+        return counted
+    return pairs.select("search_id", "ad_id").join(counted, ["search_id", "ad_id"], "left").select(
+        "search_id", "ad_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("prior_visits", "prior_phone_requests")]
     )
-    return counted.select("search_id", "ad_id", "prior_visits", "prior_phone_requests")
 
 
 def prior_ad_clicks(

@@ -88,6 +88,14 @@ def _contacts(spark):
     return contacts, searches, shown
 
 
+def test_earlier_contacts_can_leave_out_pairs_that_never_met(spark):
+    contacts, searches, shown = _contacts(spark)
+    users = spark.createDataFrame([(1,)], "user_id long")
+    args = (shown, searches("2015-05-01 11:00:00"), users, contacts)
+    assert [tuple(r) for r in history.prior_contacts(*args, found_only=True).collect()] == [(5, 10, 1, 0)]
+    assert sorted(tuple(r) for r in history.prior_contacts(*args).collect()) == [(5, 10, 1, 0), (5, 11, 0, 0)]
+
+
 def test_attribution_orders_only_contacts_with_a_shown_ad(spark, monkeypatch):
     contacts, searches, shown = _contacts(spark)
     ordered = []
