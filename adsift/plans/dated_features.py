@@ -48,16 +48,18 @@ class ClickFeatures:
         before = [d for d in self.parts.folders if d < date][-1:]
         contacts = self.parts.read("contacts", _CONTACTS_SCHEMA, before)
         imps = ck.labeled_contextual(t.impressions).select("search_id", "ad_id", "position", "hist_ctr", "is_click")
-        searches = materialize(cf.search_side(t).drop("search_cat_price"))
-        history = materialize(hist.contact_history(hist.contact_events(t.visits, t.phone_requests)).filter("ts IS NOT NULL"))
+        # Each use of the searches and contacts needs a few columns: reading these again is less work than storing all.
+        loaded = tb.load_searches(t.searches, 0).rows
+        searches = cf.search_side(t).drop("search_cat_price", "search_ts")
+        history = hist.contact_history(hist.contact_events(t.visits, t.phone_requests)).filter("ts IS NOT NULL")
 
-        timed = searches.select("search_id", "user_id", "search_ts")
+        timed = loaded.select("search_id", "user_id", "search_ts")
         pairs = imps.select("search_id", "ad_id").distinct()
-        now = hist.prior_contacts(pairs, timed, t.users, history)
+        now = hist.prior_contacts(pairs, timed, t.users, history, found_only=True)
         known = timed.filter("search_ts IS NOT NULL").join(t.users.select("user_id").distinct(), "user_id", "left_semi")
         earlier = pairs.join(known, "search_id").join(contacts, ["user_id", "ad_id"]).select("search_id", "ad_id", *[F.col(c).alias(f"_{c}") for c in CONTACTS])
-        counted = now.join(earlier, ["search_id", "ad_id"], "left").select(
-            "search_id", "ad_id", *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in CONTACTS]
+        counted = now.join(earlier, ["search_id", "ad_id"], "full").select(
+            "search_id", "ad_id", *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in CONTACTS]
         )
         # Each join shuffles what the rows carry by then, so the widest table comes last.
         rows = imps.join(counted, ["search_id", "ad_id"], "left").join(cf.ad_side(t).drop("ad_cat_price"), "ad_id", "left")
@@ -70,7 +72,7 @@ class ClickFeatures:
             date,
             {
                 "examples": rows.select("search_id", "ad_id", "position", "is_click", *stable),
-                "searches": searches.join(imps.select("search_id").distinct(), "search_id", "left_semi").select("search_id", "query_terms", "search_keys"),
+                "searches": loaded.join(imps.select("search_id").distinct(), "search_id", "left_semi").select("search_id", "query_terms", F.col("param_keys").alias("search_keys")),
                 "clicks": ck.ad_click_totals(t.impressions),
                 "contacts": contacts.unionByName(new).groupBy("user_id", "ad_id").agg(*[F.sum(c).alias(c) for c in CONTACTS]),
                 "queries": chi.merge_counts(chi.element_counts(chi.corpus(docs, "is_click", "query_terms", "weight"))),
