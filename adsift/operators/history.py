@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsift.functions import parse_click_time
+from adsift.workspace import fresh_dir, materialize, stored
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -144,7 +145,7 @@ def prior_contacts(
     pairs: DataFrame,
     searches: DataFrame,
     known_users: DataFrame,
-    history: DataFrame,
+    events: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     found_only: bool = False,
 ) -> DataFrame:
@@ -155,16 +156,22 @@ def prior_contacts(
     events of the search's user on the pair's ad with a time strictly before
     the search; a missing search, time or user, or an unknown user, gives 0.
     ``found_only`` leaves out pairs whose user never contacted the ad.
+
+    Most contacts concern ads that the user was never shown in a search.  One hash
+    aggregate over the ids alone finds the users and ads that meet; only their searches and
+    contacts are then sorted by time.
     """
-    both = ["user_id", "ad_id"]
-    timed = searches.select("search_id", "user_id", F.col("search_ts").alias("ts")).filter(F.col("ts").isNotNull())
-    known = timed.join(known_users.select("user_id").distinct(), "user_id", "left_semi")
-    located = pairs.select("search_id", "ad_id").join(known, "search_id")
-    events = history.filter(F.col("ts").isNotNull()).select("kind", "user_id", "ad_id", "ts")
-    met = located.join(events.select(*both).distinct(), both, "left_semi")
+    spark, both = pairs.sparkSession, ["user_id", "ad_id"]
+    placed = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    timed = searches.select("search_id", "user_id", F.col("search_ts").alias("ts")).filter(placed)
+    shown = stored(pairs.select("search_id", "ad_id").join(timed, "search_id"), fresh_dir(spark, "shown-ads"))
+    sides = shown.select(*both, F.lit(1).alias("side")).unionByName(events.select(*both, F.lit(2).alias("side")))
+    met = sides.groupBy(*both).agg(F.bit_or("side").alias("sides")).filter("sides = 3").select(*both)
+    met = stored(met.join(known_users.select("user_id"), "user_id", "left_semi"), fresh_dir(spark, "met-ads"))
+    contacts = events.filter(F.col("ts").isNotNull()).select("kind", *both, "ts").join(met, both).distinct()
     counted = count_earlier(
-        met,
-        events.join(located.select(*both).distinct(), both, "left_semi"),
+        materialize(shown.join(met, both)),
+        materialize(contacts),
         both,
         {
             "prior_visits": F.when(F.col("kind") == "visit", 1).otherwise(0),

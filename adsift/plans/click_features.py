@@ -253,11 +253,12 @@ def click_feature_table(
     totals = ck.ad_click_totals(t.impressions) if click_history == "total" else None
     a = ad_side(t, guarded, top_terms(scores.titles, top_k), totals)
 
-    pairs = imps.select("search_id", "ad_id").distinct()
-    history = hist.contact_history(hist.contact_events(t.visits, t.phone_requests))
+    # Dealt by search, the pairs need no further shuffle to meet theirs.
+    pairs = imps.select("search_id", "ad_id").repartition("search_id").distinct()
+    contacts = hist.contact_events(t.visits, t.phone_requests)
     users = tb.load_users(t.users, guarded).rows
     timed = tb.load_searches(t.searches, tb.SEARCH_FIELDS if guarded else 0).rows.select("search_id", "user_id", "search_ts")
-    rows = imps.join(hist.prior_contacts(pairs, timed, users, history, found_only=True), ["search_id", "ad_id"], "left")
+    rows = imps.join(hist.prior_contacts(pairs, timed, users, contacts, found_only=True), ["search_id", "ad_id"], "left")
     if click_history == "prior":
         searches_timed = t.searches.select("search_id", parse_click_time("search_date").alias("search_ts"))
         prior = hist.prior_ad_clicks(ck.labeled_contextual(t.impressions), searches_timed).withColumnRenamed(

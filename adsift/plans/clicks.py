@@ -187,8 +187,8 @@ def contact_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def _prior_contacts(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     """Earlier contacts of one kind.  The filter on it also spares the scan of the other log."""
     pairs = ck.contextual_pairs(_t(spark, base_dir, "impressions"))
-    history = contact_history(spark, base_dir).filter(F.col("kind") == kind)
-    return hist.prior_contacts(pairs, _timed_searches(spark, base_dir), _t(spark, base_dir, "users"), history)
+    events = hist.contact_events(_t(spark, base_dir, "visits"), _t(spark, base_dir, "phone_requests")).filter(F.col("kind") == kind)
+    return hist.prior_contacts(pairs, _timed_searches(spark, base_dir), _t(spark, base_dir, "users"), events)
 
 
 def prior_visits(spark: SparkSession, base_dir: str) -> DataFrame:

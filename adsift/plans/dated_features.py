@@ -51,11 +51,12 @@ class ClickFeatures:
         # Each use of the searches and contacts needs a few columns: reading these again is less work than storing all.
         loaded = tb.load_searches(t.searches, 0).rows
         searches = cf.search_side(t).drop("search_cat_price", "search_ts")
-        history = hist.contact_history(hist.contact_events(t.visits, t.phone_requests)).filter("ts IS NOT NULL")
+        events = hist.contact_events(t.visits, t.phone_requests)
+        history = hist.contact_history(events).filter("ts IS NOT NULL")
 
         timed = loaded.select("search_id", "user_id", "search_ts")
         pairs = imps.select("search_id", "ad_id").distinct()
-        now = hist.prior_contacts(pairs, timed, t.users, history, found_only=True)
+        now = hist.prior_contacts(pairs, timed, t.users, events, found_only=True)
         known = timed.filter("search_ts IS NOT NULL").join(t.users.select("user_id").distinct(), "user_id", "left_semi")
         earlier = pairs.join(known, "search_id").join(contacts, ["user_id", "ad_id"]).select("search_id", "ad_id", *[F.col(c).alias(f"_{c}") for c in CONTACTS])
         counted = now.join(earlier, ["search_id", "ad_id"], "full").select(

@@ -96,6 +96,25 @@ def test_earlier_contacts_can_leave_out_pairs_that_never_met(spark):
     assert sorted(tuple(r) for r in history.prior_contacts(*args).collect()) == [(5, 10, 1, 0), (5, 11, 0, 0)]
 
 
+def test_contacts_are_counted_apart_from_the_joins_that_find_them(spark, monkeypatch):
+    """Joins and counts in one stage would each hold their rows in every task at the same time."""
+    contacts, searches, shown = _contacts(spark)
+    counted = []
+    count = history.count_earlier
+
+    def watched(points, events, *rest, **named):
+        counted.extend([points, events])
+        return count(points, events, *rest, **named)
+
+    monkeypatch.setattr(history, "count_earlier", watched)
+    users = spark.createDataFrame([(1,)], "user_id long")
+    found = history.prior_contacts(shown, searches("2015-05-01 11:00:00"), users, contacts.union(contacts))
+    assert sorted(tuple(r) for r in found.collect()) == [(5, 10, 1, 0), (5, 11, 0, 0)]
+    assert [rows.count() for rows in counted] == [1, 1]
+    for rows in counted:
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_attribution_orders_only_contacts_with_a_shown_ad(spark, monkeypatch):
     contacts, searches, shown = _contacts(spark)
     ordered = []
